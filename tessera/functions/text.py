@@ -51,7 +51,8 @@ def java_split(c: Column | str, sep: str) -> Column:
         )
         return F.when(c == "", F.array(F.lit(""))).otherwise(kept)
     stripped = F.regexp_replace(c, trailing, "")
-    return F.when(c == "", F.array(F.lit(""))).otherwise(F.split(stripped, quoted, -1))
+    none = F.array().cast("array<string>")
+    return F.when(c == "", F.array(F.lit(""))).when(stripped == "", none).otherwise(F.split(stripped, quoted, -1))
 
 
 def tokens(c: Column | str, delimiters: str) -> Column:
