@@ -232,3 +232,18 @@ def parse_points(points: DataFrame, on_error: str = "quarantine") -> Parsed:
         .when(~(finite("x") & finite("y")), F.lit("not a finite point"))
     )
     return _finish(f, ["path", "x", "y"], reason, on_error, "point")
+
+
+def classify_film_lines(films: DataFrame) -> DataFrame:
+    """Every film line as ``path, line, kind`` with kind ``movie``, ``rating`` or ``rejected``.
+
+    A movie has exactly three fields and an integer id; a rating exactly four fields that parse
+    as a rating. Every other line is rejected.
+    """
+    movies = parse_movies(films).staged.select("path", "line", F.when(F.col("_reason").isNull(), "movie")
+                                               .otherwise("rejected").alias("kind"))
+    ratings = parse_ratings(films).staged.select("path", "line", F.when(F.col("_reason").isNull(), "rating")
+                                                 .otherwise("rejected").alias("kind"))
+    n = F.size(java_split(F.col("line"), "::"))
+    other = films.where(~n.isin(3, 4)).select("path", "line", F.lit("rejected").alias("kind"))
+    return movies.unionByName(ratings).unionByName(other)
