@@ -41,7 +41,11 @@ class Parsed:
 def _finish(df: DataFrame, columns: list[str], reason: Column, on_error: str, what: str) -> Parsed:
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
-    staged = df.select("path", "line", *columns, reason.alias("_reason"))
+    # The parsed fields come out of a one-row generator. A filter on generated columns stays above
+    # the generator, so each line is split once instead of once per reference in the filter.
+    fields = [c for c in columns if c != "path"]
+    parsed = F.struct(*[F.col(c) for c in fields], reason.alias("_reason"))
+    staged = df.select("path", "line", F.inline(F.array(parsed)))
     ok = F.col("_reason").isNull()
     if on_error == "fail":
         msg = F.concat(F.lit(f"malformed {what} line in "), F.col("path"), F.lit(": "), F.col("_reason"))
