@@ -38,7 +38,9 @@ def product_description_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner join of product and code lines on the code; repeats on either side multiply."""
     p = products(spark, tables_dir).accepted.select("id", "price", "code")
     c = codes(spark, tables_dir).accepted.select("code", "description")
-    return inner_join(p, c, "code").select("id", "price", "code", "description")
+    # The code lines form a lookup table that does not grow with the products; broadcasting it
+    # (after a size check) keeps a hot code from landing in one join task.
+    return inner_join(p, broadcast_if_small(c), "code").select("id", "price", "code", "description")
 
 
 def product_description_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

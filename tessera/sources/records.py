@@ -38,14 +38,17 @@ class Parsed:
         self.rejected.write.mode(mode).parquet(path)
 
 
-def _finish(df: DataFrame, columns: list[str], reason: Column, on_error: str, what: str) -> Parsed:
+def _finish(df: DataFrame, columns: list[str], reason: Column, on_error: str, what: str,
+            scope: Column | None = None) -> Parsed:
+    """Split parsed rows into accepted and rejected; rows outside ``scope`` belong to neither."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     # The parsed fields come out of a one-row generator. A filter on generated columns stays above
     # the generator, so each line is split once instead of once per reference in the filter.
     fields = [c for c in columns if c != "path"]
-    parsed = F.struct(*[F.col(c) for c in fields], reason.alias("_reason"))
-    staged = df.select("path", "line", F.inline(F.array(parsed)))
+    in_scope = F.lit(True) if scope is None else scope
+    parsed = F.struct(*[F.col(c) for c in fields], reason.alias("_reason"), in_scope.alias("_scope"))
+    staged = df.select("path", "line", F.inline(F.array(parsed))).where(F.col("_scope")).drop("_scope")
     ok = F.col("_reason").isNull()
     if on_error == "fail":
         msg = F.concat(F.lit(f"malformed {what} line in "), F.col("path"), F.lit(": "), F.col("_reason"))
@@ -122,7 +125,7 @@ def parse_movies(films: DataFrame, on_error: str = "quarantine") -> Parsed:
     and repeats kept. Three-field lines whose id is not an integer are rejected; lines with any
     other field count are not movies and are left out.
     """
-    f = _fields(films, java_split(F.col("line"), "::")).where(F.col("_n") == 3)
+    f = _fields(films, java_split(F.col("line"), "::"))
     f = f.select(
         "*",
         strict_long(_get(0)).alias("movie_id"),
@@ -131,7 +134,8 @@ def parse_movies(films: DataFrame, on_error: str = "quarantine") -> Parsed:
         java_split(_get(2), "|").alias("genre_list"),
     )
     reason = F.when(F.col("movie_id").isNull(), F.lit("movie_id is not an integer"))
-    return _finish(f, ["path", "movie_id", "title", "genres", "genre_list"], reason, on_error, "movie")
+    return _finish(f, ["path", "movie_id", "title", "genres", "genre_list"], reason, on_error, "movie",
+                   scope=F.col("_n") == 3)
 
 
 def parse_ratings(films: DataFrame, on_error: str = "quarantine") -> Parsed:
@@ -141,7 +145,7 @@ def parse_ratings(films: DataFrame, on_error: str = "quarantine") -> Parsed:
     rating a decimal number. A movie line whose title holds ``::`` also has four fields and is
     rejected here because its fields do not parse.
     """
-    f = _fields(films, java_split(F.col("line"), "::")).where(F.col("_n") == 4)
+    f = _fields(films, java_split(F.col("line"), "::"))
     secs = strict_long(_get(3))
     f = f.select(
         "*",
@@ -158,7 +162,8 @@ def parse_ratings(films: DataFrame, on_error: str = "quarantine") -> Parsed:
         .when(F.col("rating").isNull(), F.lit("rating is not a number"))
         .when(F.col("rated_at").isNull(), F.lit("time is not unix seconds"))
     )
-    return _finish(f, ["path", "user_id", "movie_id", "rating", "rated_at"], reason, on_error, "rating")
+    return _finish(f, ["path", "user_id", "movie_id", "rating", "rated_at"], reason, on_error, "rating",
+                   scope=F.col("_n") == 4)
 
 
 def parse_trips(trips: DataFrame, on_error: str = "quarantine") -> Parsed:
