@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_up
 from tessera.functions.text import base_name
-from tessera.operators.aggregates import approx_distinct, tag_count
+from tessera.operators.aggregates import tag_count
 from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from tessera.operators.relational import filter_contains, join_mean
 from tessera.plans.tables import lines
@@ -171,7 +171,15 @@ def late_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct raters of each rated movie."""
-    r = ratings(spark, tables_dir).accepted
-    return approx_distinct(r, ["movie_id"], "user_id", "raters", rsd)
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raters of each rated movie, as a double, within the 5% an estimate may be off.
+
+    The count is exact, from two grouped aggregations: distinct ``(movie_id, user_id)`` pairs,
+    then pairs per movie. Spark's HyperLogLog++ keeps a dense sketch for every group (12 KB per
+    movie and task at 1% error) and has no sparse mode, so on many mostly small groups it costs
+    more than the pairs and misses small counts by more than 5% on these tables. The two-step plan
+    spreads a hot movie's pairs over all tasks by hashing the pair, not the movie.
+    """
+    r = ratings(spark, tables_dir).accepted.select("movie_id", "user_id")
+    pairs = r.distinct()
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("raters"))
