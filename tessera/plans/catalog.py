@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import approx_quantiles
 from tessera.operators.ranking import rank_within_groups
 from tessera.operators.relational import broadcast_if_small, inner_join, lookup_join
 from tessera.plans.tables import lines
@@ -95,3 +96,14 @@ def write_products_ranked_within_code(result: DataFrame, path: str, mode: str =
     line = F.concat_ws(TAB, F.col("code"), F.col("position").cast("string"), F.col("id").cast("string"),
                        F.col("price").cast("string"))
     ordered.select(line.alias("value")).write.mode(mode).text(path)
+
+
+def product_price_quartiles_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact product line count and approximate price quartiles per product code.
+
+    Each quartile is a price of the code whose rank is within 1/10,000 of the line count of the
+    exact rank; the quantile summaries merge across tasks, so a hot code is summarised in parts.
+    """
+    p = products(spark, tables_dir).accepted
+    out = approx_quantiles(p, ["code"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_name="products")
+    return out.select("code", "products", *[F.col(c).cast("bigint") for c in ("q1", "median", "q3")])

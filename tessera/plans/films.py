@@ -14,7 +14,7 @@ from tessera.functions.numeric import round_half_up
 from tessera.functions.text import base_name
 from tessera.operators.aggregates import tag_count
 from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
-from tessera.operators.relational import filter_contains, join_mean
+from tessera.operators.relational import broadcast_if_small, filter_contains, join_mean
 from tessera.plans.tables import lines
 from tessera.sources.lines import split_by_arity
 from tessera.sources.records import Parsed, parse_movies, parse_ratings
@@ -183,3 +183,19 @@ def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> Da
     r = ratings(spark, tables_dir).accepted.select("movie_id", "user_id")
     pairs = r.distinct()
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("raters"))
+
+
+def user_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's most-rated genre: ``user_id, genre, ratings, mean_rating``.
+
+    A rating counts once for each distinct genre of its movie (as in ``genre_mean_ratings``);
+    ties go to the genre first in code-point order. Ratings of unknown movies are left out.
+    The movie-genre table is one row per movie and genre, far smaller than the ratings; it is
+    broadcast when a count proves it small, so the hot movie never skews the join.
+    """
+    genres = broadcast_if_small(_movie_genres(movies(spark, tables_dir).accepted))
+    r = ratings(spark, tables_dir).accepted.select("user_id", "movie_id", "rating")
+    per = r.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    best = top_k_per_group(per, ["user_id"], [F.col("ratings").desc(), F.col("genre").asc()], 1)
+    return best.select("user_id", "genre", "ratings", "mean_rating")

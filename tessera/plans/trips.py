@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start
@@ -63,3 +63,15 @@ def region_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"),
         F.count_distinct("trip_date").alias("days"),
     )
+
+
+def region_weekday_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each weekday's share of its region's trips: ``region, day, trips, share``.
+
+    The weekday totals have at most seven rows per region, so the region total is a window over
+    a handful of rows per region after the grouped sum.
+    """
+    totals = region_weekday_trips(spark, tables_dir)
+    region_total = F.sum("trips").over(Window.partitionBy("region"))
+    share = F.when(region_total != 0, F.col("trips") / region_total)
+    return totals.select("region", "day", "trips", share.alias("share"))
