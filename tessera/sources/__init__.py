@@ -5,6 +5,7 @@ from tessera.sources.lines import read_line_table, read_text_dir, split_by_arity
 from tessera.sources.records import (
     Parsed,
     parse_codes,
+    parse_delimited,
     parse_employees,
     parse_matrix_cells,
     parse_movies,
@@ -19,6 +20,7 @@ from tessera.sources.sinks import write_table, write_text
 __all__ = [
     "Parsed",
     "parse_codes",
+    "parse_delimited",
     "parse_digit_files",
     "parse_employees",
     "parse_matrix_cells",

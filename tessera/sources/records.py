@@ -256,3 +256,48 @@ def classify_film_lines(films: DataFrame) -> DataFrame:
     n = F.size(java_split(F.col("line"), "::"))
     other = films.where(~n.isin(3, 4)).select("path", "line", F.lit("rejected").alias("kind"))
     return movies.unionByName(ratings).unionByName(other)
+
+
+_PARSERS = {
+    "string": lambda c: c,
+    "bigint": strict_long,
+    "long": strict_long,
+    "double": strict_double,
+}
+
+
+def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str, tokenizer: str = "split",
+                    min_fields: int | None = None, exact_fields: int | None = None, trim: bool = False,
+                    on_error: str = "quarantine", keep_path: bool = True) -> Parsed:
+    """Parse any delimited line format into typed columns, with a quarantine of rejected lines.
+
+    * ``fields``: ``(name, type)`` in field order; types are ``string``, ``bigint`` or ``double``
+      (``int`` and ``date`` use the dedicated loaders). Extra fields are ignored.
+    * ``tokenizer``: ``"split"`` keeps leading and interior empty fields and drops trailing ones
+      (``String.split``); ``"tokens"`` drops every empty piece and treats each character of ``sep``
+      as a delimiter.
+    * ``min_fields`` (default: the number of fields) or ``exact_fields`` sets the field-count rule.
+    * ``trim`` removes characters up to U+0020 around every field before parsing.
+
+    A line is rejected when its field count breaks the rule or a typed field does not parse.
+    """
+    if tokenizer not in ("split", "tokens"):
+        raise ValueError("tokenizer must be 'split' or 'tokens'")
+    unknown = [t for _, t in fields if t not in _PARSERS]
+    if unknown:
+        raise ValueError(f"unsupported field types: {unknown}")
+    splitter = java_split(F.col("line"), sep) if tokenizer == "split" else tokens(F.col("line"), sep)
+    f = _fields(lines, splitter)
+    cols = []
+    for i, (name, typ) in enumerate(fields):
+        raw = java_trim(_get(i)) if trim else _get(i)
+        cols.append(_PARSERS[typ](raw).alias(name))
+    f = f.select("*", *cols)
+    need = len(fields) if min_fields is None else min_fields
+    count_ok = (F.col("_n") == exact_fields) if exact_fields is not None else (F.col("_n") >= need)
+    reason = F.when(~count_ok, F.lit("wrong number of fields"))
+    for name, typ in fields:
+        if typ != "string":
+            reason = reason.when(F.col(name).isNull(), F.lit(f"{name} is not a {typ}"))
+    names = [n for n, _ in fields]
+    return _finish(f, (["path"] if keep_path else []) + names, reason, on_error, "delimited")

@@ -13,6 +13,7 @@ from tessera.functions.text import java_split
 from tessera.sources.bitmaps import parse_digit_files
 from tessera.sources.records import (
     parse_codes,
+    parse_delimited,
     parse_employees,
     parse_matrix_cells,
     parse_movies,
@@ -145,3 +146,16 @@ def test_digit_files(spark):
     assert len(f) == 1024 and sum(f) == 32 and all(f[i] == 1.0 for i in range(0, 1024, 32))
     assert acc["7_1.txt"].features == f and acc["7_0.txt"].label == 7 and acc["3_5.txt"].role == "test"
     assert p.rejected.count() == 2
+
+
+def test_parse_delimited_general(spark):
+    df = lines(spark, ["a|1|2.5", "b||3", "c|x|1", "d|4", "e|5|6|extra", "|6|7"])
+    p = parse_delimited(
+        df, [("name", "string"), ("n", "bigint"), ("v", "double")], "|")
+    got = sorted((r.name, r.n, r.v) for r in p.accepted.collect())
+    assert got == [("", 6, 7.0), ("a", 1, 2.5), ("e", 5, 6.0)]
+    assert p.rejected.count() == 3
+    t = parse_delimited(
+        lines(spark, [" x  1\t2 ", "y 2"]), [("name", "string"), ("n", "bigint")], " \t", tokenizer="tokens",
+        exact_fields=3)
+    assert [(r.name, r.n) for r in t.accepted.collect()] == [("x", 1)]
