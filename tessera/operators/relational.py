@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.functions.text import java_split
 
-# Lookup tables with at most this many rows are broadcast (a few MB for short rows).
+# Lookup tables are broadcast only under both bounds, measured before the join.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def select_where(df: DataFrame, columns: Sequence[str | Column], predicate: Column) -> DataFrame:
@@ -34,10 +36,25 @@ def explode_tokens(df: DataFrame, column: str, sep: str, out: str = "token", kee
     return df.select(*keep, F.explode(java_split(F.col(column), sep)).alias(out))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when one aggregate proves it small in rows and in bytes.
+
+    The byte measure is the UTF-8 length of every string value plus 8 bytes for every other
+    value, a lower bound of the in-memory size; otherwise ``df`` is returned unchanged and the
+    join stays a shuffle join.
+    """
+    sizes = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, StringType):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row_bytes = sizes[0] if sizes else F.lit(0)
+    for extra in sizes[1:]:
+        row_bytes = row_bytes + extra
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("long")).alias("bytes")).first()
+    rows, size = stats["rows"], stats["bytes"] or 0
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:

@@ -220,3 +220,16 @@ def test_min_max_scale(spark):
     scaled, stats = min_max_scale(df)
     assert {r.id: r.scaled for r in scaled.collect()} == {"a": [0.0, 0.0], "b": [0.5, 0.0], "c": [1.0, 0.0]}
     assert sorted((r.pos, r.minimum, r.range) for r in stats.collect()) == [(0, 1.0, 4.0), (1, 5.0, 0.0)]
+
+
+def test_broadcast_only_under_both_bounds(spark):
+    from tessera.operators.relational import broadcast_if_small
+
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    small = spark.createDataFrame([("K1", "x" * 10), ("K2", "y" * 10)], "code string, description string")
+    big = spark.range(10).selectExpr("id", "cast(id as string) as code")
+    assert hinted(broadcast_if_small(small, max_rows=5))
+    assert not hinted(broadcast_if_small(big, max_rows=5))
+    assert not hinted(broadcast_if_small(small, max_bytes=10))
