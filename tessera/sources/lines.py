@@ -22,7 +22,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_dir(spark: SparkSession, folder: str) -> DataFrame:
     """Every text file below ``folder`` as ``(path, line)`` rows, with ``path`` relative to ``folder``.
 
-    Lines lose their terminator; a trailing CR stays part of the line, as in the raw files.
+    Lines lose their terminator (``\n``, ``\r\n`` or ``\r``).
     """
     df = spark.read.option("recursiveFileLookup", "true").text(folder)
     return df.select(relative_path(folder).alias("path"), F.col("value").alias("line"))
