@@ -233,3 +233,11 @@ def test_broadcast_only_under_both_bounds(spark):
     assert hinted(broadcast_if_small(small, max_rows=5))
     assert not hinted(broadcast_if_small(big, max_rows=5))
     assert not hinted(broadcast_if_small(small, max_bytes=10))
+
+
+def test_cluster_conf_scales_partitions():
+    from tessera.session import cluster_conf
+
+    conf = cluster_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(cluster_conf(2**20, 8)["spark.sql.shuffle.partitions"]) == 16
