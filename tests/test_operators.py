@@ -241,3 +241,19 @@ def test_cluster_conf_scales_partitions():
     conf = cluster_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(cluster_conf(2**20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_knn_real_valued_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    tx = rng.normal(size=(60, 8)) * 1000
+    qx = rng.normal(size=(7, 8)) * 1000
+    train = spark.createDataFrame([(f"t{i:02d}", tx[i].tolist(), 0) for i in range(60)],
+                                  "id string, features array<double>, label int")
+    queries = spark.createDataFrame([(f"q{i}", qx[i].tolist()) for i in range(7)], "id string, features array<double>")
+    nb = knn_join(queries, train, 6, min_train_blocks=3)
+    for i in range(7):
+        d = np.sqrt(((tx - qx[i]) ** 2).sum(1))
+        want = sorted(range(60), key=lambda j: (d[j], j))[:6]
+        rows = nb.where(F.col("query_id") == f"q{i}").orderBy("rank").collect()
+        assert [r.train_id for r in rows] == [f"t{j:02d}" for j in want]
+        assert [r.distance for r in rows] == pytest.approx([d[j] for j in want], rel=1e-12)
