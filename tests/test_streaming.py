@@ -12,7 +12,7 @@ from tessera.sources.lines import read_text_dir
 from tessera.sources.records import parse_employees
 from tessera.streaming import jobs
 from tessera.streaming.sources import parquet_line_stream, text_line_stream
-from tessera.streaming.tables import TotalsTable
+from tessera.streaming.tables import BatchLog, TotalsTable
 from tests.helpers import spark_rows
 
 
@@ -56,6 +56,13 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     table.merge(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     table.merge(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
+    # An attempt that never committed is ignored and left in place.
+    (Path(table.path) / "v=000000000002-unfinished").mkdir()
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
+    log = BatchLog(str(scratch / "log"))
+    log.write(part, 0)
+    log.write(part, 0)
+    assert log.read(spark).count() == 2
 
 
 def test_salary_stream_appends_once(spark, scratch):
@@ -68,7 +75,7 @@ def test_salary_stream_appends_once(spark, scratch):
         _run(jobs.start_salary_selection(parquet_line_stream(spark, str(src), 1), out, ckpt))
     got = sorted(map(tuple, jobs.read_salary_selection(spark, out).collect()))
     assert got == [(1, 3500000), (3, 5000000), (3, 5000000)]
-    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    quarantine = BatchLog(f"{out}/quarantine").read(spark).collect()
     assert [r.line for r in quarantine] == ["x|HR|1|bad"]
     batch = parse_employees(spark.read.parquet(str(src))).accepted.where(F.col("salary") >= 3500000)
     assert batch.count() == len(got)
