@@ -14,6 +14,7 @@ from tessera.sources.records import (
     parse_ratings,
     parse_trips,
     parse_videos,
+    read_records,
 )
 from tessera.sources.sinks import write_table, write_text
 
@@ -31,6 +32,7 @@ __all__ = [
     "parse_trips",
     "parse_videos",
     "read_line_table",
+    "read_records",
     "read_text_dir",
     "split_by_arity",
     "split_by_file",

@@ -301,3 +301,13 @@ def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str, t
             reason = reason.when(F.col(name).isNull(), F.lit(f"{name} is not a {typ}"))
     names = [n for n, _ in fields]
     return _finish(f, (["path"] if keep_path else []) + names, reason, on_error, "delimited")
+
+
+def read_records(spark, path: str, fields: list[tuple[str, str]], sep: str, tokenizer: str = "split",
+                 min_fields: int | None = None, exact_fields: int | None = None, trim: bool = False,
+                 on_error: str = "quarantine") -> Parsed:
+    """Read a folder of delimited text files into typed rows; see :func:`parse_delimited`."""
+    from tessera.sources.lines import read_text_dir
+
+    return parse_delimited(read_text_dir(spark, path), fields, sep, tokenizer, min_fields, exact_fields, trim,
+                           on_error)

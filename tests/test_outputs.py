@@ -84,3 +84,32 @@ def test_kmeans_round_folders(spark, tables, scratch):
     points.write_kmeans_rounds(hist, str(scratch / "km"))
     assert read_lines(scratch / "km" / "round-1") == ["1\t5.0 6.0"]
     assert read_lines(scratch / "km" / "round-3") == ["0\t0.5 1.0", "1\t9.5 11.0"]
+
+
+def test_store_loaded_tables_and_runner(spark, tables, scratch):
+    from tessera.plans.staging import store_loaded_tables
+    from tessera.run import find_job
+
+    # Invented video record and bitmap for the test.
+    spark.createDataFrame([("v/c.txt", "v1|u1|10|Music|200|1000|4.5")], "path string, line string") \
+        .write.parquet(f"{tables}/video_lines.parquet")
+    bitmap = ("1" + "0" * 31 + "\n") * 32
+    spark.createDataFrame([("trainingDigits/7_0.txt", bitmap), ("testDigits/x.txt", bitmap)],
+                          "path string, content string").write.parquet(f"{tables}/digit_files.parquet")
+    names = store_loaded_tables(spark, tables, str(scratch / "stored"))
+    assert "ratings" in names
+    assert spark.read.parquet(str(scratch / "stored" / "employees")).count() == 6
+    assert spark.read.parquet(str(scratch / "stored" / "employees_rejected")).count() == 1
+    assert spark.read.parquet(str(scratch / "stored" / "digit_bitmaps")).count() == 1
+    assert find_job("top_fantasy_movies").__name__ == "top_fantasy_movies"
+
+
+def test_read_records_from_text_files(spark, scratch):
+    from tessera.sources.records import read_records
+
+    folder = scratch / "staff"
+    folder.mkdir()
+    (folder / "a.txt").write_text("1|HR|3500000\n2|IT|x\n")
+    p = read_records(spark, str(folder), [("emp_id", "bigint"), ("dept_id", "string"), ("salary", "bigint")], "|")
+    assert [(r.path, r.emp_id, r.salary) for r in p.accepted.collect()] == [("a.txt", 1, 3500000)]
+    assert p.rejected.count() == 1
