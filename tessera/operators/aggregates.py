@@ -2,7 +2,7 @@
 
 Every aggregate here is decomposable, so Spark computes partial results before the shuffle and a
 hot key costs one partial row per task. The approximate ones use mergeable sketches
-(HyperLogLog++ for distinct counts, quantile summaries for percentiles) with the same property.
+(DataSketches HLL for distinct counts, quantile summaries for percentiles) with the same property.
 """
 
 from __future__ import annotations
@@ -48,9 +48,34 @@ def group_mean(df: DataFrame, keys: Sequence[str], value: str, count_name: str =
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias(mean_name))
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct values of ``column`` per group, as a double."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct values of ``column`` per group, as a double (DataSketches HLL).
+
+    ``lg_k`` sets the sketch size (2**lg_k buckets; relative error about 1.04 / 2**(lg_k/2)).
+    Sketches start as short lists of hashes and grow only with the group's cardinality, so
+    many small groups stay small, and they merge across tasks, so a hot group costs one
+    partial sketch per task.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    return df.groupBy(*keys).agg(est.cast("double").alias(out))
+
+
+def approx_distinct_total(df: DataFrame, column: str, lg_k: int = 16, buckets: int = 64,
+                          out: str = "distinct", count_name: str | None = None) -> DataFrame:
+    """Estimated distinct values of ``column`` over the whole frame, merged as a two-level tree.
+
+    Values are hashed into ``buckets`` groups, each task sketches its part of every group, the
+    groups' sketches are merged after one shuffle, and a single task unions only ``buckets``
+    sketches, however many input partitions there are. Returns one row: the estimate as a
+    double, and the exact row count as ``count_name`` when given.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets))
+    parts = df.groupBy(bucket.alias("_bucket")).agg(F.hll_sketch_agg(column, lg_k).alias("_sketch"),
+                                                    F.count(F.lit(1)).alias("_rows"))
+    aggs = [F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(out)]
+    if count_name:
+        aggs.append(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias(count_name))
+    return parts.agg(*aggs)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, probabilities: dict[str, float],

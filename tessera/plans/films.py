@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_up
 from tessera.functions.text import base_name
-from tessera.operators.aggregates import tag_count
+from tessera.operators.aggregates import approx_distinct, tag_count
 from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from tessera.operators.relational import broadcast_if_small, filter_contains, join_mean
 from tessera.plans.tables import lines
@@ -171,31 +171,11 @@ def late_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raters of each rated movie, as a double, within the 5% an estimate may be off.
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct raters of each rated movie (DataSketches HLL, about 0.8% error).
 
-    The count is exact, from two grouped aggregations: distinct ``(movie_id, user_id)`` pairs,
-    then pairs per movie. Spark's HyperLogLog++ keeps a dense sketch for every group (12 KB per
-    movie and task at 1% error) and has no sparse mode, so on many mostly small groups it costs
-    more than the pairs and misses small counts by more than 5% on these tables. The two-step plan
-    spreads a hot movie's pairs over all tasks by hashing the pair, not the movie.
+    The sketch of a movie with few raters stays a short list of hashes and is close to exact; the
+    hot movie is sketched in parts by every task and the parts are merged.
     """
-    r = ratings(spark, tables_dir).accepted.select("movie_id", "user_id")
-    pairs = r.distinct()
-    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("raters"))
-
-
-def user_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's most-rated genre: ``user_id, genre, ratings, mean_rating``.
-
-    A rating counts once for each distinct genre of its movie (as in ``genre_mean_ratings``);
-    ties go to the genre first in code-point order. Ratings of unknown movies are left out.
-    The movie-genre table is one row per movie and genre, far smaller than the ratings; it is
-    broadcast when a count proves it small, so the hot movie never skews the join.
-    """
-    genres = broadcast_if_small(_movie_genres(movies(spark, tables_dir).accepted))
-    r = ratings(spark, tables_dir).accepted.select("user_id", "movie_id", "rating")
-    per = r.join(genres, "movie_id").groupBy("user_id", "genre").agg(
-        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
-    best = top_k_per_group(per, ["user_id"], [F.col("ratings").desc(), F.col("genre").asc()], 1)
-    return best.select("user_id", "genre", "ratings", "mean_rating")
+    r = ratings(spark, tables_dir).accepted
+    return approx_distinct(r, ["movie_id"], "user_id", "raters", lg_k)

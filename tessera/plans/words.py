@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import approx_distinct_total
 from tessera.operators.aggregates import word_count as count_words
 from tessera.operators.aggregates import words
 from tessera.operators.ranking import top_k
@@ -44,10 +45,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001)
     return counts.where(F.col("count") >= F.lit(share * total)).select("word", "count")
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct words, and the exact number of occurrences."""
+def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct words (DataSketches HLL, about 0.4% error) and the exact number of occurrences."""
     w = words(lines(spark, tables_dir, "text_lines"))
-    return w.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
-        F.count(F.lit(1)).alias("total_words"),
-    )
+    return approx_distinct_total(w, "word", lg_k, out="distinct_words", count_name="total_words")
