@@ -154,9 +154,12 @@ def read_line_validation(spark: SparkSession, output: str) -> DataFrame:
 
 # --- videos ------------------------------------------------------------------------------------
 
-def start_category_means(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-category line counts and rating sums current; quarantine rejected lines."""
-    totals = TotalsTable(_folder(output, "totals"), ["category"], ["videos", "rating_sum"])
+def _category_totals(output: str) -> TotalsTable:
+    return TotalsTable(_folder(output, "totals"), ["category"], ["videos", "rating_sum"])
+
+
+def _category_handler(output: str, after=None):
+    totals = _category_totals(output)
     quarantine = BatchLog(_folder(output, "quarantine"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -165,19 +168,45 @@ def start_category_means(stream: DataFrame, output: str, checkpoint: str, trigge
         part = parsed.accepted.groupBy("category").agg(F.count(F.lit(1)).alias("videos"),
                                                        F.sum("rating").alias("rating_sum"))
         totals.merge(part, batch_id)
+        if after is not None:
+            after(batch.sparkSession, batch_id)
+
+    return handle
 
-    return _start(stream, "category_means", checkpoint, handle, trigger)
+
+def start_category_means(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-category line counts and rating sums current; quarantine rejected lines."""
+    return _start(stream, "category_means", checkpoint, _category_handler(output), trigger)
+
+
+def start_top_video_categories(stream: DataFrame, output: str, checkpoint: str, k: int = 3,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Keep category totals current and, after every batch, record the k best categories so far.
+
+    The ranking is recomputed from the kept sums (one row per category), never from the lines.
+    """
+    snapshots = BatchLog(_folder(output, "top"))
+
+    def record_top(spark: SparkSession, batch_id: int) -> None:
+        snapshots.write(_top_of(read_category_means(spark, output), k), batch_id)
+
+    return _start(stream, "top_video_categories", checkpoint, _category_handler(output, record_top), trigger)
+
+
+def _top_of(means: DataFrame, k: int) -> DataFrame:
+    best = top_k(means, [F.col("mean_rating").desc(), F.col("category").asc()], k)
+    return best.select("rank", "category", "mean_rating")
 
 
 def read_category_means(spark: SparkSession, output: str) -> DataFrame:
-    t = TotalsTable(_folder(output, "totals"), ["category"], ["videos", "rating_sum"]).read(spark)
+    t = _category_totals(output).read(spark)
     return t.select("category", F.col("videos").cast("bigint"), (F.col("rating_sum") / F.col("videos")).alias("mean_rating"))
 
 
-def read_top_video_categories(spark: SparkSession, output: str, k: int = 3) -> DataFrame:
-    """The k best categories of the current totals, recomputed from the kept sums."""
-    best = top_k(read_category_means(spark, output), [F.col("mean_rating").desc(), F.col("category").asc()], k)
-    return best.select("rank", "category", "mean_rating")
+def read_top_video_categories(spark: SparkSession, output: str) -> DataFrame:
+    """The k best categories recorded after the latest batch."""
+    top = BatchLog(_folder(output, "top")).read_latest(spark, "rank int, category string, mean_rating double")
+    return top.select("rank", "category", "mean_rating")
 
 
 # --- payroll -----------------------------------------------------------------------------------
