@@ -22,7 +22,14 @@ from tessera.operators.relational import select_where
 from tessera.plans.payroll import SALARY_THRESHOLD
 from tessera.plans.trips import weekday_trip_totals
 from tessera.sources.bitmaps import parse_digit_files
-from tessera.sources.records import classify_film_lines, parse_employees, parse_ratings, parse_trips, parse_videos
+from tessera.sources.records import (
+    classify_film_lines,
+    parse_employees,
+    parse_matrix_cells,
+    parse_ratings,
+    parse_trips,
+    parse_videos,
+)
 from tessera.streaming.tables import BatchLog, TotalsTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -209,6 +216,31 @@ def read_top_video_categories(spark: SparkSession, output: str) -> DataFrame:
     return top.select("rank", "category", "mean_rating")
 
 
+# --- matrices ----------------------------------------------------------------------------------
+
+def start_incremental_matrix_sum(stream: DataFrame, output: str, checkpoint: str,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Merge each batch of arriving cell files into the cell-wise sum table keyed by ``(i, j)``.
+
+    Every file counts, whatever its name; zero sums stay. A batch already merged is not merged
+    again after a restart. 64-bit overflow raises instead of wrapping.
+    """
+    totals = TotalsTable(_folder(output, "sum"), ["i", "j"], ["v"])
+    quarantine = BatchLog(_folder(output, "quarantine"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_matrix_cells(batch)
+        quarantine.write(parsed.rejected, batch_id)
+        totals.merge(parsed.accepted.groupBy("i", "j").agg(F.sum("v").alias("v")), batch_id)
+
+    return _start(stream, "incremental_matrix_sum", checkpoint, handle, trigger)
+
+
+def read_incremental_matrix_sum(spark: SparkSession, output: str) -> DataFrame:
+    t = TotalsTable(_folder(output, "sum"), ["i", "j"], ["v"]).read(spark)
+    return t.select("i", "j", F.col("v").cast("bigint"))
+
+
 # --- payroll -----------------------------------------------------------------------------------
 
 def start_salary_selection(stream: DataFrame, output: str, checkpoint: str, threshold: int = SALARY_THRESHOLD,
