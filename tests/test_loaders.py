@@ -56,6 +56,7 @@ def test_java_split_matches_model(spark, strings):
 
 
 def test_employees(spark):
+    # Invented employee records, some deliberately malformed.
     df = lines(spark, ["1|HR|3500000|kim", " 2 | HR |3499999|lee|extra", "6|OPS|9000000", "7||9000000|x",
                        "8|HR|abc|x", "9|HR|3,500,000|y", "\t10\t|IT|5|z"])
     p = parse_employees(df)

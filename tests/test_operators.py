@@ -15,6 +15,7 @@ from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from tessera.operators.relational import inner_join, join_mean, lookup_join, union_all
 from tessera.functions.numeric import round_half_up
 
+# Invented employee records for the tests.
 EMP = [(1, "HR", 3500000, "kim"), (2, "HR", 3499999, "lee"), (3, "IT", 5000000, "park"),
        (4, "IT", 4200000, "choi"), (5, "OPS", 4200000, "jung")]
 EMP_SCHEMA = "emp_id long, dept_id string, salary long, emp_info string"
