@@ -160,3 +160,12 @@ def test_parse_delimited_general(spark):
         lines(spark, [" x  1\t2 ", "y 2"]), [("name", "string"), ("n", "bigint")], " \t", tokenizer="tokens",
         exact_fields=3)
     assert [(r.name, r.n) for r in t.accepted.collect()] == [("x", 1)]
+
+
+@pytest.mark.parametrize("bad", ["region,date,vehicles,trips", "B1,2/30/2015,1,1"])
+def test_trips_fail_mode(spark, bad):
+    good = lines(spark, ["B1,1/1/2015,190,1132"])
+    assert parse_trips(good, on_error="fail").accepted.count() == 1
+    with pytest.raises(Exception, match="malformed trip line"):
+        parse_trips(lines(spark, ["B1,1/1/2015,190,1132", bad]), on_error="fail").accepted.collect()
+    assert parse_trips(lines(spark, ["B1,1/1/2015,190,1132", bad])).accepted.count() == 1
