@@ -79,3 +79,18 @@ def test_salary_stream_appends_once(spark, scratch):
     assert [r.line for r in quarantine] == ["x|HR|1|bad"]
     batch = parse_employees(spark.read.parquet(str(src))).accepted.where(F.col("salary") >= 3500000)
     assert batch.count() == len(got)
+
+
+def test_monthly_watermark_closes_months_and_drops_late_rows(spark, scratch):
+    import datetime as dt
+
+    src, out, ckpt = scratch / "in", str(scratch / "out"), str(scratch / "ckpt")
+    waves = [["A,1/5/2015,1,10", "A,2/5/2015,2,20"], ["A,3/5/2015,3,30", "A,1/20/2015,9,5"], ["A,5/5/2015,4,40"]]
+    for i, rows in enumerate(waves):
+        spark.createDataFrame([(f"trips/t{i}.csv", r) for r in rows], "path string, line string") \
+            .write.mode("append").parquet(str(src))
+    stream = parquet_line_stream(spark, str(src), 1)
+    _run(jobs.start_monthly_trips_with_watermark(stream, out, ckpt, lateness="10 days"))
+    got = sorted(map(tuple, jobs.read_monthly_trips(spark, out).collect()))
+    assert got == [("A", dt.date(2015, 1, 1), 10, 1), ("A", dt.date(2015, 2, 1), 20, 2),
+                   ("A", dt.date(2015, 3, 1), 30, 3)]
