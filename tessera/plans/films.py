@@ -14,10 +14,10 @@ from tessera.functions.numeric import round_half_up
 from tessera.functions.text import base_name
 from tessera.operators.aggregates import approx_distinct, tag_count
 from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
-from tessera.operators.relational import broadcast_if_small, filter_contains, join_mean
+from tessera.operators.relational import broadcast_if_small, filter_contains
 from tessera.plans.tables import lines
 from tessera.sources.lines import split_by_arity
-from tessera.sources.records import Parsed, parse_movies, parse_ratings
+from tessera.sources.records import Parsed, parse_film_lines, parse_movies, parse_ratings
 from tessera.sources.sinks import TAB, write_text
 
 FANTASY = "Fantasy"
@@ -64,30 +64,44 @@ def write_genre_movie_counts(result: DataFrame, path: str, mode: str = "errorife
     write_text(result, path, F.concat(F.col("genre"), F.lit(TAB), F.col("movies").cast("string")), mode)
 
 
-def _movie_titles(m: DataFrame) -> DataFrame:
-    return m.groupBy("movie_id").agg(F.max("title").alias("title"))
+def movie_stats(spark: SparkSession, tables_dir: str, needle: str = FANTASY) -> DataFrame:
+    """One row per movie id seen in movie or rating lines, from one scan and one aggregation.
 
-
-def _rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = ratings(spark, tables_dir).accepted
-    return r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_sum"))
+    Movie and rating lines are parsed together and co-grouped by ``movie_id`` with conditional
+    aggregates, the way a reduce-side join meets both relations under one key, but with Spark's
+    partial aggregation: each task reduces its rows per movie first, so the hot movie costs one
+    partial row per task and there is no join. Columns: ``movie_id``, ``has_movie``, ``title``
+    (greatest), ``fantasy`` (a movie line's genres contain ``needle``), ``fantasy_title``,
+    ``genres`` (distinct pieces of all its genres fields), ``ratings``, ``rating_sum``.
+    """
+    rows = parse_film_lines(lines(spark, tables_dir, "film_lines"))
+    movie = F.col("kind") == "movie"
+    matches = movie & F.col("genres").contains(needle)
+    return rows.groupBy("movie_id").agg(
+        F.max(movie).alias("has_movie"),
+        F.max("title").alias("title"),
+        F.max(matches).alias("fantasy"),
+        F.max(F.when(matches, F.col("title"))).alias("fantasy_title"),
+        F.array_distinct(F.flatten(F.collect_list("genre_list"))).alias("genres"),
+        F.count_if(F.col("kind") == "rating").alias("ratings"),
+        F.sum("rating").alias("rating_sum"),
+    )
 
 
-def _with_means(items: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = ratings(spark, tables_dir).accepted.select("movie_id", "rating")
-    return join_mean(items, r, "movie_id", "rating", 0.0, "ratings", "mean_rating")
+def _mean(stats: DataFrame) -> F.Column:
+    return F.when(F.col("ratings") > 0, F.col("rating_sum") / F.col("ratings")).otherwise(F.lit(0.0))
 
 
 def movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie id with its greatest title, rating count and mean (0.0 when unrated)."""
-    titles = _movie_titles(movies(spark, tables_dir).accepted)
-    return _with_means(titles, spark, tables_dir).select("movie_id", "title", "ratings", "mean_rating")
+    stats = movie_stats(spark, tables_dir).where(F.col("has_movie"))
+    return stats.select("movie_id", "title", "ratings", _mean(stats).alias("mean_rating"))
 
 
 def fantasy_movie_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Fantasy movie id with its greatest title, rating count and mean (0.0 when unrated)."""
-    fm = filter_contains(movies(spark, tables_dir).accepted, "genres", FANTASY)
-    return _with_means(_movie_titles(fm), spark, tables_dir).select("movie_id", "title", "ratings", "mean_rating")
+    """Every Fantasy movie id with its greatest Fantasy title, rating count and mean (0.0 when unrated)."""
+    stats = movie_stats(spark, tables_dir).where(F.col("fantasy"))
+    return stats.select("movie_id", F.col("fantasy_title").alias("title"), "ratings", _mean(stats).alias("mean_rating"))
 
 
 def top_fantasy_movies(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -110,19 +124,17 @@ def _movie_genres(m: DataFrame) -> DataFrame:
 
 def genre_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre: ratings of movies listing it (each once per distinct genre) and their mean."""
-    genres = _movie_genres(movies(spark, tables_dir).accepted)
-    stats = _rating_stats(spark, tables_dir)
-    j = genres.join(stats, "movie_id")
-    out = j.groupBy("genre").agg(F.sum("ratings").alias("ratings"), F.sum("_sum").alias("_sum"))
+    stats = movie_stats(spark, tables_dir).where(F.col("has_movie") & (F.col("ratings") > 0))
+    per = stats.select(F.explode("genres").alias("genre"), "ratings", "rating_sum")
+    out = per.groupBy("genre").agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("_sum"))
     return out.select("genre", F.col("ratings").cast("bigint"), (F.col("_sum") / F.col("ratings")).alias("mean_rating"))
 
 
 def top_movies_per_genre(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k best-rated movies of every genre (mean descending, ties by movie id)."""
-    m = movies(spark, tables_dir).accepted
-    means = _with_means(_movie_titles(m), spark, tables_dir)
-    per_genre = _movie_genres(m).join(means, "movie_id")
-    ranked = top_k_per_group(per_genre, ["genre"], [F.col("mean_rating").desc(), F.col("movie_id").asc()], k)
+    stats = movie_stats(spark, tables_dir).where(F.col("has_movie"))
+    per = stats.select(F.explode("genres").alias("genre"), "movie_id", "title", _mean(stats).alias("mean_rating"))
+    ranked = top_k_per_group(per, ["genre"], [F.col("mean_rating").desc(), F.col("movie_id").asc()], k)
     return ranked.select("genre", "rank", "movie_id", "title", "mean_rating")
 
 
@@ -148,9 +160,8 @@ def user_rating_sequence(spark: SparkSession, tables_dir: str, hot_group_rows: i
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie ids rated but never listed as movies, with their rating counts."""
-    per_movie = ratings(spark, tables_dir).accepted.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
-    known = movies(spark, tables_dir).accepted.select("movie_id").distinct()
-    return per_movie.join(known, "movie_id", "left_anti").select("movie_id", "ratings")
+    stats = movie_stats(spark, tables_dir)
+    return stats.where(~F.col("has_movie") & (F.col("ratings") > 0)).select("movie_id", "ratings")
 
 
 _RATING_FILE = r"^ratings-([0-9]{4})-([0-9]{2})-"

@@ -311,3 +311,37 @@ def read_records(spark, path: str, fields: list[tuple[str, str]], sep: str, toke
 
     return parse_delimited(read_text_dir(spark, path), fields, sep, tokenizer, min_fields, exact_fields, trim,
                            on_error)
+
+
+def parse_film_lines(films: DataFrame) -> DataFrame:
+    """Accepted movie and rating lines of the mixed film folder from a single split per line.
+
+    Returns ``path, kind, movie_id, title, genres, genre_list, user_id, rating, rated_at`` with
+    ``kind`` ``movie`` or ``rating``; the fields of the other kind are null. The rules are those of
+    :func:`parse_movies` and :func:`parse_ratings`.
+    """
+    f = _fields(films, java_split(F.col("line"), "::"))
+    secs = strict_long(_get(3))
+    f = f.select(
+        "*",
+        strict_long(_get(0)).alias("_a"),
+        strict_long(_get(1)).alias("_b"),
+        strict_double(_get(2)).alias("_r"),
+        F.when(F.abs(secs) <= F.lit(_MAX_SECONDS), F.timestamp_seconds(secs)).alias("_t"),
+    )
+    movie_ok = (F.col("_n") == 3) & F.col("_a").isNotNull()
+    rating_ok = (F.col("_n") == 4) & F.col("_a").isNotNull() & F.col("_b").isNotNull() & F.col("_r").isNotNull() \
+        & F.col("_t").isNotNull()
+    is_movie = F.col("_n") == 3
+    row = F.struct(
+        F.when(movie_ok, F.lit("movie")).when(rating_ok, F.lit("rating")).alias("kind"),
+        F.when(is_movie, F.col("_a")).otherwise(F.col("_b")).alias("movie_id"),
+        F.when(movie_ok, _get(1)).alias("title"),
+        F.when(movie_ok, _get(2)).alias("genres"),
+        F.when(movie_ok, java_split(_get(2), "|")).alias("genre_list"),
+        F.when(rating_ok, F.col("_a")).alias("user_id"),
+        F.when(rating_ok, F.col("_r")).alias("rating"),
+        F.when(rating_ok, F.col("_t")).alias("rated_at"),
+    )
+    staged = f.select("path", F.inline(F.array(row)))
+    return staged.where(F.col("kind").isNotNull())
