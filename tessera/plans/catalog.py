@@ -13,7 +13,7 @@ from tessera.operators.aggregates import approx_quantiles
 from tessera.operators.ranking import rank_within_groups
 from tessera.operators.relational import broadcast_if_small, inner_join, lookup_join
 from tessera.plans.tables import lines
-from tessera.sources.records import Parsed, parse_codes, parse_products
+from tessera.sources.records import Parsed, parse_catalog_lines, parse_codes, parse_products
 from tessera.sources.sinks import TAB, write_text
 
 
@@ -65,21 +65,34 @@ def write_product_description_join(result: DataFrame, path: str, mode: str = "er
     write_text(result, path, line, mode)
 
 
+def code_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per code seen in product or code lines, from one scan and one aggregation.
+
+    Product and code lines are parsed together and co-grouped by the exact code string:
+    ``products`` (product lines), ``total_price``, ``code_lines`` and ``description`` (the
+    greatest description, null without code lines). Each task reduces its rows per code first,
+    so the hot code costs one partial row per task and no join is needed.
+    """
+    rows = parse_catalog_lines(lines(spark, tables_dir, "catalog_lines"))
+    return rows.groupBy("code").agg(
+        F.count_if(F.col("kind") == "product").alias("products"),
+        F.sum("price").alias("total_price"),
+        F.count_if(F.col("kind") == "code").alias("code_lines"),
+        F.max("description").alias("description"),
+    )
+
+
 def code_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product code: its greatest description (or ``""``), product lines and total price."""
-    p = products(spark, tables_dir).accepted
-    per_code = p.groupBy("code").agg(F.count(F.lit(1)).alias("products"), F.sum("price").alias("total_price"))
-    c = codes(spark, tables_dir).accepted.groupBy("code").agg(F.max("description").alias("description"))
-    out = per_code.join(broadcast_if_small(c), "code", "left")
-    return out.select("code", F.coalesce("description", F.lit("")).alias("description"), "products", "total_price")
+    stats = code_stats(spark, tables_dir).where(F.col("products") > 0)
+    return stats.select("code", F.coalesce("description", F.lit("")).alias("description"), "products",
+                        F.col("total_price").cast("bigint"))
 
 
 def unmatched_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product codes with no code line of exactly that string, and their product line counts."""
-    p = products(spark, tables_dir).accepted
-    per_code = p.groupBy("code").agg(F.count(F.lit(1)).alias("products"))
-    known = codes(spark, tables_dir).accepted.select("code").distinct()
-    return per_code.join(known, "code", "left_anti").select("code", "products")
+    stats = code_stats(spark, tables_dir)
+    return stats.where((F.col("products") > 0) & (F.col("code_lines") == 0)).select("code", "products")
 
 
 def products_ranked_within_code(spark: SparkSession, tables_dir: str, hot_group_rows: int | None = None) -> DataFrame:

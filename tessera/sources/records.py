@@ -345,3 +345,25 @@ def parse_film_lines(films: DataFrame) -> DataFrame:
     )
     staged = f.select("path", F.inline(F.array(row)))
     return staged.where(F.col("kind").isNotNull())
+
+
+def parse_catalog_lines(catalog: DataFrame) -> DataFrame:
+    """Accepted product and code lines of the catalog folder from a single split per line.
+
+    Returns ``path, kind, code, id, price, description`` with ``kind`` ``product`` or ``code``;
+    the fields of the other kind are null. The rules are those of :func:`parse_products` and
+    :func:`parse_codes`.
+    """
+    f = _fields(catalog, java_split(F.col("line"), "|"))
+    f = f.select("*", is_product_file().alias("_p"), strict_long(_get(0)).alias("_id"),
+                 strict_long(_get(1)).alias("_price"))
+    product_ok = F.col("_p") & (F.col("_n") >= 3) & F.col("_id").isNotNull() & F.col("_price").isNotNull()
+    code_ok = ~F.col("_p") & (F.col("_n") >= 2)
+    row = F.struct(
+        F.when(product_ok, F.lit("product")).when(code_ok, F.lit("code")).alias("kind"),
+        F.when(product_ok, _get(2)).when(code_ok, _get(0)).alias("code"),
+        F.when(product_ok, F.col("_id")).alias("id"),
+        F.when(product_ok, F.col("_price")).alias("price"),
+        F.when(code_ok, _get(1)).alias("description"),
+    )
+    return f.select("path", F.inline(F.array(row))).where(F.col("kind").isNotNull())
