@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import java_split
 from tessera.operators.relational import union_all
-from tessera.plans import catalog, digits, films, matrices, payroll, points, trips, videos
+from tessera.plans import digits, matrices, payroll, points, trips, videos
 from tessera.plans.tables import files, lines
+from tessera.sources.records import parse_catalog_lines, parse_film_lines
 
 
 def _flags(source: str, df: DataFrame, accepted: F.Column) -> DataFrame:
@@ -16,18 +16,19 @@ def _flags(source: str, df: DataFrame, accepted: F.Column) -> DataFrame:
 
 
 def line_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``source, total, accepted, rejected`` for each raw table, repeats counted each time."""
+    """``source, total, accepted, rejected`` for each raw table, repeats counted each time.
+
+    Each line table is scanned once: every loader yields one row per line with a flag, and one
+    grouped count over the union gives every table's totals (each task sends one partial row per
+    table). Bitmap files outside the two role folders are not bitmaps and count as rejected.
+    """
     ok = F.col("_reason").isNull()
-    film_lines = lines(spark, tables_dir, "film_lines")
-    other_film = film_lines.where(~F.size(java_split(F.col("line"), "::")).isin(3, 4))
+    kind = F.col("kind").isNotNull()
     digit_all = files(spark, tables_dir, "digit_files")
     parts = [
         _flags("payroll_lines", payroll.employees(spark, tables_dir).staged, ok),
-        _flags("catalog_lines", catalog.products(spark, tables_dir).staged, ok),
-        _flags("catalog_lines", catalog.codes(spark, tables_dir).staged, ok),
-        _flags("film_lines", films.movies(spark, tables_dir).staged, ok),
-        _flags("film_lines", films.ratings(spark, tables_dir).staged, ok),
-        _flags("film_lines", other_film, F.lit(False)),
+        _flags("catalog_lines", parse_catalog_lines(lines(spark, tables_dir, "catalog_lines"), True), kind),
+        _flags("film_lines", parse_film_lines(lines(spark, tables_dir, "film_lines"), True), kind),
         _flags("trip_lines", trips.trips(spark, tables_dir).staged, ok),
         _flags("video_lines", videos.videos(spark, tables_dir).staged, ok),
         _flags("matrix_lines", matrices.cells(spark, tables_dir).staged, ok),

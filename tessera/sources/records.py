@@ -247,15 +247,10 @@ def classify_film_lines(films: DataFrame) -> DataFrame:
     """Every film line as ``path, line, kind`` with kind ``movie``, ``rating`` or ``rejected``.
 
     A movie has exactly three fields and an integer id; a rating exactly four fields that parse
-    as a rating. Every other line is rejected.
+    as a rating. Every other line is rejected. One split per line.
     """
-    movies = parse_movies(films).staged.select("path", "line", F.when(F.col("_reason").isNull(), "movie")
-                                               .otherwise("rejected").alias("kind"))
-    ratings = parse_ratings(films).staged.select("path", "line", F.when(F.col("_reason").isNull(), "rating")
-                                                 .otherwise("rejected").alias("kind"))
-    n = F.size(java_split(F.col("line"), "::"))
-    other = films.where(~n.isin(3, 4)).select("path", "line", F.lit("rejected").alias("kind"))
-    return movies.unionByName(ratings).unionByName(other)
+    rows = parse_film_lines(films, keep_rejected=True)
+    return rows.select("path", "line", F.coalesce(F.col("kind"), F.lit("rejected")).alias("kind"))
 
 
 _PARSERS = {
@@ -313,12 +308,13 @@ def read_records(spark, path: str, fields: list[tuple[str, str]], sep: str, toke
                            on_error)
 
 
-def parse_film_lines(films: DataFrame) -> DataFrame:
+def parse_film_lines(films: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Accepted movie and rating lines of the mixed film folder from a single split per line.
 
-    Returns ``path, kind, movie_id, title, genres, genre_list, user_id, rating, rated_at`` with
+    Returns ``path, line, kind, movie_id, title, genres, genre_list, user_id, rating, rated_at`` with
     ``kind`` ``movie`` or ``rating``; the fields of the other kind are null. The rules are those of
-    :func:`parse_movies` and :func:`parse_ratings`.
+    :func:`parse_movies` and :func:`parse_ratings`. With ``keep_rejected`` every line is returned
+    and rejected ones have a null ``kind``.
     """
     f = _fields(films, java_split(F.col("line"), "::"))
     secs = strict_long(_get(3))
@@ -343,16 +339,17 @@ def parse_film_lines(films: DataFrame) -> DataFrame:
         F.when(rating_ok, F.col("_r")).alias("rating"),
         F.when(rating_ok, F.col("_t")).alias("rated_at"),
     )
-    staged = f.select("path", F.inline(F.array(row)))
-    return staged.where(F.col("kind").isNotNull())
+    staged = f.select("path", "line", F.inline(F.array(row)))
+    return staged if keep_rejected else staged.where(F.col("kind").isNotNull())
 
 
-def parse_catalog_lines(catalog: DataFrame) -> DataFrame:
+def parse_catalog_lines(catalog: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Accepted product and code lines of the catalog folder from a single split per line.
 
-    Returns ``path, kind, code, id, price, description`` with ``kind`` ``product`` or ``code``;
+    Returns ``path, line, kind, code, id, price, description`` with ``kind`` ``product`` or ``code``;
     the fields of the other kind are null. The rules are those of :func:`parse_products` and
-    :func:`parse_codes`.
+    :func:`parse_codes`. With ``keep_rejected`` every line is returned and rejected ones have a
+    null ``kind``.
     """
     f = _fields(catalog, java_split(F.col("line"), "|"))
     f = f.select("*", is_product_file().alias("_p"), strict_long(_get(0)).alias("_id"),
@@ -366,4 +363,5 @@ def parse_catalog_lines(catalog: DataFrame) -> DataFrame:
         F.when(product_ok, F.col("_price")).alias("price"),
         F.when(code_ok, _get(1)).alias("description"),
     )
-    return f.select("path", F.inline(F.array(row))).where(F.col("kind").isNotNull())
+    staged = f.select("path", "line", F.inline(F.array(row)))
+    return staged if keep_rejected else staged.where(F.col("kind").isNotNull())
