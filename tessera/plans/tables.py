@@ -19,3 +19,13 @@ def lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``(path, content)`` rows of a whole-file table."""
     return spark.read.parquet(table_path(tables_dir, name)).select("path", "content")
+
+
+def import_text_folder(spark: SparkSession, folder: str, tables_dir: str, name: str,
+                       mode: str = "errorifexists") -> str:
+    """Store every text file below ``folder`` as the ``(path, line)`` table ``name`` in ``tables_dir``."""
+    from tessera.sources.lines import read_text_dir
+
+    target = table_path(tables_dir, name)
+    read_text_dir(spark, folder).write.mode(mode).parquet(target)
+    return target

@@ -1,9 +1,10 @@
 """Run one named job from the command line and store its result as Parquet.
 
-    python -m tessera.run QUERY TABLES_DIR OUTPUT [--mode overwrite] [--cores N]
+    python -m tessera.run QUERY TABLES_DIR OUTPUT [--text] [--quarantine DIR] [--mode overwrite] [--cores N]
 
 QUERY is a function name in one of the ``tessera.plans`` modules (for example
-``top_fantasy_movies`` or ``matrix_product``). Without ``--cores`` the session comes from the
+``top_fantasy_movies`` or ``matrix_product``). With ``--text`` the result is written as the
+original job's text lines instead of Parquet, and ``--quarantine`` stores rejected lines. Without ``--cores`` the session comes from the
 environment (``spark-submit`` settings); with it, a local session is started.
 """
 
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("output")
     ap.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     ap.add_argument("--cores", type=int)
+    ap.add_argument("--text", action="store_true")
+    ap.add_argument("--quarantine")
     args = ap.parse_args(argv)
     if args.cores:
         from tessera.session import local_session
@@ -40,7 +43,12 @@ def main(argv: list[str] | None = None) -> None:
         spark = local_session(args.cores)
     else:
         spark = SparkSession.builder.getOrCreate()
-    find_job(args.query)(spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
+    if args.text:
+        from tessera.plans.jobs import run_text_job
+
+        run_text_job(spark, args.query, args.tables_dir, args.output, args.quarantine, args.mode)
+    else:
+        find_job(args.query)(spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":

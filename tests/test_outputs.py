@@ -113,3 +113,26 @@ def test_read_records_from_text_files(spark, scratch):
     p = read_records(spark, str(folder), [("emp_id", "bigint"), ("dept_id", "string"), ("salary", "bigint")], "|")
     assert [(r.path, r.emp_id, r.salary) for r in p.accepted.collect()] == [("a.txt", 1, 3500000)]
     assert p.rejected.count() == 1
+
+
+def test_text_jobs_end_to_end(spark, tables, scratch):
+    from tessera.plans.jobs import run_text_job
+
+    run_text_job(spark, "salary_selection", tables, str(scratch / "sel"), str(scratch / "q"))
+    assert len(read_lines(scratch / "sel")) == 5
+    assert spark.read.parquet(str(scratch / "q" / "employees")).count() == 1
+    run_text_job(spark, "matrix_product", tables, str(scratch / "mx"))
+    assert read_lines(scratch / "mx") == ["0,0\t19"]
+    with pytest.raises(KeyError):
+        run_text_job(spark, "no_such_job", tables, str(scratch / "x"))
+
+
+def test_import_text_folder(spark, scratch):
+    from tessera.plans.tables import import_text_folder
+    from tessera.plans.words import word_count
+
+    src = scratch / "corpus"
+    (src / "books").mkdir(parents=True)
+    (src / "books" / "b.txt").write_text("a b  a\n")
+    import_text_folder(spark, str(src), str(scratch / "tables"), "text_lines")
+    assert sorted(map(tuple, word_count(spark, str(scratch / "tables")).collect())) == [("", 1), ("a", 2), ("b", 1)]
