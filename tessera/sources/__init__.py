@@ -1,6 +1,6 @@
 """Loaders for the raw line tables, the bitmap loader, and text sinks."""
 
-from tessera.sources.bitmaps import parse_digit_files
+from tessera.sources.bitmaps import parse_digit_files, read_bitmap_dir
 from tessera.sources.lines import read_line_table, read_text_dir, split_by_arity, split_by_file
 from tessera.sources.records import (
     Parsed,
@@ -31,6 +31,7 @@ __all__ = [
     "parse_ratings",
     "parse_trips",
     "parse_videos",
+    "read_bitmap_dir",
     "read_line_table",
     "read_records",
     "read_text_dir",

@@ -169,3 +169,17 @@ def test_trips_fail_mode(spark, bad):
     with pytest.raises(Exception, match="malformed trip line"):
         parse_trips(lines(spark, ["B1,1/1/2015,190,1132", bad]), on_error="fail").accepted.collect()
     assert parse_trips(lines(spark, ["B1,1/1/2015,190,1132", bad])).accepted.count() == 1
+
+
+def test_bitmap_folder(spark, scratch):
+    from tessera.sources.bitmaps import read_bitmap_dir
+
+    (scratch / "trainingDigits").mkdir()
+    (scratch / "testDigits").mkdir()
+    (scratch / "trainingDigits" / "4_1.txt").write_text(_bitmap("1", crlf=True))
+    (scratch / "testDigits" / "4_2.txt").write_text(_bitmap("0"))
+    (scratch / "testDigits" / "bad_3.txt").write_text(_bitmap("0", rows=10))
+    p = read_bitmap_dir(spark, str(scratch))
+    got = sorted((r.path, r.role, r.label, sum(r.features)) for r in p.accepted.collect())
+    assert got == [("testDigits/4_2.txt", "test", 4, 0.0), ("trainingDigits/4_1.txt", "train", 4, 32.0)]
+    assert [r.path for r in p.rejected.collect()] == ["testDigits/bad_3.txt"]
