@@ -29,12 +29,16 @@ def read_text_dir(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relative_path(folder: str) -> Column:
-    """The scanned file's path relative to ``folder``, from the ``_metadata`` column."""
-    root = urlparse(folder).path or folder
-    if "://" not in folder:
-        root = os.path.abspath(folder)
-    root = root.rstrip("/") + "/"
-    return F.regexp_replace(F.col("_metadata.file_path"), "^[^/]*/*" + re.escape(root.lstrip("/")), "")
+    """The scanned file's path relative to ``folder``, from the ``_metadata`` column.
+
+    Works for local folders and for URIs of any file system (``hdfs://``, ``s3a://``): the scheme
+    and authority are skipped and the folder's path is cut from the front.
+    """
+    parsed = urlparse(folder)
+    root = parsed.path if parsed.scheme else os.path.abspath(folder)
+    root = root.strip("/")
+    prefix = r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/]*)?/*" + (re.escape(root) + "/" if root else "")
+    return F.regexp_replace(F.col("_metadata.file_path"), prefix, "")
 
 
 def split_by_file(lines: DataFrame, rules: dict[str, Column]) -> dict[str, DataFrame]:

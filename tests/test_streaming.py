@@ -94,3 +94,14 @@ def test_monthly_watermark_closes_months_and_drops_late_rows(spark, scratch):
     got = sorted(map(tuple, jobs.read_monthly_trips(spark, out).collect()))
     assert got == [("A", dt.date(2015, 1, 1), 10, 1), ("A", dt.date(2015, 2, 1), 20, 2),
                    ("A", dt.date(2015, 3, 1), 30, 3)]
+
+
+def test_relative_path_for_uris(spark):
+    from tessera.sources.lines import relative_path
+
+    df = spark.createDataFrame([("file:///data/in/a/b.txt",), ("s3a://bucket/data/in/c.txt",),
+                                ("hdfs://nn:8020/data/in/d.txt",)], "file_path string")
+    df = df.select(F.struct("file_path").alias("_metadata"))
+    for folder in ("/data/in", "file:///data/in/", "s3a://bucket/data/in"):
+        got = [r[0] for r in df.select(relative_path(folder)).collect()]
+        assert got == ["a/b.txt", "c.txt", "d.txt"]
