@@ -206,3 +206,21 @@ def user_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
     best = top_k_per_group(per, ["user_id"], [F.col("ratings").desc(), F.col("genre").asc()], 1)
     return best.select("user_id", "genre", "ratings", "mean_rating")
+
+
+def genre_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating per genre and UTC calendar month of the rating time.
+
+    A rating counts once for each distinct genre of its movie; ratings of unknown movies are left
+    out. Ratings are first reduced per movie and month, so the join with the movie genres carries
+    one row per movie and month, and the genre table is broadcast when proven small.
+    """
+    r = ratings(spark, tables_dir).accepted
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / F.lit(86400)).cast("int"))
+    per_movie = r.groupBy("movie_id", F.trunc(utc_day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+    genres = broadcast_if_small(_movie_genres(movies(spark, tables_dir).accepted))
+    out = per_movie.join(genres, "movie_id").groupBy("genre", "month").agg(
+        F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("_sum"))
+    return out.select("genre", "month", F.col("ratings").cast("bigint"),
+                      (F.col("_sum") / F.col("ratings")).alias("mean_rating"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import base_name
 from tessera.operators.aggregates import approx_quantiles
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.relational import select_where
@@ -80,3 +81,22 @@ def approx_median_salary_per_department(spark: SparkSession, tables_dir: str) ->
     acc = employees(spark, tables_dir).accepted
     out = approx_quantiles(acc, ["dept_id"], "salary", {"median_salary": 0.5}, count_name="records")
     return out.select("dept_id", "records", F.col("median_salary").cast("bigint"))
+
+
+def salary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with a record in a corrections file: the corrected salary and the earlier ones.
+
+    One row per emp_id that has an accepted line in a file whose base name ends in
+    ``corrections.txt``: ``corrected_salary`` (the greatest salary in corrections files),
+    ``previous_salaries`` (the distinct salaries of its other lines, ascending; empty when it has
+    none) and ``changed`` (the corrected salary is not among them). Lines are co-grouped by emp_id
+    in one aggregation, so an employee's lines meet without a join.
+    """
+    acc = employees(spark, tables_dir).accepted
+    correction = base_name(F.col("path")).endswith("corrections.txt")
+    per = acc.groupBy("emp_id").agg(
+        F.max(F.when(correction, F.col("salary"))).alias("corrected_salary"),
+        F.array_sort(F.collect_set(F.when(~correction, F.col("salary")))).alias("previous_salaries"),
+    ).where(F.col("corrected_salary").isNotNull())
+    changed = ~F.array_contains("previous_salaries", F.col("corrected_salary"))
+    return per.select("emp_id", "corrected_salary", "previous_salaries", changed.alias("changed"))
