@@ -1,4 +1,4 @@
-"""String expressions with the splitting and parsing rules of the original line formats.
+"""String expressions with the splitting and parsing rules of the supported line formats.
 
 Two tokenizers are in use. ``java_split`` behaves like ``String.split`` with a literal separator:
 leading and interior empty fields stay, trailing empty fields go, and an empty input is one empty

@@ -1,8 +1,8 @@
-"""The original jobs end to end: parse, set rejected lines aside, compute, write text output.
+"""Text jobs end to end: parse, set rejected lines aside, compute, write the job's text lines.
 
 ``run_text_job(spark, name, tables_dir, output, quarantine)`` runs one of the jobs below. The
 quarantine gets the rejected lines of the loaders the job reads; the output gets the job's text
-lines in the layout of the original program, and an existing output is never replaced unless
+lines in the job's line layout, and an existing output is never replaced unless
 ``mode="overwrite"`` is given.
 """
 

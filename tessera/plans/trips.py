@@ -39,7 +39,7 @@ def weekday_line() -> F.Column:
 
 
 def region_weekday_trips_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weekday totals as the text lines the original job writes."""
+    """The weekday totals as ``region,DAY<TAB>trips,vehicles`` text lines."""
     return region_weekday_trips(spark, tables_dir).select(weekday_line().alias("line"))
 
 

@@ -4,7 +4,7 @@
 
 QUERY is a function name in one of the ``tessera.plans`` modules (for example
 ``top_fantasy_movies`` or ``matrix_product``). With ``--text`` the result is written as the
-original job's text lines instead of Parquet, and ``--quarantine`` stores rejected lines. Without ``--cores`` the session comes from the
+job's text lines instead of Parquet, and ``--quarantine`` stores rejected lines. Without ``--cores`` the session comes from the
 environment (``spark-submit`` settings); with it, a local session is started.
 """
 

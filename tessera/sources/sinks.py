@@ -1,4 +1,4 @@
-"""Sinks: result tables as text part files in the layouts of the original jobs, or as Parquet.
+"""Sinks: result tables as text part files in each job's line layout, or as Parquet.
 
 Text output refuses to replace an existing folder unless ``mode="overwrite"`` is asked for.
 """

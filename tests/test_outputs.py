@@ -1,4 +1,4 @@
-"""Text outputs in the layouts of the original jobs, written from small tables built here."""
+"""Text outputs in each job's line layout, written from small tables built here."""
 
 from __future__ import annotations
 
