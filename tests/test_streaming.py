@@ -57,7 +57,7 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     table.merge(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
     # An attempt that never committed is ignored and left in place.
-    (Path(table.path) / "v=000000000002-unfinished").mkdir()
+    (Path(table.path) / "d=000000000002-unfinished").mkdir()
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
     log = BatchLog(str(scratch / "log"))
     log.write(part, 0)
@@ -105,3 +105,18 @@ def test_relative_path_for_uris(spark):
     for folder in ("/data/in", "file:///data/in/", "s3a://bucket/data/in"):
         got = [r[0] for r in df.select(relative_path(folder)).collect()]
         assert got == ["a/b.txt", "c.txt", "d.txt"]
+
+
+def test_totals_snapshots_and_deltas_add_up(spark, scratch):
+    table = TotalsTable(str(scratch / "totals"), ["k"], ["n"], snapshot_every=3)
+    want: dict[str, int] = {}
+    for batch_id in range(8):
+        rows = [(f"k{(batch_id * 7 + j) % 5}", batch_id + j) for j in range(3)]
+        for k, n in rows:
+            want[k] = want.get(k, 0) + n
+        table.merge(spark.createDataFrame(rows, "k string, n long"), batch_id)
+        table.merge(spark.createDataFrame(rows, "k string, n long"), batch_id)
+        assert dict(map(tuple, table.read(spark).collect())) == want
+    names = sorted(p.name.split("-")[0] for p in Path(table.path).iterdir())
+    assert names == ["d=000000000001", "d=000000000002", "d=000000000004", "d=000000000005",
+                     "d=000000000007", "v=000000000000", "v=000000000003", "v=000000000006"]
