@@ -120,3 +120,12 @@ def test_totals_snapshots_and_deltas_add_up(spark, scratch):
     names = sorted(p.name.split("-")[0] for p in Path(table.path).iterdir())
     assert names == ["d=000000000001", "d=000000000002", "d=000000000004", "d=000000000005",
                      "d=000000000007", "v=000000000000", "v=000000000003", "v=000000000006"]
+
+
+def test_stream_command_line(spark, scratch):
+    from tessera.stream import main
+
+    src = scratch / "in"
+    spark.createDataFrame([("c/a.txt", "a b a")], "path string, line string").write.parquet(str(src))
+    main(["word_count", str(src), str(scratch / "out"), str(scratch / "ckpt"), "--once"])
+    assert sorted(map(tuple, jobs.read_word_count(spark, str(scratch / "out")).collect())) == [("a", 2), ("b", 1)]
