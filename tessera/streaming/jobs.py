@@ -295,3 +295,8 @@ def start_knn_predictions(stream: DataFrame, train: DataFrame, output: str, chec
 def read_knn_predictions(spark: SparkSession, output: str) -> DataFrame:
     log = BatchLog(_folder(output, "predictions"))
     return log.read(spark, "query_id string, label int, predicted int").select("query_id", "label", "predicted")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Rejected input rows a streaming job set aside, over all committed batches."""
+    return BatchLog(_folder(output, "quarantine")).read(spark, "path string, line string, reason string")

@@ -55,3 +55,11 @@ def test_film_means_join_nothing(spark, data):
 def test_code_lookup_broadcasts_the_code_side(spark, data):
     plan = executed(catalog.product_description_lookup(spark, str(data / "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_validation_summary_scans_each_line_table_once(spark, data):
+    from tessera.plans.validation import line_validation_summary
+
+    plan = planned(line_validation_summary(spark, str(data / "sf0.001")))
+    # seven line tables once each, the bitmap table twice (all files, and the parsed ones)
+    assert plan.count("FileScan parquet") == 9

@@ -75,7 +75,7 @@ def test_salary_stream_appends_once(spark, scratch):
         _run(jobs.start_salary_selection(parquet_line_stream(spark, str(src), 1), out, ckpt))
     got = sorted(map(tuple, jobs.read_salary_selection(spark, out).collect()))
     assert got == [(1, 3500000), (3, 5000000), (3, 5000000)]
-    quarantine = BatchLog(f"{out}/quarantine").read(spark).collect()
+    quarantine = jobs.read_quarantine(spark, out).collect()
     assert [r.line for r in quarantine] == ["x|HR|1|bad"]
     batch = parse_employees(spark.read.parquet(str(src))).accepted.where(F.col("salary") >= 3500000)
     assert batch.count() == len(got)
