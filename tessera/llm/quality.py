@@ -2,9 +2,9 @@
 
 Two histograms describe a document: its characters by class and its words by the commonest words of
 its language. Both are compared with the language's average over the whole corpus by Jensen-Shannon
-distance. Short texts are too noisy to compare and are judged by the base rules alone. All of it is
-column expressions evaluated where a text is read; only the language averages, a few rows, go through
-the driver.
+distance. Short texts are too noisy to compare and are judged by the base rules alone. Texts are read
+once, by column expressions; only their small descriptions are kept, and only the language averages,
+a few rows, go through the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import broadcast_if_small
+from tessera.session import checkpoint_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 # The commonest words of each language.
 COMMON_WORDS = {
@@ -22,9 +25,9 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il avec".split(),
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero".split(),
 }
-# Characters taken out to count those of a class; what is left over are lower-case and uncased letters.
+# Character classes are counted in what is left once the plain letters and spaces are taken out.
+PLAIN = r"[a-z\x20\n]+"
 CHARACTER_CLASSES = {
-    "space": r"\s+",
     "upper": r"\p{Lu}+",
     "digit": r"\p{Nd}+",
     "symbol": r"[#*$%&|<>]+",
@@ -34,11 +37,12 @@ WINDOW_WORDS = 5
 # Base rules: fewest words, and the largest percentage of words in repeated windows.
 LEAST_WORDS = 10
 MOST_REPEATED = 20
-# Fewest words for the character and the word histogram to be compared.
+# Fewest words for the character histogram and for both histograms to be compared, and the distances
+# allowed: of the characters alone, and of both together.
 CHARACTER_GUARD = 20
 WORD_GUARD = 50
-MOST_CHARACTER_DISTANCE = 0.2
-MOST_WORD_DISTANCE = 0.45
+MOST_CHARACTER_DISTANCE = 0.37
+MOST_DISTANCE = 0.46
 
 
 def _once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -50,27 +54,56 @@ def _by_language(values: dict[str, Column], otherwise: Column) -> Column:
     return reduce(lambda rest, item: F.when(F.col("language") == item[0], item[1]).otherwise(rest), values.items(), otherwise)
 
 
-def _described(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``doc`` (the whole row), ``language``, ``content``, ``words`` and the two histograms as shares."""
-    df = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(text_col, F.lit("")).alias("content"),
-                     F.when(F.col(lang_col).isin(*COMMON_WORDS), F.col(lang_col)).otherwise("").alias("language"))
-    df = _once(df, words=F.array_remove(F.split("content", SPACE), ""), length=F.length("content"))
-    every = sorted({w for words in COMMON_WORDS.values() for w in words})
-    df = _once(df, common=F.transform(F.filter("words", lambda w: F.lower(w).isin(every)), F.lower),
-               taken=F.array(*[F.col("length") - F.length(F.regexp_replace("content", p, "")) for p in CHARACTER_CLASSES.values()]))
-    listed = _by_language({k: F.lit(v) for k, v in COMMON_WORDS.items()}, F.lit([]).cast("array<string>"))
-    df = _once(df, counts=F.transform(listed, lambda w: F.size("common") - F.size(F.array_remove("common", w))))
-    return df.select(
-        "doc", "language", "content", "words", F.col("taken")[list(CHARACTER_CLASSES).index("symbol")].cast("long").alias("n_symbols"),
-        _shares(F.col("taken"), F.col("length")).alias("characters"), _shares(F.col("counts"), F.size("words")).alias("common_words"))
-
-
 def _shares(counts: Column, total: Column) -> Column:
     """Each count and the rest as shares of ``total``."""
     rest = total - F.aggregate(counts, F.lit(0), lambda a, b: a + b)
     return F.transform(F.concat(counts, F.array(rest)), lambda n: n / F.greatest(total, F.lit(1)))
 
 
+def _document_key(id_col: str, text_col: str, lang_col: str) -> Column:
+    """One value for all that a verdict depends on, so that it finds its rows again."""
+    return F.xxhash64(F.col(id_col), F.col(text_col), F.col(lang_col))
+
+
+def describe_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Counts and histograms of every document, read once and without a shuffle."""
+    df = docs.select(F.col(id_col).alias("id"), _document_key(id_col, text_col, lang_col).alias("key"),
+                     F.coalesce(text_col, F.lit("")).alias("content"),
+                     F.when(F.col(lang_col).isin(*COMMON_WORDS), F.col(lang_col)).otherwise("").alias("language"))
+    df = _once(df, words=F.array_remove(F.split("content", SPACE), ""))
+    every = {w for words in COMMON_WORDS.values() for w in words}
+    df = df.select(
+        "id", "key", "language", F.size("words").alias("n_words"), F.length("content").alias("length"),
+        F.length(F.regexp_replace("content", SPACE, "")).alias("word_chars"),
+        F.inline(F.array(F.struct(
+            F.regexp_replace("content", PLAIN, "").alias("rest"),
+            F.filter(F.split("content", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+            F.transform(F.filter("words", lambda w: w.isin(sorted(every | {w.capitalize() for w in every}))), F.lower).alias("common"),
+            F.when(F.size("words") >= WINDOW_WORDS, F.transform(
+                F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS),
+                lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW_WORDS)]))
+            ).otherwise(F.lit([]).cast("array<bigint>")).alias("windows")))))
+    # Equal windows are neighbours once sorted; texts without any are spared the sorting.
+    df = _once(df, ranked=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
+        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    starts = F.sort_array(F.transform(F.filter("ranked", lambda w, i: (
+        F.when(i > 0, w["h"] == F.get("ranked", i - 1)["h"]).otherwise(False)
+        | F.coalesce(w["h"] == F.get("ranked", i + 1)["h"], F.lit(False)))), lambda w: w["i"]))
+    # Overlapping windows share words: count each window from the end of the one before it.
+    covered = F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, at: F.struct(
+        (done["n"] + at + WINDOW_WORDS - F.greatest(at, done["end"])).alias("n"), (at + WINDOW_WORDS).alias("end")), lambda done: done["n"])
+    classes = {n: F.length("rest") - F.length(F.regexp_replace("rest", p, "")) for n, p in CHARACTER_CLASSES.items()}
+    listed = _by_language({k: F.lit(v) for k, v in COMMON_WORDS.items()}, F.lit([]).cast("array<string>"))
+    counts = F.transform(listed, lambda w: F.size("common") - F.size(F.array_remove("common", w)))
+    return df.select(
+        "id", "key", "language", F.col("n_words").cast("long"), F.col("word_chars").cast("long"),
+        classes["symbol"].cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+        _shares(F.array(F.col("length") - F.col("word_chars"), *classes.values()), F.col("length")).alias("characters"),
+        _shares(counts, F.col("n_words")).alias("common_words"))
+
+
 def divergence(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance, from 0 for equal distributions to 1 for disjoint ones."""
     def part(p: Column, q: Column) -> Column:
@@ -80,48 +113,36 @@ def divergence(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Row]:
+def language_references(described: DataFrame) -> list[Row]:
     """The average histograms per listed language, and of all other documents under ''.
 
     Documents below the word guard are left out. At most one row per listed language and one more.
     """
-    sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common_words": max(map(len, COMMON_WORDS.values())) + 1}
-    known = _described(docs, text_col, lang_col).where(F.size("words") >= WORD_GUARD)
-    means = known.groupBy("language").agg(
-        *[F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(n)]).alias(column) for column, n in sizes.items()])
-    return means.collect()
-
-
-def judge_documents(docs: DataFrame, references: list[Row], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``doc`` (the whole row) with its counts, distances and verdict."""
-    df = _described(docs, text_col, lang_col)
-    df = _once(df, windows=F.when(F.size("words") >= WINDOW_WORDS, F.transform(
-        F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS),
-        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW_WORDS)]))).otherwise(F.lit([]).cast("array<bigint>")),
-        lines=F.filter(F.split("content", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    # Equal windows are neighbours once sorted; texts without any are spared the sorting.
-    df = _once(df, ranked=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
-        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    starts = F.sort_array(F.transform(F.filter("ranked", lambda w, i: (w["h"] == F.get("ranked", i - 1)["h"]).eqNullSafe(True)
-                                               | (w["h"] == F.get("ranked", i + 1)["h"]).eqNullSafe(True)), lambda w: w["i"]))
-    # Words covered so far, and the end of the last window; overlapping windows share words.
-    covered = F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, at: F.struct(
-        (done["n"] + at + WINDOW_WORDS - F.greatest(at, done["end"])).alias("n"), (at + WINDOW_WORDS).alias("end")), lambda done: done["n"])
-    df = _once(df, n_words=F.size("words").cast("long"), word_chars=F.length(F.array_join("words", "")).cast("long"),
-               n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-               n_repeat_words=F.coalesce(covered, F.lit(0)).cast("long"))
-    distances = {}
-    for column, guard in (("characters", CHARACTER_GUARD), ("common_words", WORD_GUARD)):
-        known = {r["language"]: F.lit([x or 0.0 for x in r[column]]) for r in references if column == "characters" or r["language"]}
+    sizes = {"characters": len(CHARACTER_CLASSES) + 2, "common_words": max(map(len, COMMON_WORDS.values())) + 1}
+    known = described.where(F.col("n_words") >= WORD_GUARD)
+    return known.groupBy("language").agg(
+        *[F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(n)]).alias(column) for column, n in sizes.items()]).collect()
+
+
+def judge(described: DataFrame, references: list[Row]) -> DataFrame:
+    """Add ``base_failed, character_distance, word_distance, kept`` to described documents."""
+    def distance(column: str, guard: int, languages: list[Row]) -> Column:
+        known = {r["language"]: F.lit([x or 0.0 for x in r[column]]) for r in languages}
         reference = _by_language(known, F.lit(None).cast("array<double>"))
-        own = F.col(column)
-        distances[column] = F.when(F.col("n_words") >= guard, divergence(own, F.slice(reference, F.lit(1), F.size(own))))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    df = _once(df, base_failed=failed, character_distance=distances["characters"], word_distance=distances["common_words"])
-    unlike = (F.coalesce("character_distance", F.lit(0.0)) > MOST_CHARACTER_DISTANCE) | (
-        F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE)
-    return df.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                     "character_distance", "word_distance", (~F.col("base_failed") & ~unlike).alias("kept"))
+        return F.when(F.col("n_words") >= guard, divergence(F.col(column), F.slice(reference, F.lit(1), F.size(column))))
+
+    df = described.select(
+        "*", ((F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))).alias("base_failed"),
+        distance("characters", CHARACTER_GUARD, references).alias("character_distance"),
+        distance("common_words", WORD_GUARD, [r for r in references if r["language"]]).alias("word_distance"))
+    unlike = (F.col("character_distance") > MOST_CHARACTER_DISTANCE) | (F.col("character_distance") + F.col("word_distance") > MOST_DISTANCE)
+    return df.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)))
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    checkpoint_dir(docs.sparkSession)
+    described = describe_documents(docs, id_col, text_col, lang_col).checkpoint()
+    return judge(described, language_references(described))
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -131,12 +152,12 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     leaves nothing to compare, and then rejects nothing. Every row gives one row, repeated and null
     ids included; other columns are ignored.
     """
-    own = docs.select(id_col, text_col, lang_col)
-    judged = judge_documents(own, language_references(own, text_col, lang_col), text_col, lang_col)
-    return judged.select(F.col("doc")[id_col].alias(id_col), *judged.columns[1:])
+    return _judged(docs, id_col, text_col, lang_col).select(
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "character_distance", "word_distance", "kept")
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs``, with all their columns, that pass the base rules and both comparisons."""
-    judged = judge_documents(docs, language_references(docs, text_col, lang_col), text_col, lang_col)
-    return judged.where("kept").select("doc.*")
+    dropped = _judged(docs, id_col, text_col, lang_col).where("not kept").select(F.col("key").alias("dropped_key")).distinct()
+    return docs.join(broadcast_if_small(dropped), _document_key(id_col, text_col, lang_col) == F.col("dropped_key"), "left_anti")
