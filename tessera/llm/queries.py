@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import exact_dedup, html_text, packing, quality, secret_scan, simhash, url_filter
+from tessera.llm import exact_dedup, html_text, packing, quality, secret_scan, simhash, toxicity, url_filter
 
 # Host, path prefix and verdict of each URL rule.
 URL_RULES = [
@@ -54,3 +54,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint (three-word shingles) and its component within two bits."""
     return simhash.group_near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, distance=2)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels")))
