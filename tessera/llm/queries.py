@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import exact_dedup, html_text, packing, quality, secret_scan, simhash, toxicity, url_filter
+from tessera.llm import exact_dedup, html_text, line_dedup, mixing, packing, quality, secret_scan, simhash, toxicity, url_filter
 
 # Host, path prefix and verdict of each URL rule.
 URL_RULES = [
@@ -60,3 +60,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents outside the held-out fold."""
     docs = _table(spark, tables_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels")))
+
+
+# How often the smallest source may be repeated while the largest is used once.
+MOST_REPEATS = 2.0
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every use of a document in a mixture of all sources that repeats none more than twice."""
+    return mixing.mixture_schedule(_table(spark, tables_dir, "documents"), most_repeats=MOST_REPEATS)
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that every document loses because they repeat, exactly or nearly, elsewhere."""
+    return line_dedup.line_dedup_report(_table(spark, tables_dir, "documents"))

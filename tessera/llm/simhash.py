@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.llm.components import connected_components
+from tessera.operators.relational import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 BITS = 64
@@ -182,3 +183,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     groups = rooted.join(named, "root").select("fingerprint", "component_id")
     return signed.join(groups, "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near duplicates of a document with a smaller id.
+
+    Rows equal in id and text stay together.
+    """
+    mark = F.xxhash64(F.col(id_col), F.col(text_col))
+    marked = docs.select(F.struct(F.col(id_col).alias("id"), mark.alias("mark")).alias("document"), F.col(text_col).alias("content"))
+    groups = group_near_duplicates(marked, shingle_words, distance, "document", "content")
+    dropped = groups.where("document != component_id").select(F.col("document.mark").alias("dropped_mark")).distinct()
+    return docs.join(broadcast_if_small(dropped), mark == F.col("dropped_mark"), "left_anti")
