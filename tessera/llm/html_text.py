@@ -163,6 +163,6 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                 [f.name for f in fields])
 
     votes = plain.select("_host", html_col).mapInArrow(vote, vote_schema).where("path != ''").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")).checkpoint()
+    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
     read = plain.join(broadcast_if_small(winners, 200_000, 32 << 20), F.col("_host") == F.col("host"), "left")
     return read.select(id_col, url_col, html_col, "path").mapInArrow(extract, StructType(fields))

@@ -52,14 +52,14 @@ def candidate_links(signatures: DataFrame) -> DataFrame:
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"slot{i}" for i in slots]) for b, slots in enumerate(BANDS)])
     dealt = signatures.select("line_key", F.explode(bands).alias("band"))
     shared = dealt.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first != last")
-    pairs = dealt.join(broadcast_if_small(shared.checkpoint()), "band")
+    pairs = dealt.join(broadcast_if_small(shared), "band")
     ends = pairs.select("line_key", F.explode(F.array("first", "last")).alias("end")).where("line_key != end")
     return ends.select(F.least("line_key", "end").alias("left"), F.greatest("line_key", "end").alias("right")).distinct()
 
 
 def verify_links(links: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The links whose lines have at least ``similarity`` of their distinct shingles in common."""
-    wanted = links.select(F.explode(F.array("left", "right")).alias("wanted")).distinct().checkpoint()
+    wanted = links.select(F.explode(F.array("left", "right")).alias("wanted")).distinct()
     found = lines.join(broadcast_if_small(wanted), F.col("line_key") == F.col("wanted")).groupBy("line_key").agg(F.first("line").alias("line"))
     sets = found.select("line_key", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("shingles")).checkpoint()
     both = links.join(sets.select(F.col("line_key").alias("left"), F.col("shingles").alias("a")), "left").join(
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = signatures.select("line_key", "keeper", "times").join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
         "line_key", "keeper", "times", F.coalesce("root", "line_key").alias("root"))
     merged = known.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("times").alias("times")).where("times > 1")
-    groups = known.select("line_key", "root").join(merged.select("root", "keeper"), "root").checkpoint()
+    groups = known.select("line_key", "root").join(merged.select("root", "keeper"), "root")
     repeats = lines.select("document", "at", "line_key").join(broadcast_if_small(groups), "line_key")
     first = F.when(F.col("document") == F.col("keeper"), F.col("at"))
     by_group = repeats.groupBy("document", "root").agg(F.min(first).alias("stays"), F.collect_list("at").alias("places"))

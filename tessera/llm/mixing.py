@@ -95,7 +95,7 @@ def schedule(rows: DataFrame, most_repeats: float | None = None, least_entropy:
     ends = inside.withColumn("used", used).where("used <= left").groupBy("source").agg(F.max("ticket").alias("end"))
     cuts = quotas.join(last, F.col("source") == F.col("last_source"), "left").join(ends, "source", "left").select(
         F.col("source").alias("cut_source"), "passes", "whole",
-        F.coalesce("end", F.shiftleft(F.col("last_block").cast("long"), 63 - BLOCK_BITS) - 1, F.lit(-1)).alias("end")).checkpoint()
+        F.coalesce("end", F.shiftleft(F.col("last_block").cast("long"), 63 - BLOCK_BITS) - 1, F.lit(-1)).alias("end"))
     joined = rows.join(broadcast_if_small(cuts), F.col("source") == F.col("cut_source"))
     times = F.col("whole") + F.when(F.col("ticket") <= F.col("end"), 1).otherwise(0)
     repeated = joined.select("payload", "source", "tokens", "ticket", "passes", F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias("epoch"))
