@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Weekday codes of the trip reports, Monday first. Thursday is spelled THR.
 WEEKDAY_NAMES = ("MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN")
 
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,4})$"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,4})\z"
 
 
 def mdy_date(c: Column | str) -> Column:

@@ -13,10 +13,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: a $ would also match before a final line terminator.
 # Characters up to U+0020 count as blanks for trimming, as in Java's String.trim.
 _BLANKS = r"[\x00-\x20]"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,9 +41,9 @@ def java_split(c: Column | str, sep: str) -> Column:
         raise ValueError("separator must not be empty")
     quoted = re.escape(sep)
     if len(sep) == 1 or not _self_overlapping(sep):
-        trailing = f"(?:{quoted})+$"
+        trailing = rf"(?:{quoted})+\z"
     elif len(set(sep)) == 1:
-        trailing = f"(?<!{re.escape(sep[0])})(?:{quoted})+$"
+        trailing = rf"(?<!{re.escape(sep[0])})(?:{quoted})+\z"
     else:
         pieces = F.split(c, quoted, -1)
         keep = F.array_position(F.reverse(F.transform(pieces, lambda p: p != F.lit(""))), True)
@@ -63,7 +64,7 @@ def tokens(c: Column | str, delimiters: str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Remove characters up to U+0020 from both ends (tabs included, unlike ``F.trim``)."""
-    return F.regexp_replace(_col(c), f"^{_BLANKS}+|{_BLANKS}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_BLANKS}+|{_BLANKS}+\z", "")
 
 
 def strict_long(c: Column | str) -> Column:
@@ -90,4 +91,4 @@ def strict_double(c: Column | str) -> Column:
 
 def base_name(c: Column | str) -> Column:
     """The part of a path after its last ``/``."""
-    return F.regexp_extract(_col(c), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(c), r"([^/]*)\z", 1)

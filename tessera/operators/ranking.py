@@ -49,6 +49,9 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str |
                        hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every row with its 1-based position within its group by ``order`` (equal rows take consecutive positions)."""
     order = _cols(order)
+    # Stored once, so that measuring the groups and ranking them do not compute the rows twice.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if biggest <= hot_group_rows:
         w = Window.partitionBy(*keys).orderBy(*order)

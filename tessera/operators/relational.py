@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.functions.text import java_split
+from tessera.session import checkpoint_dir
 
 # Lookup tables are broadcast only under both bounds, measured before the join.
-BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def select_where(df: DataFrame, columns: Sequence[str | Column], predicate: Column) -> DataFrame:
@@ -36,13 +37,18 @@ def explode_tokens(df: DataFrame, column: str, sep: str, out: str = "token", kee
     return df.select(*keep, F.explode(java_split(F.col(column), sep)).alias(out))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES,
+                       stored: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when one aggregate proves it small in rows and in bytes.
 
     The byte measure is the UTF-8 length of every string value plus 8 bytes for every other
-    value, a lower bound of the in-memory size; otherwise ``df`` is returned unchanged and the
-    join stays a shuffle join.
+    value, a lower bound of the in-memory size; otherwise the join stays a shuffle join. ``df`` is
+    stored first, so that measuring and joining it do not compute it twice; ``stored`` says that it
+    already is.
     """
+    if not stored:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     sizes = []
     for field in df.schema.fields:
         if isinstance(field.dataType, StringType):

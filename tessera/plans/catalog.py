@@ -74,10 +74,12 @@ def code_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the hot code costs one partial row per task and no join is needed.
     """
     rows = parse_catalog_lines(lines(spark, tables_dir, "catalog_lines"))
+    # Counts and sums first: they reduce by hashing, where a greatest string would sort all products.
+    rows = rows.groupBy("code", "kind", "description").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"))
     return rows.groupBy("code").agg(
-        F.count_if(F.col("kind") == "product").alias("products"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "product", F.col("lines"))), F.lit(0)).alias("products"),
         F.sum("price").alias("total_price"),
-        F.count_if(F.col("kind") == "code").alias("code_lines"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "code", F.col("lines"))), F.lit(0)).alias("code_lines"),
         F.max("description").alias("description"),
     )
 

@@ -77,14 +77,17 @@ def movie_stats(spark: SparkSession, tables_dir: str, needle: str = FANTASY) ->
     rows = parse_film_lines(lines(spark, tables_dir, "film_lines"))
     movie = F.col("kind") == "movie"
     matches = movie & F.col("genres").contains(needle)
+    # Counts and sums first: they reduce by hashing, where a greatest string would sort all ratings.
+    rows = rows.groupBy("movie_id", "kind", "title", "genres", "genre_list").agg(
+        F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum"))
     return rows.groupBy("movie_id").agg(
         F.max(movie).alias("has_movie"),
         F.max("title").alias("title"),
         F.max(matches).alias("fantasy"),
         F.max(F.when(matches, F.col("title"))).alias("fantasy_title"),
-        F.array_distinct(F.flatten(F.collect_list("genre_list"))).alias("genres"),
-        F.count_if(F.col("kind") == "rating").alias("ratings"),
-        F.sum("rating").alias("rating_sum"),
+        F.array_distinct(F.flatten(F.collect_set("genre_list"))).alias("genres"),
+        F.sum("rated").alias("ratings"),
+        F.sum("rating_sum").alias("rating_sum"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import base_name
 from tessera.operators.aggregates import approx_quantiles
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.operators.relational import select_where
+from tessera.operators.relational import broadcast_if_small, select_where
 from tessera.plans.tables import lines
 from tessera.sources.records import Parsed, parse_employees
 from tessera.sources.sinks import TAB, write_text
@@ -89,14 +89,15 @@ def salary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per emp_id that has an accepted line in a file whose base name ends in
     ``corrections.txt``: ``corrected_salary`` (the greatest salary in corrections files),
     ``previous_salaries`` (the distinct salaries of its other lines, ascending; empty when it has
-    none) and ``changed`` (the corrected salary is not among them). Lines are co-grouped by emp_id
-    in one aggregation, so an employee's lines meet without a join.
+    none) and ``changed`` (the corrected salary is not among them). Earlier salaries are gathered for
+    corrected employees only.
     """
     acc = employees(spark, tables_dir).accepted
     correction = base_name(F.col("path")).endswith("corrections.txt")
-    per = acc.groupBy("emp_id").agg(
-        F.max(F.when(correction, F.col("salary"))).alias("corrected_salary"),
-        F.array_sort(F.collect_set(F.when(~correction, F.col("salary")))).alias("previous_salaries"),
-    ).where(F.col("corrected_salary").isNotNull())
+    corrected = broadcast_if_small(acc.where(correction).groupBy("emp_id").agg(F.max("salary").alias("corrected_salary")))
+    earlier = acc.where(~correction).join(corrected.select("emp_id"), "emp_id", "left_semi")
+    earlier = earlier.groupBy("emp_id").agg(F.array_sort(F.collect_set("salary")).alias("previous_salaries"))
+    per = corrected.join(earlier, "emp_id", "left").withColumn(
+        "previous_salaries", F.coalesce("previous_salaries", F.array().cast("array<bigint>")))
     changed = ~F.array_contains("previous_salaries", F.col("corrected_salary"))
     return per.select("emp_id", "corrected_salary", "previous_salaries", changed.alias("changed"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +31,15 @@ def relative_path(folder: str) -> Column:
     """The scanned file's path relative to ``folder``, from the ``_metadata`` column.
 
     Works for local folders and for URIs of any file system (``hdfs://``, ``s3a://``): the scheme
-    and authority are skipped and the folder's path is cut from the front.
+    and authority are skipped and the folder's path is cut from the front. Names come back as they
+    are on disk, with spaces, percent and plus signs and accents.
     """
-    parsed = urlparse(folder)
-    root = parsed.path if parsed.scheme else os.path.abspath(folder)
-    root = root.strip("/")
+    located = re.match(r"[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?(.*)", folder, re.S)
+    root = (located[1] if located else os.path.abspath(folder)).strip("/")
     prefix = r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/]*)?/*" + (re.escape(root) + "/" if root else "")
-    return F.regexp_replace(F.col("_metadata.file_path"), prefix, "")
+    # The scanned path is percent-encoded; a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, prefix, "")
 
 
 def split_by_file(lines: DataFrame, rules: dict[str, Column]) -> dict[str, DataFrame]:

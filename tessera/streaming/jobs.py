@@ -77,15 +77,16 @@ def start_monthly_trips_with_watermark(stream: DataFrame, output: str, checkpoin
                                        trigger: dict | None = None) -> StreamingQuery:
     """Emit each region's monthly totals once the month has closed.
 
-    Event time is the trip date. A month closes when the watermark (the latest month end seen
-    minus ``lateness``) passes its own end; its totals are then appended once, and rows that
-    arrive for an already closed month are dropped. Uses Spark's own state store and file sink,
+    A month's end stands for its trips, up to 31 days after them, so the watermark trails the
+    latest month end seen by ``lateness`` and 31 days more: no trip is dropped that is at most
+    ``lateness`` older than the latest one. When the watermark passes a month's end, its totals are
+    appended once, and rows that arrive for it afterwards are dropped. Uses Spark's own state store and file sink,
     both exactly-once through the checkpoint.
     """
     acc = parse_trips(stream).accepted
     month = month_start("trip_date")
     month_end = F.add_months(month, 1).cast("timestamp")
-    keyed = acc.select("region", month_end.alias("month_end"), "trips", "vehicles").withWatermark("month_end", lateness)
+    keyed = acc.select("region", month_end.alias("month_end"), "trips", "vehicles").withWatermark("month_end", f"{lateness} 31 days")
     agg = keyed.groupBy("region", "month_end").agg(F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"))
     out = agg.select("region", F.add_months(F.col("month_end").cast("date"), -1).alias("month"), "trips", "vehicles")
     w = (out.writeStream.queryName("monthly_trips").outputMode("append").format("parquet")
@@ -146,7 +147,8 @@ def start_line_validation(stream: DataFrame, output: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kinds = classify_film_lines(batch)
-        quarantine.write(kinds.where(F.col("kind") == "rejected").select("path", "line"), batch_id)
+        quarantine.write(kinds.where(F.col("kind") == "rejected").select(
+            "path", "line", F.lit("neither a movie nor a rating").alias("reason")), batch_id)
         part = kinds.groupBy("path").agg(*[F.count_if(F.col("kind") == k).alias(n) for k, n in
                                            (("movie", "movies"), ("rating", "ratings"), ("rejected", "rejected"))])
         totals.merge(part, batch_id)
@@ -276,7 +278,7 @@ def start_knn_predictions(stream: DataFrame, train: DataFrame, output: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_digit_files(batch)
-        quarantine.write(parsed.rejected.select("path", "reason"), batch_id)
+        quarantine.write(parsed.rejected, batch_id)
         test = parsed.accepted.where(F.col("role") == "test").select("id", "label", "features").persist()
         try:
             if test.isEmpty():

@@ -81,19 +81,24 @@ def test_salary_stream_appends_once(spark, scratch):
     assert batch.count() == len(got)
 
 
-def test_monthly_watermark_closes_months_and_drops_late_rows(spark, scratch):
+def test_monthly_watermark_keeps_rows_within_the_bound_and_drops_later_ones(spark, scratch):
     import datetime as dt
+    import os
 
     src, out, ckpt = scratch / "in", str(scratch / "out"), str(scratch / "ckpt")
-    waves = [["A,1/5/2015,1,10", "A,2/5/2015,2,20"], ["A,3/5/2015,3,30", "A,1/20/2015,9,5"], ["A,5/5/2015,4,40"]]
-    for i, rows in enumerate(waves):
-        spark.createDataFrame([(f"trips/t{i}.csv", r) for r in rows], "path string, line string") \
-            .write.mode("append").parquet(str(src))
-    stream = parquet_line_stream(spark, str(src), 1)
-    _run(jobs.start_monthly_trips_with_watermark(stream, out, ckpt, lateness="10 days"))
+    # One file per wave. The fourth is two days behind and still counts; the last comes for a closed
+    # month, one batch after the watermark has moved on.
+    waves = ["1/5/2015,1,10", "2/1/2015,1,1", "2/2/2015,1,1", "1/31/2015,1,7", "5/5/2015,1,40", "5/6/2015,1,1", "1/20/2015,1,5"]
+    src.mkdir()
+    for i, row in enumerate(waves):
+        spark.createDataFrame([("trips/t.csv", f"A,{row}")], "path string, line string").coalesce(1).write.parquet(str(scratch / f"w{i}"))
+        written = next((scratch / f"w{i}").glob("part-*.parquet"))
+        target = src / f"{i}.parquet"
+        target.write_bytes(written.read_bytes())
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    _run(jobs.start_monthly_trips_with_watermark(parquet_line_stream(spark, str(src), 1), out, ckpt, lateness="10 days"))
     got = sorted(map(tuple, jobs.read_monthly_trips(spark, out).collect()))
-    assert got == [("A", dt.date(2015, 1, 1), 10, 1), ("A", dt.date(2015, 2, 1), 20, 2),
-                   ("A", dt.date(2015, 3, 1), 30, 3)]
+    assert got == [("A", dt.date(2015, 1, 1), 17, 2), ("A", dt.date(2015, 2, 1), 2, 2)]
 
 
 def test_relative_path_for_uris(spark):
