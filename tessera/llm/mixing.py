@@ -19,7 +19,7 @@ from tessera.operators.relational import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 # Documents of a source are dealt to this many blocks by a hash.
-BLOCK_BITS = 16
+BLOCK_BITS = 10
 CANDIDATES = 32
 ROUNDS = 4
 UNIT = float(1 << 63)
