@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
+from tessera.operators.relational import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 PRIME = 2**31 - 1
@@ -118,8 +119,8 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     checkpoint_dir(docs.sparkSession)
     signed = fingerprint_texts(docs, id_col, text_col, bits).checkpoint()
     key = ["n_bytes", "fingerprint"]
-    shared = signed.where("n_bytes > 0").groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
-    members = signed.join(shared, key).select(F.col(id_col).alias("member"), *key).distinct()
+    repeated = signed.where("n_bytes > 0").groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
+    members = signed.join(broadcast_if_small(repeated), key).select(F.col(id_col).alias("member"), *key).distinct()
     texts = docs.select(id_col, text_col).join(members.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("member")))
     compared = _chunks(texts, text_col).groupBy(*key, "chunk").agg(F.min("content").alias("least"), F.max("content").alias("most"))
     collided = compared.where("least != most").select(key).distinct().withColumn("collided", F.lit(True))
