@@ -9,6 +9,7 @@ from tessera.functions.text import java_split
 from tessera.operators.aggregates import approx_quantiles, group_mean
 from tessera.operators.ranking import top_k
 from tessera.plans.tables import lines
+from tessera.session import checkpoint_dir
 from tessera.sources.records import Parsed, parse_videos
 from tessera.sources.sinks import TAB, write_text
 
@@ -59,3 +60,31 @@ def approx_rating_quartiles_per_category(spark: SparkSession, tables_dir: str) -
     acc = videos(spark, tables_dir).accepted
     return approx_quantiles(acc, ["category"], "rating", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                             count_name="lines")
+
+
+def video_pagerank(spark: SparkSession, tables_dir: str, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """``video_id, links_in, pagerank`` of every video seen as a record or as a related video.
+
+    Links are the distinct pairs of a video and a related one, itself excepted. Videos without links
+    of their own spread their rank over all. Rank sent to a popular video is summed in every task
+    before it is shuffled; the ranks are stored after each round.
+    """
+    checkpoint_dir(spark)
+    fields = F.split("line", r"\|")
+    crawled = lines(spark, tables_dir, "video_lines").select(fields[0].alias("video_id"), F.slice(fields, 10, 1_000_000).alias("related"))
+    pairs = crawled.select("video_id", F.explode_outer("related").alias("to")).distinct().checkpoint()
+    links = pairs.where("video_id != '' and `to` != '' and video_id != `to`").select(F.col("video_id").alias("from"), "to")
+    ids = pairs.select("video_id").union(pairs.select("to")).where("video_id != ''").distinct()
+    degrees = links.groupBy("from").agg(F.count(F.lit(1)).alias("links_out"))
+    incoming = links.groupBy("to").agg(F.count(F.lit(1)).alias("links_in"))
+    nodes = ids.join(degrees, F.col("video_id") == F.col("from"), "left").join(incoming, F.col("video_id") == F.col("to"), "left").select(
+        "video_id", "links_out", F.coalesce("links_in", F.lit(0)).cast("bigint").alias("links_in")).checkpoint()
+    total = nodes.count()
+    ranks = nodes.withColumn("pagerank", F.lit(1.0 / total if total else 0.0))
+    for _ in range(rounds):
+        idle = ranks.where("links_out is null").agg(F.sum("pagerank")).first()[0] or 0.0
+        sent = links.join(ranks.select(F.col("video_id").alias("from"), (F.col("pagerank") / F.col("links_out")).alias("part")), "from")
+        received = sent.groupBy(F.col("to").alias("video_id")).agg(F.sum("part").alias("part"))
+        rank = (1 - damping) / max(total, 1) + damping * (F.coalesce("part", F.lit(0.0)) + idle / max(total, 1))
+        ranks = nodes.join(received, "video_id", "left").select("video_id", "links_out", "links_in", rank.alias("pagerank")).checkpoint()
+    return ranks.select("video_id", "links_in", "pagerank")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregates import approx_distinct_total
 from tessera.operators.aggregates import word_count as count_words
 from tessera.operators.aggregates import words
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.plans.tables import lines
 from tessera.sources.sinks import tuple_text, write_text
 
@@ -49,3 +49,19 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 16)
     """Estimated distinct words (DataSketches HLL, about 0.4% error) and the exact number of occurrences."""
     w = words(lines(spark, tables_dir, "text_lines"))
     return approx_distinct_total(w, "word", lg_k, out="distinct_words", count_name="total_words")
+
+
+def book_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k words that best set each book apart: ``path, rank, word, count, books, score``.
+
+    A book is all lines of one path. The score is a word's count in the book times the logarithm of
+    all books over the books that hold the word, rounded to six decimals. Words of every book are
+    left out; empty pieces are no words.
+    """
+    text = lines(spark, tables_dir, "text_lines")
+    total = text.agg(F.count_distinct("path")).first()[0]
+    counts = text.select("path", F.explode(F.split("line", " ")).alias("word")).where("word != ''").groupBy("path", "word").count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books")).where(F.col("books") < total)
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.log(total / F.col("books")), 6))
+    best = top_k_per_group(scored, ["path"], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("path", "rank", "word", "count", "books", "score")
