@@ -128,5 +128,8 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = signed.join(collided, key, "left").withColumn("part", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
     marked = marked.drop("collided").checkpoint()
     groups = marked.groupBy(*key, "part").agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return marked.join(groups, [*key, "part"]).select(
-        id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Most texts are alone; only real groups take part in the join.
+    joined = marked.join(broadcast_if_small(groups.where("group_size > 1")), [*key, "part"], "left")
+    keep_id = F.coalesce("keep_id", id_col)
+    return joined.select(id_col, keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                         F.col(id_col).eqNullSafe(keep_id).alias("kept"), "text_sha256")
