@@ -3,8 +3,9 @@
 A line's shingles are the characters from each of its word starts on. Their hashes give a MinHash
 signature, computed by one grouped aggregate that also merges equal lines before they are shuffled.
 The signature's slots form a grid whose rows and columns are the bands, so that few slots give many
-bands. Lines that share a band are compared with the band's outermost lines by exact Jaccard
-similarity, never with all others, and connected components of the similar ones keep one line.
+bands. Lines that share a band are compared by exact Jaccard similarity: first with the band's
+outermost lines, then with those that are still in another component. Connected components of the
+similar ones keep one line.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ SHINGLE_CHARACTERS = 12
 SIMILARITY = 0.8
 GRID = 3
 BANDS = [[GRID * i + j for j in range(GRID)] for i in range(GRID)] + [[GRID * i + j for i in range(GRID)] for j in range(GRID)]
+# Lines of one band that a task compares with the whole band.
+LINES_AT_ONCE = 256
 # One reordering of the hashes per slot: exclusive-or with a fixed random number.
 REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, GRID * GRID + 1)]
 # Marks the characters from a word's start on, then moves past the word.
@@ -47,25 +50,72 @@ def line_signatures(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("line_key").agg(*slots, F.min("document").alias("keeper"), F.sum((F.col("nth") == 0).cast("long")).alias("times"))
 
 
-def candidate_links(signatures: DataFrame) -> DataFrame:
-    """Distinct pairs ``left, right`` of lines: each line of a shared band with its outermost ones."""
+def _banded(signatures: DataFrame) -> DataFrame:
+    """``line_key, band``: every line once per band."""
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"slot{i}" for i in slots]) for b, slots in enumerate(BANDS)])
-    dealt = signatures.select("line_key", F.explode(bands).alias("band"))
-    shared = dealt.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first != last")
-    pairs = dealt.join(broadcast_if_small(shared), "band")
+    return signatures.select("line_key", F.explode(bands).alias("band"))
+
+
+def outer_pairs(banded: DataFrame) -> DataFrame:
+    """Distinct pairs ``left, right`` of lines: each line of a shared band with its outermost ones."""
+    shared = banded.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first != last")
+    pairs = banded.join(broadcast_if_small(shared), "band")
     ends = pairs.select("line_key", F.explode(F.array("first", "last")).alias("end")).where("line_key != end")
     return ends.select(F.least("line_key", "end").alias("left"), F.greatest("line_key", "end").alias("right")).distinct()
 
 
-def verify_links(links: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The links whose lines have at least ``similarity`` of their distinct shingles in common."""
-    wanted = links.select(F.explode(F.array("left", "right")).alias("wanted")).distinct()
+def shingle_sets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_key, shingles``: the hashed distinct shingles of all lines in ``pairs``."""
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("wanted")).distinct()
     found = lines.join(broadcast_if_small(wanted), F.col("line_key") == F.col("wanted")).groupBy("line_key").agg(F.first("line").alias("line"))
-    sets = found.select("line_key", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("shingles")).checkpoint()
-    both = links.join(sets.select(F.col("line_key").alias("left"), F.col("shingles").alias("a")), "left").join(
+    return found.select("line_key", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("shingles"))
+
+
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two sets have at least ``similarity`` of their elements in common; sizes are compared first."""
+    common = F.size(F.array_intersect(a, b))
+    return ((F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
+            & (common >= similarity * (F.size(a) + F.size(b) - common)))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines are similar."""
+    both = pairs.join(sets.select(F.col("line_key").alias("left"), F.col("shingles").alias("a")), "left").join(
         sets.select(F.col("line_key").alias("right"), F.col("shingles").alias("b")), "right")
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= similarity * (F.size("a") + F.size("b") - common)).select("left", "right")
+    return both.where(_similar(F.col("a"), F.col("b"), similarity)).select("left", "right")
+
+
+def inner_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links ``left, right`` between similar lines of a band that are in different components so far.
+
+    The join itself compares the lines and lets only similar ones through. A band of many lines is
+    cut into parts, each compared with the whole band, so that it is shared out over tasks.
+    """
+    placed = banded.join(sets.select("line_key"), "line_key").join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
+        "band", "line_key", F.coalesce("root", "line_key").alias("root"))
+    split = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
+        "size > 2 and least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
+    open_lines = placed.join(broadcast_if_small(split), "band").join(sets, "line_key").checkpoint()
+    left = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("line_key").alias("left"),
+                             F.col("root").alias("left_root"), F.col("shingles").alias("a"))
+    right = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("line_key").alias("right"),
+                              F.col("root").alias("right_root"), F.col("shingles").alias("b"))
+    alike = (left["band"] == right["band"]) & (left["part"] == right["part"]) & (F.col("left_root") < F.col("right_root"))
+    return left.join(right, alike & _similar(F.col("a"), F.col("b"), similarity)).select("left", "right").distinct()
+
+
+def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``node, root`` of all lines that are similar to another one they share a band with, directly or in steps.
+
+    Most groups are found by comparing each line with the outermost ones of its bands. Only lines
+    that this leaves in different components are then compared with each other.
+    """
+    banded = _banded(signatures)
+    pairs = outer_pairs(banded).checkpoint()
+    sets = shingle_sets(pairs, lines).checkpoint()
+    roots = connected_components(similar_pairs(pairs, sets, similarity))
+    found = inner_links(banded, sets, roots, similarity)
+    return connected_components(roots.select(F.col("node").alias("left"), F.col("root").alias("right")).union(found))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -77,7 +127,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id_col, text_col)
     signatures = line_signatures(lines).checkpoint()
-    roots = connected_components(verify_links(candidate_links(signatures).checkpoint(), lines, similarity))
+    roots = similar_line_groups(signatures, lines, similarity)
     known = signatures.select("line_key", "keeper", "times").join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
         "line_key", "keeper", "times", F.coalesce("root", "line_key").alias("root"))
     merged = known.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("times").alias("times")).where("times > 1")

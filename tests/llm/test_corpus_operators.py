@@ -253,6 +253,30 @@ def test_repeated_lines_keep_one_occurrence(spark):
     assert sum(r.n_dropped for r in report) == 3 and [r.n_lines for r in report] == [3, 2, 2, 0, 1, 3, 1]
 
 
+def test_similar_lines_within_large_bands_lose_no_link(spark):
+    rng = np.random.default_rng(4)
+    base = rng.choice([f"word{i}" for i in range(500)], 40)
+    lines = []
+    for _ in range(400):
+        changed = base.copy()
+        changed[rng.choice(40, rng.integers(1, 8), replace=False)] = rng.choice([f"other{i}" for i in range(900)])
+        lines.append(" ".join(changed))
+    lines = line_dedup._lines(documents(spark, lines), "doc_id", "text")
+    signatures = line_dedup.line_signatures(lines)
+    slots = {r.line_key: [r[f"slot{i}"] for i in range(9)] for r in signatures.collect()}
+    shingles = {r.line_key: {r.line[m.start():m.start() + line_dedup.SHINGLE_CHARACTERS] for m in re.finditer(r"\S+", r.line)}
+                for r in lines.collect()}
+    root = {k: k for k in slots}
+    for a, b in combinations(slots, 2):
+        banded = any(all(slots[a][i] == slots[b][i] for i in band) for band in line_dedup.BANDS)
+        if banded and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = {k: low if r == high else r for k, r in root.items()}
+    got = {r.node: r.root for r in line_dedup.similar_line_groups(signatures, lines, 0.8).collect()}
+    assert {k: got.get(k, k) for k in slots} == root
+    assert 1 < len(set(root.values())) < len(root)
+
+
 def test_similar_lines_are_found_with_high_recall(spark):
     rng = np.random.default_rng(3)
     words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(3000)]
