@@ -3,8 +3,8 @@
 A line's shingles are the characters from each of its word starts on. Their hashes give a MinHash
 signature, computed by one grouped aggregate that also merges equal lines before they are shuffled.
 The signature's slots form a grid whose rows and columns are the bands, so that few slots give many
-bands. Lines that share a band are compared by exact Jaccard similarity: first with the band's
-outermost lines, then with those that are still in another component. Connected components of the
+bands. Lines that share a band are compared by exact Jaccard similarity: first with a few hubs
+of the band, then with the lines that are still in another component. Connected components of the
 similar ones keep one line.
 """
 
@@ -22,7 +22,7 @@ SIMILARITY = 0.8
 GRID = 3
 BANDS = [[GRID * i + j for j in range(GRID)] for i in range(GRID)] + [[GRID * i + j for i in range(GRID)] for j in range(GRID)]
 # Lines of one band that a task compares with the whole band.
-LINES_AT_ONCE = 256
+LINES_AT_ONCE = 1024
 # One reordering of the hashes per slot: exclusive-or with a fixed random number.
 REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, GRID * GRID + 1)]
 # Marks the characters from a word's start on, then moves past the word.
@@ -56,12 +56,15 @@ def _banded(signatures: DataFrame) -> DataFrame:
     return signatures.select("line_key", F.explode(bands).alias("band"))
 
 
-def outer_pairs(banded: DataFrame) -> DataFrame:
-    """Distinct pairs ``left, right`` of lines: each line of a shared band with its outermost ones."""
-    shared = banded.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first != last")
-    pairs = banded.join(broadcast_if_small(shared), "band")
-    ends = pairs.select("line_key", F.explode(F.array("first", "last")).alias("end")).where("line_key != end")
-    return ends.select(F.least("line_key", "end").alias("left"), F.greatest("line_key", "end").alias("right")).distinct()
+def hub_pairs(banded: DataFrame) -> DataFrame:
+    """Distinct pairs ``left, right`` of lines: each line of a shared band with the band's few hubs.
+
+    A band's hubs are the first lines in several random orders.
+    """
+    hubs = [F.min(F.col("line_key").bitwiseXOR(F.lit(r))).bitwiseXOR(F.lit(r)) for r in REORDERINGS]
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(*hubs)).alias("hubs")).where("size > 1")
+    pairs = banded.join(broadcast_if_small(shared.select("band", F.explode("hubs").alias("hub"))), "band").where("line_key != hub")
+    return pairs.select(F.least("line_key", "hub").alias("left"), F.greatest("line_key", "hub").alias("right")).distinct()
 
 
 def shingle_sets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -85,37 +88,37 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return both.where(_similar(F.col("a"), F.col("b"), similarity)).select("left", "right")
 
 
-def inner_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Links ``left, right`` between similar lines of a band that are in different components so far.
+def component_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``left, right`` of components, by their roots, that have similar lines in a common band.
 
     The join itself compares the lines and lets only similar ones through. A band of many lines is
     cut into parts, each compared with the whole band, so that it is shared out over tasks.
     """
-    placed = banded.join(sets.select("line_key"), "line_key").join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
+    placed = banded.join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
         "band", "line_key", F.coalesce("root", "line_key").alias("root"))
     split = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
         "size > 2 and least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
     open_lines = placed.join(broadcast_if_small(split), "band").join(sets, "line_key").checkpoint()
-    left = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("line_key").alias("left"),
-                             F.col("root").alias("left_root"), F.col("shingles").alias("a"))
-    right = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("line_key").alias("right"),
-                              F.col("root").alias("right_root"), F.col("shingles").alias("b"))
-    alike = (left["band"] == right["band"]) & (left["part"] == right["part"]) & (F.col("left_root") < F.col("right_root"))
-    return left.join(right, alike & _similar(F.col("a"), F.col("b"), similarity)).select("left", "right").distinct()
+    one = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("root").alias("left"), F.col("shingles").alias("a"))
+    all_ = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("right"), F.col("shingles").alias("b"))
+    alike = (one["band"] == all_["band"]) & (one["part"] == all_["part"]) & (F.col("left") < F.col("right"))
+    return one.join(all_, alike & _similar(F.col("a"), F.col("b"), similarity)).select("left", "right").distinct()
 
 
 def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node, root`` of all lines that are similar to another one they share a band with, directly or in steps.
 
-    Most groups are found by comparing each line with the outermost ones of its bands. Only lines
-    that this leaves in different components are then compared with each other.
+    Most groups are found by comparing each line with the hubs of its bands. Only lines that this
+    leaves in different components are then compared with each other.
     """
     banded = _banded(signatures)
-    pairs = outer_pairs(banded).checkpoint()
+    pairs = hub_pairs(banded).checkpoint()
     sets = shingle_sets(pairs, lines).checkpoint()
     roots = connected_components(similar_pairs(pairs, sets, similarity))
-    found = inner_links(banded, sets, roots, similarity)
-    return connected_components(roots.select(F.col("node").alias("left"), F.col("root").alias("right")).union(found))
+    merged = connected_components(component_links(banded, sets, roots, similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    # A root without a row of its own in ``roots`` was alone until components were merged.
+    known = roots.union(merged.select(F.col("root").alias("node"), "root")).distinct()
+    return known.join(broadcast_if_small(merged), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
