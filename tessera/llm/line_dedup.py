@@ -50,10 +50,15 @@ def line_signatures(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("line_key").agg(*slots, F.min("document").alias("keeper"), F.sum((F.col("nth") == 0).cast("long")).alias("times"))
 
 
-def _banded(signatures: DataFrame) -> DataFrame:
-    """``line_key, band``: every line once per band."""
+def shared_bands(signatures: DataFrame) -> DataFrame:
+    """``band, line_key, size``: the lines of every band that several share, with their number.
+
+    Most bands hold one line. They are counted out first, so that all later steps carry only the others.
+    """
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"slot{i}" for i in slots]) for b, slots in enumerate(BANDS)])
-    return signatures.select("line_key", F.explode(bands).alias("band"))
+    banded = signatures.select("line_key", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return banded.join(broadcast_if_small(shared), "band").select("band", "line_key", "size")
 
 
 def hub_pairs(banded: DataFrame) -> DataFrame:
@@ -61,9 +66,9 @@ def hub_pairs(banded: DataFrame) -> DataFrame:
 
     A band's hubs are the first lines in several random orders.
     """
-    hubs = [F.min(F.col("line_key").bitwiseXOR(F.lit(r))).bitwiseXOR(F.lit(r)) for r in REORDERINGS]
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(*hubs)).alias("hubs")).where("size > 1")
-    pairs = banded.join(broadcast_if_small(shared.select("band", F.explode("hubs").alias("hub"))), "band").where("line_key != hub")
+    first = [F.min(F.col("line_key").bitwiseXOR(F.lit(r))).bitwiseXOR(F.lit(r)) for r in REORDERINGS]
+    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*first)).alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+    pairs = banded.join(broadcast_if_small(hubs), "band").where("line_key != hub")
     return pairs.select(F.least("line_key", "hub").alias("left"), F.greatest("line_key", "hub").alias("right")).distinct()
 
 
@@ -95,9 +100,9 @@ def component_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, simila
     cut into parts, each compared with the whole band, so that it is shared out over tasks.
     """
     placed = banded.join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
-        "band", "line_key", F.coalesce("root", "line_key").alias("root"))
-    split = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
-        "size > 2 and least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
+        "band", "line_key", "size", F.coalesce("root", "line_key").alias("root"))
+    split = placed.where("size > 2").groupBy("band").agg(F.first("size").alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
+        "least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
     open_lines = placed.join(broadcast_if_small(split), "band").join(sets, "line_key").checkpoint()
     one = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("root").alias("left"), F.col("shingles").alias("a"))
     all_ = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("right"), F.col("shingles").alias("b"))
@@ -111,7 +116,7 @@ def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: flo
     Most groups are found by comparing each line with the hubs of its bands. Only lines that this
     leaves in different components are then compared with each other.
     """
-    banded = _banded(signatures)
+    banded = shared_bands(signatures).checkpoint()
     pairs = hub_pairs(banded).checkpoint()
     sets = shingle_sets(pairs, lines).checkpoint()
     roots = connected_components(similar_pairs(pairs, sets, similarity))
