@@ -59,9 +59,9 @@ def write_product_description_lookup(result: DataFrame, path: str, mode: str = "
 
 
 def write_product_description_join(result: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Text lines ``code<TAB>id|price|description``."""
-    line = F.concat(F.col("code"), F.lit(TAB), F.concat_ws("|", F.col("id").cast("string"),
-                                                             F.col("price").cast("string"), F.col("description")))
+    """Text lines ``(CODE,(id : ID, price : PRICE, code : CODE,code : CODE, desc: DESCRIPTION))``."""
+    line = F.format_string("(%s,(id : %d, price : %d, code : %s,code : %s, desc: %s))",
+                           "code", "id", "price", "code", "code", "description")
     write_text(result, path, line, mode)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tessera.plans import catalog, films, matrices, payroll, points, trips, words
+from tessera.plans import catalog, films, matrices, payroll, points, reports, trips, words
 
 
 def write_tables(folder: Path, spark, tables: dict[str, list[tuple[str, str]]]) -> str:
@@ -79,6 +79,21 @@ def test_lookup_matrix_and_word_text(spark, tables, scratch):
     assert sorted(read_lines(scratch / "wc")) == ["(,1)", "(a,2)", "(b,1)"]
 
 
+def test_text_reports(spark, tables, scratch):
+    # Invented video records for the test.
+    videos = [f"v{i}|u|10|{category}|200|1000|{rating}" for i, (category, rating) in
+              enumerate([("Music", 4.5), ("Music", 4), ("Film & Animation", 3), (" pets", 5), ("News", 1)])]
+    write_tables(scratch / "tables", spark, {"video_lines": [("v/c.txt", v) for v in videos]})
+    folder = str(scratch / "reports")
+    reports.publish_text_reports(spark, tables, folder)
+    assert read_lines(scratch / "reports" / "top_categories") == ["Film & Animation\t3.0", "Music\t4.25", " pets\t5.0"]
+    assert read_lines(scratch / "reports" / "ranked_products") == ["K1\t1\t1\t100", "K9\t1\t4\t50"]
+    got = sorted((r.report, r.line, r.mean) for r in reports.read_text_reports(spark, folder).collect())
+    assert got == [("genre_counts", "Animation\t1", None), ("genre_counts", "Fantasy\t3", None),
+                   ("product_join", "(K1,(id : 1, price : 100, code : K1,code : K1, desc: ink, blue))", None),
+                   ("top_categories", " pets", 5.0), ("top_categories", "Film & Animation", 3.0), ("top_categories", "Music", 4.25)]
+
+
 def test_kmeans_round_folders(spark, tables, scratch):
     hist = points.kmeans_round_history(spark, tables)
     points.write_kmeans_rounds(hist, str(scratch / "km"))
