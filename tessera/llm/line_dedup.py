@@ -1,36 +1,103 @@
 """Drop lines that repeat, word for word or nearly, anywhere in a corpus.
 
-A line's shingles are the characters from each of its word starts on. Their hashes give a MinHash
-signature, computed by one grouped aggregate that also merges equal lines before they are shuffled.
-The signature's slots form a grid whose rows and columns are the bands, so that few slots give many
-bands. Lines that share a band are compared by exact Jaccard similarity: first with a few hubs
+A line's shingles are the five characters from each of its positions on, so the whole line counts.
+NumPy hashes them for many lines at once. Their hashes give a MinHash signature, whose slots form a
+grid; its columns and diagonals are the bands, so that few slots give many bands. Lines that share a
+band are compared by exact Jaccard similarity: first with a few hubs
 of the band, then with the lines that are still in another component. Connected components of the
 similar ones keep one line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tessera.llm.components import connected_components
 from tessera.operators.relational import broadcast_if_small
 from tessera.session import checkpoint_dir
 
-SHINGLE_CHARACTERS = 12
+SHINGLE_CHARACTERS = 5
 SIMILARITY = 0.8
-GRID = 3
-BANDS = [[GRID * i + j for j in range(GRID)] for i in range(GRID)] + [[GRID * i + j for i in range(GRID)] for j in range(GRID)]
+GRID = 5
+SLOTS = GRID * GRID
+# The grid's columns and its diagonals of two slopes: no two bands share more than one slot.
+BANDS = [[GRID * i + (slope * i + j) % GRID for i in range(GRID)] for slope in range(3) for j in range(GRID)]
+BAND_COLUMNS = [f"band{i}" for i in range(len(BANDS))]
 # Lines of one band that a task compares with the whole band.
 LINES_AT_ONCE = 1024
-# One reordering of the hashes per slot: exclusive-or with a fixed random number.
-REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, GRID * GRID + 1)]
-# Marks the characters from a word's start on, then moves past the word.
-SHINGLE = rf"(?s)(?=(.{{1,{SHINGLE_CHARACTERS}}}))\S+\s*"
-
-
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+# One order of a band's lines per hub: exclusive-or with a fixed random number.
+REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, 10)]
+# Odd random multipliers: one per character of a shingle, one to mix its hash, one per slot and one per place in a band.
+WEIGHTS, MIXER, SLOT_FACTORS, PLACE_FACTORS = np.split(
+    np.random.RandomState(1).randint(0, 2**64, SHINGLE_CHARACTERS + 1 + SLOTS + GRID, np.uint64) | np.uint64(1),
+    np.cumsum([SHINGLE_CHARACTERS, 1, SLOTS]))
+# The bytes of a four-byte window that belong to a character of 0 to 4 bytes.
+CHARACTER_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+BYTES_AT_ONCE = 1 << 17
+HAS_WORD = r"line rlike '\\S'"
+
+
+def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles of all lines, one line after the other, and where each line's begin.
+
+    A line shorter than a shingle is one shingle. No line may be null or empty.
+    """
+    raw = lines.cast(pa.large_binary())
+    ends = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
+    text = np.concatenate([np.frombuffer(raw.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.zeros(4, np.uint8)])
+    ends = ends - ends[0]
+    begins = (text[:-3] & 0xC0) != 0x80
+    begins[ends] = True
+    at = np.flatnonzero(begins)
+    windows = np.ndarray(len(text) - 3, "<u4", text.data, strides=(1,))
+    characters = np.zeros(len(at) - 1 + SHINGLE_CHARACTERS, np.uint64)
+    characters[:len(at) - 1] = windows[at[:-1]] & CHARACTER_BYTES[np.minimum(np.diff(at), 4)]
+    first = np.searchsorted(at, ends)
+    sizes, first, last = np.diff(first), first[:-1], first[1:]
+    hashes = characters[:len(at) - 1] * WEIGHTS[0]
+    short = sizes < SHINGLE_CHARACTERS
+    cut = hashes[first[short]]
+    whole = np.ones(len(hashes), bool)
+    for j in range(1, SHINGLE_CHARACTERS):
+        hashes += characters[j:j + len(hashes)] * WEIGHTS[j]
+        cut += np.where(j < sizes[short], characters[first[short] + j], np.uint64(0)) * WEIGHTS[j]
+        whole[last[j < sizes] - j] = False
+    hashes[first[short]] = cut
+    hashes = hashes[whole]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= MIXER
+    hashes ^= hashes >> np.uint64(29)
+    counts = np.maximum(sizes - SHINGLE_CHARACTERS + 1, 1)
+    return hashes, np.cumsum(counts) - counts
+
+
+def shingle_keys(lines: pa.Array) -> np.ndarray:
+    """The distinct shingles of all lines in order: a line's number in the upper half, a 32-bit hash below."""
+    hashes, starts = shingle_hashes(lines)
+    numbers = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+    return np.unique(numbers << np.uint64(32) | hashes >> np.uint64(32))
+
+
+def _sizes(keys: np.ndarray, count: int) -> np.ndarray:
+    """How many keys each of ``count`` lines has."""
+    return np.bincount((keys >> np.uint64(32)).view(np.int64), minlength=count)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose last column has few enough bytes for a processor's cache, or one row."""
+    for batch in batches:
+        sizes = np.cumsum([0, *pc.binary_length(batch.column(batch.num_columns - 1)).to_pylist()])
+        edges = [0, *(np.flatnonzero(np.diff(sizes[1:] // BYTES_AT_ONCE)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if a < b:
+                yield batch.slice(a, b - a)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,14 +107,22 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
-    """``line_key``, its signature slots, the document that keeps it and how often it occurs.
+    """``line_key``, a hash of each of its signature's bands, the document that keeps it and how often it occurs.
 
     Lines without a word have no row.
     """
-    hashed = lines.select("document", "line_key", F.posexplode(_shingles(F.col("line"))).alias("nth", "shingle")).select(
-        "document", "line_key", "nth", F.xxhash64("shingle").alias("h"))
-    slots = [F.min(F.col("h").bitwiseXOR(F.lit(r))).alias(f"slot{i}") for i, r in enumerate(REORDERINGS)]
-    return hashed.groupBy("line_key").agg(*slots, F.min("document").alias("keeper"), F.sum((F.col("nth") == 0).cast("long")).alias("times"))
+    names = ["document", "line_key", *BAND_COLUMNS]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            hashes, starts = shingle_hashes(part.column(2))
+            slots = np.stack([np.minimum.reduceat(hashes * f, starts) for f in SLOT_FACTORS])
+            bands = [pa.array((slots[band] * PLACE_FACTORS[:, None]).sum(axis=0).view(np.int64)) for band in BANDS]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *bands], names)
+
+    signed = lines.where(HAS_WORD).select("document", "line_key", "line").mapInArrow(
+        sign, ", ".join(f"{name} long" for name in names))
+    return signed.groupBy("line_key").agg(*[F.min(b).alias(b) for b in BAND_COLUMNS], F.min("document").alias("keeper"), F.count(F.lit(1)).alias("times"))
 
 
 def shared_bands(signatures: DataFrame) -> DataFrame:
@@ -55,8 +130,7 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
 
     Most bands hold one line. They are counted out first, so that all later steps carry only the others.
     """
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"slot{i}" for i in slots]) for b, slots in enumerate(BANDS)])
-    banded = signatures.select("line_key", F.explode(bands).alias("band"))
+    banded = signatures.select("line_key", F.explode(F.array(*BAND_COLUMNS)).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return banded.join(broadcast_if_small(shared), "band").select("band", "line_key", "size")
 
@@ -72,11 +146,10 @@ def hub_pairs(banded: DataFrame) -> DataFrame:
     return pairs.select(F.least("line_key", "hub").alias("left"), F.greatest("line_key", "hub").alias("right")).distinct()
 
 
-def shingle_sets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_key, shingles``: the hashed distinct shingles of all lines in ``pairs``."""
+def line_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_key, line`` of all lines in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("wanted")).distinct()
-    found = lines.join(broadcast_if_small(wanted), F.col("line_key") == F.col("wanted")).groupBy("line_key").agg(F.first("line").alias("line"))
-    return found.select("line_key", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("shingles"))
+    return lines.join(broadcast_if_small(wanted), F.col("line_key") == F.col("wanted")).groupBy("line_key").agg(F.first("line").alias("line"))
 
 
 def _similar(a: Column, b: Column, similarity: float) -> Column:
@@ -86,14 +159,37 @@ def _similar(a: Column, b: Column, similarity: float) -> Column:
             & (common >= similarity * (F.size(a) + F.size(b) - common)))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar."""
-    both = pairs.join(sets.select(F.col("line_key").alias("left"), F.col("shingles").alias("a")), "left").join(
-        sets.select(F.col("line_key").alias("right"), F.col("shingles").alias("b")), "right")
-    return both.where(_similar(F.col("a"), F.col("b"), similarity)).select("left", "right")
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines are similar. Texts are shuffled, as they are much smaller than sets of shingles."""
+    both = pairs.join(texts.select(F.col("line_key").alias("left"), F.col("line").alias("a")), "left").join(
+        texts.select(F.col("line_key").alias("right"), F.col("line").alias("b")), "right").select("left", "right", "a", "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            a, b = shingle_keys(part.column(2)), shingle_keys(part.column(3))
+            common = _sizes(np.intersect1d(a, b, assume_unique=True), part.num_rows)
+            alike = common >= similarity * (_sizes(a, part.num_rows) + _sizes(b, part.num_rows) - common)
+            yield part.select([0, 1]).filter(pa.array(alike))
+
+    return both.mapInArrow(compare, "left long, right long")
+
+
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """``rows`` with the array ``shingles`` of distinct 32-bit hashes in place of their last column, ``line``."""
+    kept = rows.drop("line").schema
+    names = [*kept.names, "shingles"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            keys = shingle_keys(part.column(part.num_columns - 1))
+            ends = np.cumsum([0, *_sizes(keys, part.num_rows)]).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], sets], names)
+
+    return rows.mapInArrow(cut, StructType([*kept.fields, StructField("shingles", ArrayType(IntegerType()))]))
 
 
-def component_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+def component_links(banded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``left, right`` of components, by their roots, that have similar lines in a common band.
 
     The join itself compares the lines and lets only similar ones through. A band of many lines is
@@ -103,7 +199,8 @@ def component_links(banded: DataFrame, sets: DataFrame, roots: DataFrame, simila
         "band", "line_key", "size", F.coalesce("root", "line_key").alias("root"))
     split = placed.where("size > 2").groupBy("band").agg(F.first("size").alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
-    open_lines = placed.join(broadcast_if_small(split), "band").join(sets, "line_key").checkpoint()
+    open_lines = _with_shingles(placed.join(broadcast_if_small(split), "band").join(texts, "line_key").select(
+        "band", "line_key", "root", "parts", "line")).checkpoint()
     one = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("root").alias("left"), F.col("shingles").alias("a"))
     all_ = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("right"), F.col("shingles").alias("b"))
     alike = (one["band"] == all_["band"]) & (one["part"] == all_["part"]) & (F.col("left") < F.col("right"))
@@ -118,9 +215,9 @@ def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: flo
     """
     banded = shared_bands(signatures).checkpoint()
     pairs = hub_pairs(banded).checkpoint()
-    sets = shingle_sets(pairs, lines).checkpoint()
-    roots = connected_components(similar_pairs(pairs, sets, similarity))
-    merged = connected_components(component_links(banded, sets, roots, similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    texts = line_texts(pairs, lines).checkpoint()
+    roots = connected_components(similar_pairs(pairs, texts, similarity))
+    merged = connected_components(component_links(banded, texts, roots, similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
     # A root without a row of its own in ``roots`` was alone until components were merged.
     known = roots.union(merged.select(F.col("root").alias("node"), "root")).distinct()
     return known.join(broadcast_if_small(merged), "root", "left").select("node", F.coalesce("top", "root").alias("root"))

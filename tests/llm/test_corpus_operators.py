@@ -11,6 +11,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -240,6 +241,25 @@ def test_components_of_chains_stars_and_rings(spark):
 
 # --- repeated lines
 
+def _five_characters(line):
+    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+
+
+def test_shingles_cover_every_position_of_a_line():
+    lines = ["a", "é", "abcd", "abcde", "abcdef", "größer 😀 als 漢字かな", "x" * 9, "abcd", "0123456789" * 20_000]
+    hashes, starts = line_dedup.shingle_hashes(pa.array(["skipped", *lines]).slice(1))
+    sets = [set(part.tolist()) for part in np.split(hashes, starts[1:])]
+    for a, b in combinations(range(len(lines)), 2):
+        assert len(sets[a] & sets[b]) == len(_five_characters(lines[a]) & _five_characters(lines[b]))
+    assert [len(s) for s in sets] == [len(_five_characters(line)) for line in lines]
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    lines = ["https://www.example.org/a/1", "https://www.other.net/b", "同じ十二文字で始まる行です。最初の話は海のこと", "同じ十二文字で始まる行です。次に山を歩いた人がいる",
+             "data:image/png;base64," + "Ab3" * 30, "data:image/png;base64," + "xY9z" * 25]
+    assert [r.n_dropped for r in line_dedup.line_dedup_report(documents(spark, lines)).collect()] == [0] * len(lines)
+
+
 def test_repeated_lines_keep_one_occurrence(spark):
     line = "this long line about the weather of the coast stays the same in every single copy of it for now " * 2
     near = line.replace("single", "other", 1)
@@ -263,17 +283,15 @@ def test_similar_lines_within_large_bands_lose_no_link(spark):
         lines.append(" ".join(changed))
     lines = line_dedup._lines(documents(spark, lines), "doc_id", "text")
     signatures = line_dedup.line_signatures(lines)
-    slots = {r.line_key: [r[f"slot{i}"] for i in range(9)] for r in signatures.collect()}
-    shingles = {r.line_key: {r.line[m.start():m.start() + line_dedup.SHINGLE_CHARACTERS] for m in re.finditer(r"\S+", r.line)}
-                for r in lines.collect()}
-    root = {k: k for k in slots}
-    for a, b in combinations(slots, 2):
-        banded = any(all(slots[a][i] == slots[b][i] for i in band) for band in line_dedup.BANDS)
-        if banded and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and root[a] != root[b]:
+    bands = {r.line_key: {r[b] for b in line_dedup.BAND_COLUMNS} for r in signatures.collect()}
+    shingles = {r.line_key: _five_characters(r.line) for r in lines.collect()}
+    root = {k: k for k in bands}
+    for a, b in combinations(bands, 2):
+        if bands[a] & bands[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and root[a] != root[b]:
             low, high = sorted((root[a], root[b]))
             root = {k: low if r == high else r for k, r in root.items()}
     got = {r.node: r.root for r in line_dedup.similar_line_groups(signatures, lines, 0.8).collect()}
-    assert {k: got.get(k, k) for k in slots} == root
+    assert {k: got.get(k, k) for k in bands} == root
     assert 1 < len(set(root.values())) < len(root)
 
 
@@ -286,7 +304,7 @@ def test_similar_lines_are_found_with_high_recall(spark):
         lines.append(" ".join(line))
         line[rng.integers(0, 60)] = "changed"
         lines.append(" ".join(line))
-    shingles = [{line[m.start():m.start() + line_dedup.SHINGLE_CHARACTERS] for m in re.finditer(r"\S+", line)} for line in lines]
+    shingles = [_five_characters(line) for line in lines]
     alike = sum(len(a & b) >= 0.8 * len(a | b) for a, b in zip(shingles[::2], shingles[1::2], strict=True))
     report = line_dedup.line_dedup_report(documents(spark, lines))
     assert 0.9 * alike <= sum(r.n_dropped for r in report.collect()) <= alike
