@@ -260,6 +260,21 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert [r.n_dropped for r in line_dedup.line_dedup_report(documents(spark, lines)).collect()] == [0] * len(lines)
 
 
+def test_short_similar_lines_are_found_with_high_recall(spark):
+    rng = np.random.default_rng(6)
+    lines, alike = [], 0
+    while alike < 600:
+        line = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), rng.integers(30, 120)))
+        at = int(rng.integers(0, len(line)))
+        other = line[:at] + "#" + line[at + 1:]
+        a, b = _five_characters(line), _five_characters(other)
+        if 0.8 * len(a | b) <= len(a & b) <= 0.88 * len(a | b):
+            lines += [line, other]
+            alike += 1
+    report = line_dedup.line_dedup_report(documents(spark, lines))
+    assert 0.98 * alike <= sum(r.n_dropped for r in report.collect()) <= alike
+
+
 def test_repeated_lines_keep_one_occurrence(spark):
     line = "this long line about the weather of the coast stays the same in every single copy of it for now " * 2
     near = line.replace("single", "other", 1)
