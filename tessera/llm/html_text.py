@@ -38,8 +38,10 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# A container inside another one is chosen when it keeps this share of the outer one's score.
-KEPT_SHARE = 0.8
+ARTICLES = frozenset(("article", "main"))
+TABLE_PARTS = frozenset("table tbody td".split())
+# Characters outside links from which a container beside the chosen one counts as running text.
+RUNNING_TEXT = 100
 
 
 class Block(NamedTuple):
@@ -118,20 +120,51 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _tag(path: str) -> str:
+    return path.rpartition(">")[2].partition(".")[0]
+
+
 def best_path(blocks: list[Block]) -> str:
-    """The path of the innermost container that holds nearly all running text of the page."""
+    """The path of the outermost container that adds article text; '' for the whole page.
+
+    An article or main element with half of the running text is taken as it is. Otherwise the way leads
+    inwards as long as nothing but links and short asides is left outside, and never into a table.
+    """
     scores: dict[str, int] = {}
+    own: dict[str, int] = {}
     for path, text, linked in blocks:
+        size = max(0, len(text) - 2 * linked)
+        own[path] = own.get(path, 0) + size
         while path:
-            scores[path] = scores.get(path, 0) + len(text) - 2 * linked
+            scores[path] = scores.get(path, 0) + size
             path = path.rpartition(">")[0]
-    best = max(scores.values(), default=0)
-    return max((p for p, s in scores.items() if s >= KEPT_SHARE * best), key=lambda p: (p.count(">"), p), default="")
+    total = sum(own.values())
+    articles = [p for p, s in scores.items() if _tag(p) in ARTICLES and 2 * s >= total]
+    if articles:
+        return min(articles, key=lambda p: (p.count(">"), -scores[p], p))
+    path = ""
+    while not own.get(path):
+        inner = sorted((p for p in scores if p.rpartition(">")[0] == path), key=lambda p: (scores[p], p))
+        if not inner or _tag(inner[-1]) in TABLE_PARTS or any(scores[p] >= RUNNING_TEXT for p in inner[:-1]):
+            break
+        path = inner[-1]
+    return path
+
+
+def _widened(blocks: list[Block], path: str) -> str:
+    """``path``, or the outermost container around it that has text of its own beside it on this page."""
+    own = {b.path for b in blocks if len(b.text) > 2 * b.linked}
+    outer = path
+    while outer and _tag(outer) not in ARTICLES:
+        outer = outer.rpartition(">")[0]
+        if outer in own:
+            path = outer
+    return path
 
 
 def main_text(blocks: list[Block], path: str) -> str:
     """All blocks below ``path`` in page order; the page's own best path is used where it has none."""
-    for chosen in (path, best_path(blocks)):
+    for chosen in (path and _widened(blocks, path), best_path(blocks)):
         inside = [b.text for b in blocks if chosen and f"{b.path}>".startswith(f"{chosen}>")]
         if inside:
             return "\n\n".join(inside)
