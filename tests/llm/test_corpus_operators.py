@@ -232,6 +232,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(parent)
 
 
+def test_fully_repeated_rows_leave_one_document(spark):
+    docs = documents(spark, ["a text that was loaded twice", "another one with words of its own", None])
+    kept = simhash.keep_one_per_group(docs.union(docs).union(docs))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (300, None)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "left long, right long")).collect()))
