@@ -31,6 +31,8 @@ DROPPED_TAGS = frozenset("aside button dialog footer form head header menu nav s
 DROPPED_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo "
                           "cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                           "related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+# A class that begins with one of these words says something about the layout around it.
+LAYOUT_PREFIXES = frozenset("has hide is no show with without".split())
 # The start of one of these ends an open element of the listed kinds.
 CLOSES = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
           "option": ("option",)}
@@ -52,10 +54,25 @@ class Block(NamedTuple):
     linked: int
 
 
+class _Mark:
+    """An element whose names mark it as beside the article, unless it turns out to hold the article."""
+
+    __slots__ = ("article", "size")
+
+    def __init__(self) -> None:
+        self.article, self.size = False, 0
+
+
+def _beside(names: str) -> bool:
+    """Whether one of the names, such as classes, marks an element as something beside the article."""
+    words = [re.findall("[a-z]+", name) for name in names.split()]
+    return any(w and w[0] not in LAYOUT_PREFIXES and DROPPED_NAMES.intersection(w) for w in words)
+
+
 class _Element:
-    """An open element: its container path and whether its text is dropped or a link."""
+    """An open element: its container path, the marks around it and whether its text is dropped or a link."""
 
-    __slots__ = ("tag", "path", "dropped", "link")
+    __slots__ = ("tag", "path", "marks", "dropped", "link")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = {k.lower(): v.strip("\"'").lower() for k, v in NAMES.findall(attributes)} if attributes else {}
@@ -64,9 +81,15 @@ class _Element:
         own = f"{tag}.{classes[0]}" if classes else tag
         inherited = parent.path if parent else ""
         self.path = f"{inherited}>{own}" if tag in CONTAINERS else inherited
-        marked = tag not in ("html", "body", "article", "main") and any(
-            DROPPED_NAMES.intersection(re.split(r"[^a-z]+", v)) for v in names.values())
-        self.dropped = bool(parent and parent.dropped) or tag in DROPPED_TAGS or marked
+        marked = any(map(_beside, names.values()))
+        self.marks = parent.marks if parent else ()
+        if tag in ARTICLES and not marked:
+            for mark in self.marks:
+                mark.article = True
+        marked = marked and tag not in ("html", "body", "article", "main")
+        if marked and tag not in INLINE:
+            self.marks = (*self.marks, _Mark())
+        self.dropped = bool(parent and parent.dropped) or tag in DROPPED_TAGS or (marked and tag in INLINE)
         self.link = bool(parent and parent.link) or tag == "a"
 
 
@@ -80,9 +103,21 @@ def _pop(stack: list[_Element], tags: tuple[str, ...]) -> None:
             return
 
 
+def _without_marked(blocks: list[Block], marks: list[tuple[_Mark, ...]]) -> list[Block]:
+    """The blocks outside marked elements; those with the article or most of the running text count as unmarked."""
+    total, found = 0, False
+    for block, around in zip(blocks, marks, strict=True):
+        size = max(0, len(block.text) - 2 * block.linked)
+        total += size
+        found = found or (not around and any(_tag(p) in ARTICLES for p in block.path.split(">")))
+        for mark in around:
+            mark.size += size
+    return [b for b, around in zip(blocks, marks, strict=True) if all(m.article or (not found and 2 * m.size > total) for m in around)]
+
+
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page that lie in no dropped element, in page order."""
-    stack, blocks, parts, links, at = [_Element("html", "", None)], [], [], [], 0
+    stack, blocks, marks, parts, links, at = [_Element("html", "", None)], [], [], [], [], 0
 
     def add(text: str) -> None:
         if text and not stack[-1].dropped:
@@ -95,6 +130,7 @@ def read_blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 blocks.append(Block(stack[-1].path, text, sum(map(len, links))))
+                marks.append(stack[-1].marks)
             parts.clear()
             links.clear()
 
@@ -117,7 +153,7 @@ def read_blocks(html: str) -> list[Block]:
             stack.append(_Element(tag, m[4], stack[-1]))
     add(html[at:])
     flush()
-    return blocks
+    return _without_marked(blocks, marks)
 
 
 def _tag(path: str) -> str:

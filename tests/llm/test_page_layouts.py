@@ -18,3 +18,10 @@ def test_text_beside_an_inner_container_stays(page):
     blocks = read_blocks(page.format(BODY))
     for path in (best_path(blocks), "body>div.post>div.body"):
         assert main_text(blocks, path) == f"Head\n\nIntro\n\n{BODY.strip()}"
+
+
+@pytest.mark.parametrize("names", ["class='site has-sidebar'", "class=no-sidebar", "class='with-comments'", "class=search-result", "id=header-page"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_layout_classes_around_the_article_do_not_drop_it(names, tag):
+    page = f"<body><div {names}><{tag}><p>{BODY}</p></{tag}><div class=comments><p>Nice!</p></div></div><div class=ad>Buy</div></body>"
+    assert [b.text for b in read_blocks(page)] == [BODY.strip()]
