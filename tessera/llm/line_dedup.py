@@ -3,9 +3,9 @@
 A line's shingles are the five characters from each of its positions on, so the whole line counts.
 NumPy hashes them for many lines at once. Their hashes give a MinHash signature, whose slots form a
 grid; its columns and diagonals are the bands, so that few slots give many bands. Lines that share a
-band are compared by exact Jaccard similarity: first with a few hubs
-of the band, then with the lines that are still in another component. Connected components of the
-similar ones keep one line.
+band are compared by exact Jaccard similarity: all of them in a small band; in parts, and each with a few
+hubs of the band, in a large one, whose parts are then compared where they are still in different
+components. Connected components of the similar ones keep one line.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from tessera.llm.components import connected_components
 from tessera.operators.relational import broadcast_if_small
@@ -30,8 +31,12 @@ SLOTS = GRID * GRID
 # The grid's columns and its diagonals of two slopes: no two bands share more than one slot.
 BANDS = [[GRID * i + (slope * i + j) % GRID for i in range(GRID)] for slope in range(3) for j in range(GRID)]
 BAND_COLUMNS = [f"band{i}" for i in range(len(BANDS))]
-# Lines of one band that a task compares with the whole band.
+# Lines of one band that are compared with each other at once.
 LINES_AT_ONCE = 1024
+# One in this many lines tells which bands are huge; those are dealt to many tasks before they are counted.
+SAMPLED = 64
+HUGE_BAND = 1_000_000
+SHARES = 997
 # One order of a band's lines per hub: exclusive-or with a fixed random number.
 REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, 10)]
 # Odd random multipliers: one per character of a shingle, one to mix its hash, one per slot and one per place in a band.
@@ -78,18 +83,6 @@ def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.cumsum(counts) - counts
 
 
-def shingle_keys(lines: pa.Array) -> np.ndarray:
-    """The distinct shingles of all lines in order: a line's number in the upper half, a 32-bit hash below."""
-    hashes, starts = shingle_hashes(lines)
-    numbers = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
-    return np.unique(numbers << np.uint64(32) | hashes >> np.uint64(32))
-
-
-def _sizes(keys: np.ndarray, count: int) -> np.ndarray:
-    """How many keys each of ``count`` lines has."""
-    return np.bincount((keys >> np.uint64(32)).view(np.int64), minlength=count)
-
-
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in parts whose last column has few enough bytes for a processor's cache, or one row."""
     for batch in batches:
@@ -126,101 +119,125 @@ def line_signatures(lines: DataFrame) -> DataFrame:
 
 
 def shared_bands(signatures: DataFrame) -> DataFrame:
-    """``band, line_key, size``: the lines of every band that several share, with their number.
+    """``band, line_key``: the lines of every band that several share.
 
-    Most bands hold one line. They are counted out first, so that all later steps carry only the others.
+    All lines meet in one shuffle by band, which is counted and filtered where it arrives. A band that
+    every 64th line shows to be huge is dealt to many tasks; such a band is shared in each of them.
     """
-    banded = signatures.select("line_key", F.explode(F.array(*BAND_COLUMNS)).alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return banded.join(broadcast_if_small(shared), "band").select("band", "line_key", "size")
+    def banded(rows: DataFrame) -> DataFrame:
+        return rows.select("line_key", F.explode(F.array(*BAND_COLUMNS)).alias("band"))
 
+    sampled = banded(signatures.where(F.pmod("line_key", F.lit(SAMPLED)) == 0)).groupBy("band").count()
+    huge = broadcast_if_small(sampled.where(F.col("count") * SAMPLED > HUGE_BAND).select(F.col("band").alias("huge")))
+    share = F.when(F.col("huge").isNotNull(), F.pmod("line_key", F.lit(SHARES))).otherwise(0)
+    dealt = banded(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share")).repartition("band", "share")
+    several = dealt.groupBy("band", "share").count().where("count > 1").select("band", "share")
+    return dealt.join(several.hint("shuffle_hash"), ["band", "share"], "left_semi").select("band", "line_key")
 
-def hub_pairs(banded: DataFrame) -> DataFrame:
-    """Distinct pairs ``left, right`` of lines: each line of a shared band with the band's few hubs.
 
-    A band's hubs are the first lines in several random orders.
-    """
-    first = [F.min(F.col("line_key").bitwiseXOR(F.lit(r))).bitwiseXOR(F.lit(r)) for r in REORDERINGS]
-    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*first)).alias("hubs")).select("band", F.explode("hubs").alias("hub"))
-    pairs = banded.join(broadcast_if_small(hubs), "band").where("line_key != hub")
-    return pairs.select(F.least("line_key", "hub").alias("left"), F.greatest("line_key", "hub").alias("right")).distinct()
+def band_groups(shared: DataFrame) -> DataFrame:
+    """``band, part, parts, line_key``: which lines to compare with each other.
 
+    Bands of the same lines count once. A large band is cut into parts, each with a few lines of the whole
+    band, its hubs: the first lines in several random orders. They connect most of what is alike.
+    """
+    hubs = [F.min(F.col("line_key").bitwiseXOR(F.lit(r))).bitwiseXOR(F.lit(r)).alias(f"hub{i}") for i, r in enumerate(REORDERINGS)]
+    sets = shared.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("line_key")).alias("members"), *hubs)
+    once = sets.groupBy("members", "size").agg(F.min_by(F.struct("band", *[f"hub{i}" for i in range(len(hubs))]), "band").alias("one")).select(
+        "one.*", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts")).checkpoint()
+    members = shared.join(broadcast_if_small(once.select("band", "parts"), stored=True), "band").select(
+        "band", F.pmod("line_key", "parts").cast("int").alias("part"), "parts", "line_key")
+    spread = once.where("parts > 1").select("band", "parts", F.explode(F.array_distinct(F.array(*[f"hub{i}" for i in range(len(hubs))]))).alias("line_key"))
+    return members.union(spread.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts", "line_key"))
 
-def line_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_key, line`` of all lines in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("wanted")).distinct()
-    return lines.join(broadcast_if_small(wanted), F.col("line_key") == F.col("wanted")).groupBy("line_key").agg(F.first("line").alias("line"))
 
+def line_texts(groups: DataFrame, signatures: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_key, line`` of all lines in ``groups``, read from the one document that keeps each."""
+    wanted = signatures.select("line_key", "keeper").join(broadcast_if_small(groups.select("line_key").distinct()), "line_key", "left_semi")
+    found = lines.withColumnRenamed("document", "keeper").join(broadcast_if_small(wanted), ["line_key", "keeper"])
+    return found.groupBy("line_key").agg(F.first("line").alias("line"))
 
-def _similar(a: Column, b: Column, similarity: float) -> Column:
-    """Whether two sets have at least ``similarity`` of their elements in common; sizes are compared first."""
-    common = F.size(F.array_intersect(a, b))
-    return ((F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
-            & (common >= similarity * (F.size(a) + F.size(b) - common)))
 
+def connecting_links(sets: list[np.ndarray], labels: list[int], similarity: float) -> list[tuple[int, int]]:
+    """Links, as positions, that connect the sorted shingle sets as all similar pairs would.
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar. Texts are shuffled, as they are much smaller than sets of shingles."""
-    both = pairs.join(texts.select(F.col("line_key").alias("left"), F.col("line").alias("a")), "left").join(
-        texts.select(F.col("line_key").alias("right"), F.col("line").alias("b")), "right").select("left", "right", "a", "b")
+    Sets with equal labels count as connected, so they are never compared.
+    """
+    root: dict[int, int] = {}
+
+    def find(label: int) -> int:
+        while (up := root.get(label, label)) != label:
+            root[label] = root.get(up, up)
+            label = up
+        return label
+
+    links = []
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    for n, i in enumerate(order):
+        one = sets[i]
+        for j in reversed(order[:n]):
+            other = sets[j]
+            if len(other) < similarity * len(one):
+                break
+            if find(labels[i]) == find(labels[j]):
+                continue
+            common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+            if common >= similarity * (len(one) + len(other) - common):
+                root[find(labels[i])] = find(labels[j])
+                links.append((i, j))
+    return links
+
+
+def similar_links(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``left, right``: links that connect each group's lines as all its similar pairs would.
+
+    ``groups`` has a group's two keys, then ``line_key, label``; lines with equal labels are already connected.
+    """
+    first, second = groups.columns[:2]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            a, b = shingle_keys(part.column(2)), shingle_keys(part.column(3))
-            common = _sizes(np.intersect1d(a, b, assume_unique=True), part.num_rows)
-            alike = common >= similarity * (_sizes(a, part.num_rows) + _sizes(b, part.num_rows) - common)
-            yield part.select([0, 1]).filter(pa.array(alike))
-
-    return both.mapInArrow(compare, "left long, right long")
-
-
-def _with_shingles(rows: DataFrame) -> DataFrame:
-    """``rows`` with the array ``shingles`` of distinct 32-bit hashes in place of their last column, ``line``."""
-    kept = rows.drop("line").schema
-    names = [*kept.names, "shingles"]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            keys = shingle_keys(part.column(part.num_columns - 1))
-            ends = np.cumsum([0, *_sizes(keys, part.num_rows)]).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], sets], names)
-
-    return rows.mapInArrow(cut, StructType([*kept.fields, StructField("shingles", ArrayType(IntegerType()))]))
-
-
-def component_links(banded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``left, right`` of components, by their roots, that have similar lines in a common band.
-
-    The join itself compares the lines and lets only similar ones through. A band of many lines is
-    cut into parts, each compared with the whole band, so that it is shared out over tasks.
-    """
-    placed = banded.join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
-        "band", "line_key", "size", F.coalesce("root", "line_key").alias("root"))
-    split = placed.where("size > 2").groupBy("band").agg(F.first("size").alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where(
-        "least != most").select("band", F.ceil(F.col("size") / LINES_AT_ONCE).cast("int").alias("parts"))
-    open_lines = _with_shingles(placed.join(broadcast_if_small(split), "band").join(texts, "line_key").select(
-        "band", "line_key", "root", "parts", "line")).checkpoint()
-    one = open_lines.select("band", F.pmod("line_key", "parts").cast("int").alias("part"), F.col("root").alias("left"), F.col("shingles").alias("a"))
-    all_ = open_lines.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("root").alias("right"), F.col("shingles").alias("b"))
-    alike = (one["band"] == all_["band"]) & (one["part"] == all_["part"]) & (F.col("left") < F.col("right"))
-    return one.join(all_, alike & _similar(F.col("a"), F.col("b"), similarity)).select("left", "right").distinct()
+        group, keys, labels, sets = None, [], [], []
+        for part in (*_parts(batches), None):
+            left, right = [], []
+            rows = [(None, None, None)]
+            if part is not None:
+                hashes, starts = shingle_hashes(part.column(4))
+                rows = zip(zip(*(part.column(i).to_pylist() for i in (0, 1)), strict=True),
+                           zip(*(part.column(i).to_pylist() for i in (2, 3)), strict=True), np.split(hashes, starts[1:]), strict=True)
+            for at, line, shingles in rows:
+                if at != group:
+                    for i, j in connecting_links(sets, labels, similarity):
+                        left.append(keys[i])
+                        right.append(keys[j])
+                    group, keys, labels, sets = at, [], [], []
+                if line is not None:
+                    keys.append(line[0])
+                    labels.append(line[1])
+                    sets.append(np.unique(shingles))
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left", "right"])
+
+    return groups.join(texts, "line_key").select(first, second, "line_key", "label", "line").repartition(first, second).sortWithinPartitions(
+        first, second).mapInArrow(compare, "left long, right long")
 
 
 def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node, root`` of all lines that are similar to another one they share a band with, directly or in steps.
 
-    Most groups are found by comparing each line with the hubs of its bands. Only lines that this
-    leaves in different components are then compared with each other.
+    Parts of a large band that its hubs leave in different components are then compared with each other.
     """
-    banded = shared_bands(signatures).checkpoint()
-    pairs = hub_pairs(banded).checkpoint()
-    texts = line_texts(pairs, lines).checkpoint()
-    roots = connected_components(similar_pairs(pairs, texts, similarity))
-    merged = connected_components(component_links(banded, texts, roots, similarity)).select(F.col("node").alias("root"), F.col("root").alias("top"))
-    # A root without a row of its own in ``roots`` was alone until components were merged.
-    known = roots.union(merged.select(F.col("root").alias("node"), "root")).distinct()
-    return known.join(broadcast_if_small(merged), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    groups = band_groups(shared_bands(signatures).checkpoint()).checkpoint()
+    texts = line_texts(groups, signatures, lines).checkpoint()
+    roots = connected_components(similar_links(groups.select("band", "part", "line_key", F.col("line_key").alias("label")), texts, similarity))
+    large = groups.where("parts > 1").distinct().join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
+        "band", "part", "parts", "line_key", F.coalesce("root", "line_key").alias("label"))
+    split = large.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("band")
+    open_parts = large.join(broadcast_if_small(split), "band").checkpoint()
+    if open_parts.isEmpty():
+        return roots
+    other = open_parts.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part != other")
+    pairs = F.least("part", "other") * F.col("parts").cast("long") + F.greatest("part", "other")
+    links = similar_links(other.select("band", pairs.alias("pair"), "line_key", "label"), texts, similarity)
+    return connected_components(links.union(roots.select("node", "root")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -233,7 +250,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     signatures = line_signatures(lines).checkpoint()
     roots = similar_line_groups(signatures, lines, similarity)
-    known = signatures.select("line_key", "keeper", "times").join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
+    known = signatures.select("line_key", "keeper", "times").join(broadcast_if_small(roots.withColumnRenamed("node", "line_key")), "line_key", "left").select(
         "line_key", "keeper", "times", F.coalesce("root", "line_key").alias("root"))
     merged = known.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("times").alias("times")).where("times > 1")
     groups = known.select("line_key", "root").join(merged.select("root", "keeper"), "root")
@@ -259,13 +276,33 @@ def line_dedup_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         id_col, F.when(F.col("n_lines") > 0, F.col("n_lines")).otherwise(0).alias("n_lines"), F.size(dropped).alias("n_dropped"), dropped.alias("dropped"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    def shorten(text: str | None, places: np.ndarray | None) -> str | None:
+        if text is None:
+            return None
+        lines = np.array(text.split("\n"), object)
+        return "\n".join(np.delete(lines, places))
+
+    return pd.Series([shorten(t, p) for t, p in zip(texts, dropped, strict=True)], dtype=object)
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
+                        least_words: int = 0) -> DataFrame:
     """The rows of ``docs``, with all their columns, without the lines they lose.
 
-    A document whose lines all go keeps its row and an empty text.
+    A document that loses lines and is left with fewer than ``least_words`` words goes altogether; with 0,
+    one whose lines all go keeps its row and an empty text. Null and empty texts, whose documents lose
+    nothing, stay as they are, null ids are treated like any other, and an empty table stays empty.
     """
-    lost = repeated_lines(docs, id_col, text_col, similarity).select(F.col("document").alias("_document"), F.col("dropped").alias("_dropped"))
-    joined = docs.join(lost, F.xxhash64(F.col(id_col), F.col(text_col)) == F.col("_document"), "left")
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    lost = repeated_lines(docs, id_col, text_col, similarity).select(F.struct("document", "dropped").alias("lost"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.col("row").getField(text_col)
+    joined = whole.join(lost, F.xxhash64(F.col("row").getField(id_col), text) == F.col("lost.document"), "left")
+    # Only texts that lose lines are sent to Python.
+    shorter = _without_lines(F.when(F.col("lost").isNotNull(), text), F.col("lost.dropped"))
+    left = joined.select("row", F.col("lost").isNotNull().alias("shortened"), shorter.alias("rest"))
+    enough = F.size(F.array_remove(F.split("rest", r"\s+"), "")) >= least_words
+    kept = left.where(~F.col("shortened") | enough)
+    return kept.select(*[(F.when(F.col("shortened"), F.col("rest")).otherwise(F.col("row").getField(c)) if c == text_col
+                          else F.col("row").getField(c)).alias(c) for c in docs.columns])
