@@ -226,8 +226,8 @@ def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: flo
     Parts of a large band that its hubs leave in different components are then compared with each other.
     """
     groups = band_groups(shared_bands(signatures).checkpoint()).checkpoint()
-    texts = line_texts(groups, signatures, lines).checkpoint()
-    roots = connected_components(similar_links(groups.select("band", "part", "line_key", F.col("line_key").alias("label")), texts, similarity))
+    first = groups.select("band", "part", "line_key", F.col("line_key").alias("label"))
+    roots = connected_components(similar_links(first, line_texts(groups, signatures, lines), similarity))
     large = groups.where("parts > 1").distinct().join(roots.withColumnRenamed("node", "line_key"), "line_key", "left").select(
         "band", "part", "parts", "line_key", F.coalesce("root", "line_key").alias("label"))
     split = large.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("band")
@@ -236,7 +236,7 @@ def similar_line_groups(signatures: DataFrame, lines: DataFrame, similarity: flo
         return roots
     other = open_parts.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part != other")
     pairs = F.least("part", "other") * F.col("parts").cast("long") + F.greatest("part", "other")
-    links = similar_links(other.select("band", pairs.alias("pair"), "line_key", "label"), texts, similarity)
+    links = similar_links(other.select("band", pairs.alias("pair"), "line_key", "label"), line_texts(open_parts, signatures, lines), similarity)
     return connected_components(links.union(roots.select("node", "root")))
 
 
@@ -250,10 +250,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     signatures = line_signatures(lines).checkpoint()
     roots = similar_line_groups(signatures, lines, similarity)
-    known = signatures.select("line_key", "keeper", "times").join(broadcast_if_small(roots.withColumnRenamed("node", "line_key")), "line_key", "left").select(
-        "line_key", "keeper", "times", F.coalesce("root", "line_key").alias("root"))
-    merged = known.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("times").alias("times")).where("times > 1")
-    groups = known.select("line_key", "root").join(merged.select("root", "keeper"), "root")
+    # Most lines are unlike any other; they take no further part.
+    known = signatures.select("line_key", "keeper", "times").join(
+        broadcast_if_small(roots.withColumnRenamed("node", "line_key").union(roots.select("root", "root")).distinct()), "line_key", "left").where(
+        "times > 1 or root is not null").select("line_key", "keeper", F.coalesce("root", "line_key").alias("root")).checkpoint()
+    groups = known.select("line_key", "root").join(known.groupBy("root").agg(F.min("keeper").alias("keeper")), "root")
     repeats = lines.select("document", "at", "line_key").join(broadcast_if_small(groups), "line_key")
     first = F.when(F.col("document") == F.col("keeper"), F.col("at"))
     by_group = repeats.groupBy("document", "root").agg(F.min(first).alias("stays"), F.collect_list("at").alias("places"))
