@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tessera.llm import exact_dedup, html_text, line_dedup, mixing, packing, quality, secret_scan, simhash, toxicity, url_filter
+from pyspark.sql import functions as F
+
+from tessera.llm import (
+    alignment,
+    collocations,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 
 # Host, path prefix and verdict of each URL rule.
 URL_RULES = [
@@ -74,3 +89,20 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines that every document loses because they repeat, exactly or nearly, elsewhere."""
     return line_dedup.line_dedup_report(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record in a web archive: stored in full, or as a revisit of an equal page."""
+    records = warc.archive_pages(_table(spark, tables_dir, "pages"))
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words that stand out most in each language."""
+    return collocations.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, side by side, with how usual their pairs are."""
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"))
