@@ -15,8 +15,8 @@ import json
 import os
 import pickle
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import sha256
 from typing import NamedTuple
@@ -119,29 +119,33 @@ class Aligner:
             cls._loaded[folder] = cls(folder)
         return cls._loaded[folder]
 
-    def align_unit(self, unit: str) -> Aligned | None:
-        """``unit`` begins with a space, which the piece vocabulary adds by itself."""
-        a = self._a.encode(unit, add_special_tokens=False).ids
-        b = self._b.encode(unit[1:]) if len(unit) > 1 else [self._space]
-        return align(unit.encode("utf-8", "surrogatepass"), a, b, self._a_bytes, self._b_bytes)
+    def align_units(self, units: list[str]) -> list[Aligned | None]:
+        """Each unit begins with a space, which the piece vocabulary adds by itself."""
+        a = self._a.encode_batch_fast(units, add_special_tokens=False)
+        b = self._b.encode([unit[1:] for unit in units], num_threads=1)
+        return [align(unit.encode("utf-8", "surrogatepass"), x.ids, y if len(unit) > 1 else [self._space], self._a_bytes, self._b_bytes)
+                for unit, x, y in zip(units, a, b, strict=True)]
 
 
-class Remembered(dict):
-    """The value of each unit, computed once while it stays in memory."""
+class Remembered:
+    """What ``compute`` makes of units: computed for many at once, and remembered for short ones."""
 
-    def __init__(self, compute):
-        super().__init__()
-        self._compute, self._characters = compute, 0
+    def __init__(self, compute: Callable[[list[str]], list]):
+        self._compute, self._known, self._characters = compute, {}, 0
 
-    def __missing__(self, unit: str):
-        value = self._compute(unit)
-        if len(unit) <= LONGEST_CACHED:
-            self._characters += len(unit)
-            if self._characters > CACHED_CHARACTERS:
-                self.clear()
-                self._characters = len(unit)
-            self[unit] = value
-        return value
+    def __call__(self, texts: list[list[str]]) -> dict:
+        """The values of all units of ``texts``."""
+        wanted = set().union(*texts)
+        new = [unit for unit in wanted if unit not in self._known]
+        found = dict(zip(new, self._compute(new), strict=True)) if new else {}
+        if self._characters > CACHED_CHARACTERS:
+            found |= {unit: self._known[unit] for unit in wanted if unit in self._known}
+            self._known, self._characters = {}, 0
+            return found
+        short = {unit: value for unit, value in found.items() if len(unit) <= LONGEST_CACHED}
+        self._known |= short
+        self._characters += sum(map(len, short))
+        return ChainMap(self._known, found)
 
 
 def units(text: str | None) -> list[str]:
@@ -210,7 +214,7 @@ class PairTable(NamedTuple):
 def count_pairs(docs: DataFrame, folder: str, text_col: str = "text") -> DataFrame:
     """``pair, n``: how often each pair of ids is linked, a pair once per task or a few times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = Remembered(Aligner.load(folder).align_unit), Counter()
+        remembered, seen = Remembered(Aligner.load(folder).align_units), Counter()
 
         def handed_on() -> pa.RecordBatch:
             rows = pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int64()), pa.array(seen.values(), pa.int64())], ["pair", "n"])
@@ -218,10 +222,10 @@ def count_pairs(docs: DataFrame, folder: str, text_col: str = "text") -> DataFra
             return rows
 
         for batch in batches:
-            times = Counter()
-            for text in batch.column(0):
-                parts = units(text.as_py())
-                if all(known[unit] for unit in parts):
+            texts = [units(text) for text in batch.column(0).to_pylist()]
+            known, times = remembered(texts), Counter()
+            for parts in texts:
+                if all(map(known.__getitem__, parts)):
                     times.update(parts)
             for unit, n in times.items():
                 for link in known[unit].links:
@@ -309,6 +313,8 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None, id_col: str = "
     checkpoint_dir(docs.sparkSession)
     slices, table = hash_pairs(count_pairs(docs, folder, text_col).checkpoint())
     best = best_counts(table)
+    highest = np.zeros(max(best, default=0) + 1, np.int64)
+    highest[list(best)] = list(best.values())
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = StructType([StructField("row", LongType()), StructField("id", docs.schema[id_col].dataType),
                          *[StructField(c, LongType()) for c in COLUMNS], StructField("groups_sha256", StringType())])
@@ -321,19 +327,24 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None, id_col: str = "
             aligner = Aligner.load(folder)
             counts = PairTable(slices, {s: (pickle.loads(h), np.frombuffer(k, np.int64), np.frombuffer(c, np.int64)) for s, (h, k, c) in sent.value.items()})
 
-            def measure(unit: str) -> tuple | None:
-                found = aligner.align_unit(unit)
-                if found is None:
-                    return None
-                linked = counts.counts(np.array(found.links, np.int64)).tolist()
-                top = sum(n > 0 and n == best[link & 0xFFFFFFFF] for n, link in zip(linked, found.links, strict=True))
-                return found.n_a, found.n_b, found.n_groups, len(linked), top, sum(linked), found.groups
-
-            known = Remembered(measure)
+            def measure(new: list[str]) -> list[tuple | None]:
+                """Per unit: the numbers of ``COLUMNS`` and the groups."""
+                found = aligner.align_units(new)
+                sizes = [len(f.links) if f else 0 for f in found]
+                links = np.array([link for f in found if f for link in f.links], np.int64)
+                linked = counts.counts(links)
+                top = (linked > 0) & (linked == highest[links & 0xFFFFFFFF])
+                ends = np.cumsum([0, *sizes])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]).tolist() for x in (top, linked)]
+                return [f and (f.n_a, f.n_b, f.n_groups, size, tops, total, f.groups)
+                        for f, size, tops, total in zip(found, sizes, *sums, strict=True)]
+
+            remembered = Remembered(measure)
             for batch in batches:
-                out = []
-                for text in batch.column(2):
-                    measured = [known[unit] for unit in units(text.as_py())]
+                texts, out = [units(text) for text in batch.column(2).to_pylist()], []
+                known = remembered(texts)
+                for parts in texts:
+                    measured = list(map(known.__getitem__, parts))
                     if measured and all(measured):
                         *numbers, groups = zip(*measured, strict=True)
                         out.append((*map(sum, numbers), sha256(";".join(groups).encode()).hexdigest()))

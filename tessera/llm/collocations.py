@@ -31,47 +31,51 @@ CACHED_WORDS = 1_000_000
 
 
 class WordNumbers(dict):
-    """A 63-bit hash of each word; ``new`` lists the words hashed since it was last emptied."""
+    """A 63-bit hash of each word of one language, so that equal words of two languages differ.
 
-    def __init__(self):
+    ``new`` lists the words hashed since it was last emptied.
+    """
+
+    def __init__(self, lang: str, new: list[dict]):
         super().__init__()
-        self.new: list[tuple[int, str]] = []
+        self._lang, self._new, self._start = lang, new, lang.encode("utf-8", "surrogatepass") + b"\0"
 
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh64_intdigest
 
-        number = self[word] = (xxh64_intdigest(word) >> 1) or 1
-        self.new.append((number, word.decode("utf-8", "surrogatepass")))
+        number = self[word] = (xxh64_intdigest(self._start + word) >> 1) or 1
+        self._new.append({"number": number, "lang": self._lang, "word": word.decode("utf-8", "surrogatepass")})
         return number
 
 
 def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang, words, new``: each document's words in order as numbers, 0 between pieces.
+    """``words, new``: each document's words in order as numbers, 0 between pieces.
 
-    ``new`` pairs the numbers that a task uses for the first time with their words.
+    ``new`` tells language and word of the numbers that a task uses for the first time.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
+        numbers: dict[str, WordNumbers] = {}
         for batch in batches:
             rows, new = [], []
-            for text in batch.column(1):
-                row: list[int] = []
-                for piece in (text.as_py() or "").encode("utf-8", "surrogatepass").lower().translate(CUTS).split(b"\n"):
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                row, found = [], []
+                if sum(map(len, numbers.values())) > CACHED_WORDS:
+                    numbers.clear()
+                known = numbers.setdefault(lang, WordNumbers(lang, found))
+                known._new = found
+                for piece in (text or "").encode("utf-8", "surrogatepass").lower().translate(CUTS).split(b"\n"):
                     words = piece.split()
                     if words:
-                        row.extend(map(numbers.__getitem__, words))
+                        row.extend(map(known.__getitem__, words))
                         row.append(0)
                 rows.append(np.array(row, np.int64))
-                new.append([{"number": n, "word": w} for n, w in numbers.new])
-                numbers.new.clear()
-                if len(numbers) > CACHED_WORDS:
-                    numbers.clear()
+                new.append(found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(rows, pa.list_(pa.int64())),
-                 pa.array(new, pa.list_(pa.struct([("number", pa.int64()), ("word", pa.string())])))], ["lang", "words", "new"])
+                [pa.array(rows, pa.list_(pa.int64())),
+                 pa.array(new, pa.list_(pa.struct([("number", pa.int64()), ("lang", pa.string()), ("word", pa.string())])))], ["words", "new"])
 
     return docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text")).mapInArrow(
-        number, "lang string, words array<long>, new array<struct<number: long, word: string>>")
+        number, "words array<long>, new array<struct<number: long, lang: string, word: string>>")
 
 
 def _words(length: int) -> list[str]:
@@ -81,7 +85,7 @@ def _words(length: int) -> list[str]:
 def extend_runs(runs: DataFrame, length: int) -> DataFrame:
     """Merge runs of ``length`` words with themselves: those that begin one position later add their last word.
 
-    ``runs`` has ``lang, document, position`` and one column per word, ordered by document and position.
+    ``runs`` has ``document, position`` and one column per word, ordered by document and position.
     """
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -95,12 +99,12 @@ def extend_runs(runs: DataFrame, length: int) -> DataFrame:
             joined = both.slice(0, both.num_rows - 1).append_column(f"w{length}", both.column(f"w{length - 1}").slice(1))
             yield from joined.filter(adjacent).to_batches()
 
-    return runs.mapInArrow(merge, f"lang string, document long, position int, {', '.join(f'{w} long' for w in _words(length + 1))}")
+    return runs.mapInArrow(merge, f"document long, position int, {', '.join(f'{w} long' for w in _words(length + 1))}")
 
 
 def frequent_runs(runs: DataFrame, counts: DataFrame, length: int) -> DataFrame:
     """The occurrences of counted runs, still in order; ``counts`` must be stored."""
-    key = ["lang", *_words(length)]
+    key = _words(length)
     wanted = counts.select(*key)
     if wanted.count() <= BROADCAST_ROWS:
         return runs.join(F.broadcast(wanted), key, "left_semi").select(*runs.columns)
@@ -108,36 +112,34 @@ def frequent_runs(runs: DataFrame, counts: DataFrame, length: int) -> DataFrame:
 
 
 def count_phrases(occurrences: DataFrame, longest: int = LONGEST, least: int = LEAST_OCCURRENCES) -> tuple[DataFrame, DataFrame]:
-    """``lang, words, f`` of all runs of up to ``longest`` words that occur ``least`` times, and ``lang, n``, all word occurrences."""
-    numbered = occurrences.select("lang", F.monotonically_increasing_id().alias("document"), "words")
-    runs = numbered.select("lang", "document", F.posexplode("words").alias("position", "w0")).where("w0 != 0")
+    """``words, f`` of all runs of up to ``longest`` words that occur ``least`` times, and ``w0, f`` of all single words."""
+    numbered = occurrences.select(F.monotonically_increasing_id().alias("document"), "words")
+    runs = numbered.select("document", F.posexplode("words").alias("position", "w0")).where("w0 != 0")
     found = []
+    singles = runs.groupBy("w0").agg(F.count(F.lit(1)).alias("f")).checkpoint()
     for length in range(1, longest + 1):
-        counted = runs.groupBy("lang", *_words(length)).agg(F.count(F.lit(1)).alias("f"))
-        if length == 1:
-            counted = counted.checkpoint()
-            totals = counted.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint()
+        counted = singles if length == 1 else runs.groupBy(*_words(length)).agg(F.count(F.lit(1)).alias("f"))
         counted = counted.where(F.col("f") >= least).checkpoint()
-        found.append(counted.select("lang", F.array(*_words(length)).alias("words"), "f"))
+        found.append(counted.select(F.array(*_words(length)).alias("words"), "f"))
         if length < longest:
             runs = extend_runs(frequent_runs(runs, counted, length), length)
-    return reduce(DataFrame.union, found), totals
+    return reduce(DataFrame.union, found), singles
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
-    """``lang, words, a, score, k, l, r`` of every run of several words, by the cut that scores lowest.
+    """``words, a, score, k, l, r`` of every run of several words, by the cut that scores lowest.
 
     The score of a cut into parts with l and r occurrences is a million times a * a / (l * r), rounded down,
     in exact arithmetic; ties go to the earliest cut.
     """
-    part = counts.select("lang", F.col("words").alias("part"), F.col("f").alias("part_f"))
-    cuts = counts.where("size(words) > 1").select("lang", "words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    cuts = cuts.withColumn("part", F.expr("slice(words, 1, k)")).join(part, ["lang", "part"]).withColumnRenamed("part_f", "l").drop("part")
-    cuts = cuts.withColumn("part", F.expr("slice(words, k + 1, size(words))")).join(part, ["lang", "part"]).withColumnRenamed("part_f", "r").drop("part")
+    part = counts.select(F.col("words").alias("part"), F.col("f").alias("part_f"))
+    cuts = counts.where("size(words) > 1").select("words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    cuts = cuts.withColumn("part", F.expr("slice(words, 1, k)")).join(part, "part").withColumnRenamed("part_f", "l").drop("part")
+    cuts = cuts.withColumn("part", F.expr("slice(words, k + 1, size(words))")).join(part, "part").withColumnRenamed("part_f", "r").drop("part")
     # Quotient and remainder are both taken of whole numbers of up to 38 digits.
     exact = F.expr("(cast(a as decimal(15, 0)) * cast(a as decimal(15, 0)) * 1000000BD) div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
     lowest = F.min(F.struct(exact.alias("score"), "k", "l", "r"))
-    return cuts.groupBy("lang", "words", "a").agg(lowest.alias("cut")).select("lang", "words", "a", "cut.*")
+    return cuts.groupBy("words", "a").agg(lowest.alias("cut")).select("words", "a", "cut.*")
 
 
 def without_covered(phrases: DataFrame, percent: int = COVERED_PERCENT) -> DataFrame:
@@ -145,8 +147,8 @@ def without_covered(phrases: DataFrame, percent: int = COVERED_PERCENT) -> DataF
     size = F.size("words")
     places = F.explode(F.expr(
         "flatten(transform(sequence(2, size(words) - 1), n -> transform(sequence(1, size(words) - n + 1), i -> slice(words, i, n))))"))
-    inside = phrases.where(size > 2).select("lang", places.alias("words"), "a").groupBy("lang", "words").agg(F.max("a").alias("around"))
-    return phrases.join(inside, ["lang", "words"], "left").where(F.col("around").isNull() | (100 * F.col("around") < percent * F.col("a"))).drop("around")
+    inside = phrases.where(size > 2).select(places.alias("words"), "a").groupBy("words").agg(F.max("a").alias("around"))
+    return phrases.join(inside, "words", "left").where(F.col("around").isNull() | (100 * F.col("around") < percent * F.col("a"))).drop("around")
 
 
 def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_OCCURRENCES, most: int = MOST_PHRASES,
@@ -163,15 +165,19 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_OCC
     path = scratch_path(spark, "word-occurrences")
     word_occurrences(docs, text_col, lang_col).write.parquet(path)
     occurrences = spark.read.parquet(path)
-    counts, totals = count_phrases(occurrences, longest, least)
-    spelled = occurrences.select(F.explode("new").alias("new")).groupBy("new.number").agg(
-        F.min("new.word").alias("word"), F.max("new.word").alias("other"))
-    once = F.when(F.col("word") == F.col("other"), F.col("word")).otherwise(F.raise_error(F.lit("two words share one hash")).cast("string"))
-    spelled = broadcast_if_small(spelled.select("number", once.alias("word")))
+    counts, singles = count_phrases(occurrences, longest, least)
+    name = F.struct("new.lang", "new.word")
+    spelled = occurrences.select(F.explode("new").alias("new")).groupBy("new.number").agg(F.min(name).alias("name"), F.max(name).alias("other"))
+    clash = F.raise_error(F.lit("two words share one hash")).cast("string")
+    spelled = spelled.select("number", "name.lang", F.when(F.col("name") == F.col("other"), F.col("name.word")).otherwise(clash).alias("word")).checkpoint()
+    totals = singles.join(spelled, F.col("w0") == F.col("number")).groupBy("lang").agg(F.sum("f").alias("n"))
+    # Only frequent words stand in phrases.
+    used = broadcast_if_small(spelled.join(singles.where(F.col("f") >= least), F.col("w0") == F.col("number"), "left_semi"))
     phrases = without_covered(score_phrases(counts))
     for i in range(longest):
-        phrases = phrases.join(spelled.select(F.col("number").alias(f"n{i}"), F.col("word").alias(f"t{i}")), F.get("words", F.lit(i)) == F.col(f"n{i}"), "left")
+        names = [F.col("number").alias(f"n{i}"), F.col("word").alias(f"t{i}"), *([F.col("lang")] if i == 0 else [])]
+        phrases = phrases.join(used.select(*names), F.get("words", F.lit(i)) == F.col(f"n{i}"), "left")
     phrases = phrases.withColumn("phrase", F.concat_ws(" ", *[f"t{i}" for i in range(longest)]))
     best = top_k_per_group(phrases, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], most)
-    return best.join(broadcast_if_small(totals, stored=True), "lang").select(
+    return best.join(broadcast_if_small(totals), "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
