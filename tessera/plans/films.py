@@ -15,12 +15,16 @@ from tessera.functions.text import base_name
 from tessera.operators.aggregates import approx_distinct, tag_count
 from tessera.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from tessera.operators.relational import broadcast_if_small, filter_contains
+from tessera.operators.similarity import similar_items
 from tessera.plans.tables import lines
-from tessera.sources.lines import split_by_arity
+from tessera.session import checkpoint_dir
+from tessera.sources.lines import read_text_dir, split_by_arity
 from tessera.sources.records import Parsed, parse_film_lines, parse_movies, parse_ratings
 from tessera.sources.sinks import TAB, write_text
 
 FANTASY = "Fantasy"
+# Tasks, and so files at least, that share a month of stored ratings.
+RATING_FILES_PER_MONTH = 16
 
 
 def movies(spark: SparkSession, tables_dir: str) -> Parsed:
@@ -227,3 +231,54 @@ def genre_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("_sum"))
     return out.select("genre", "month", F.col("ratings").cast("bigint"),
                       (F.col("_sum") / F.col("ratings")).alias("mean_rating"))
+
+
+def user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, item_id, rating``: the last rating that each user gave each listed movie; at equal times the greatest."""
+    listed = movies(spark, tables_dir).accepted.select("movie_id").distinct()
+    r = ratings(spark, tables_dir).accepted.join(broadcast_if_small(listed), "movie_id", "left_semi")
+    last = F.max(F.struct("rated_at", "rating")).getField("rating")
+    return r.groupBy("user_id", F.col("movie_id").alias("item_id")).agg(last.alias("rating"))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every movie, the k movies that the same users rated most alike."""
+    checkpoint_dir(spark)
+    found = similar_items(user_movie_ratings(spark, tables_dir).checkpoint(), k)
+    return found.select(F.col("item_id").alias("movie_id"), "rank", "similar_id", "similarity", "common_users")
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, similar: int = 5) -> DataFrame:
+    """For every user, the k movies not yet rated that are most similar to those rated highly.
+
+    A movie scores the user's rating times the similarity, summed over all rated movies that list it as similar.
+    """
+    checkpoint_dir(spark)
+    rated = user_movie_ratings(spark, tables_dir).checkpoint()
+    alike = broadcast_if_small(similar_items(rated, similar).select("item_id", "similar_id", "similarity"))
+    scored = rated.join(alike, "item_id").groupBy("user_id", F.col("similar_id").alias("item_id")).agg(
+        F.round(F.sum(F.col("rating") * F.col("similarity")), 7).alias("score"))
+    unseen = scored.join(rated, ["user_id", "item_id"], "left_anti")
+    best = top_k_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("item_id")], k)
+    titles = movies(spark, tables_dir).accepted.groupBy(F.col("movie_id").alias("item_id")).agg(F.max("title").alias("title"))
+    return best.join(broadcast_if_small(titles), "item_id").select("user_id", "rank", F.col("item_id").alias("movie_id"), "title", "score")
+
+
+def store_ratings_by_month(spark: SparkSession, folder: str, output: str, quarantine: str, mode: str = "errorifexists") -> None:
+    """Load a folder of raw film files into a table of ratings, partitioned by the UTC month of rating.
+
+    Every rating keeps the true path of its file below ``folder``. Lines with the four fields of a rating that do
+    not parse go to ``quarantine`` with path and reason. Each month is dealt to tasks by user, so that a month
+    with most of the ratings is written by many.
+    """
+    parsed = parse_ratings(read_text_dir(spark, folder))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / F.lit(86400)).cast("int"))
+    rows = parsed.accepted.select("user_id", "movie_id", "rating", "rated_at", "path", F.trunc(utc_day, "month").alias("month"))
+    rows.repartition("month", F.pmod(F.xxhash64("user_id"), F.lit(RATING_FILES_PER_MONTH))).write.mode(mode).partitionBy("month").parquet(output)
+    parsed.rejected.select("path", "line", "reason").write.mode(mode).parquet(quarantine)
+
+
+def stored_ratings_per_file(spark: SparkSession, store: str) -> DataFrame:
+    """``path, month, ratings`` of a stored ratings table; a filter on the month reads that partition alone."""
+    stored = spark.read.schema("path string, month date").parquet(store)
+    return stored.groupBy("path", "month").agg(F.count(F.lit(1)).alias("ratings"))
