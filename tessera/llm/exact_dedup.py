@@ -15,7 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -71,24 +71,28 @@ def _normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").lower()
 
 
+def _mark(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def fingerprint_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = 62) -> DataFrame:
-    """``id_col, n_bytes, fingerprint, text_sha256`` of every document's normalised text."""
-    schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("n_bytes", LongType()),
+    """``id_col, mark, n_bytes, fingerprint, text_sha256`` of every document; ``mark`` is a hash of id and text as given."""
+    schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("mark", LongType()), StructField("n_bytes", LongType()),
                          StructField("fingerprint", LongType()), StructField("text_sha256", StringType())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, prints, digests = [], [], []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 data = _normalised(value.as_py())
                 sizes.append(len(data))
                 prints.append(fingerprint(data, bits))
                 digests.append(sha256(data).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(digests, pa.string())],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(digests, pa.string())],
                 schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(sign, schema)
+    return docs.select(id_col, _mark(id_col, text_col), text_col).mapInArrow(sign, schema)
 
 
 def _chunks(texts: DataFrame, text_col: str) -> DataFrame:
@@ -120,12 +124,13 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = fingerprint_texts(docs, id_col, text_col, bits).checkpoint()
     key = ["n_bytes", "fingerprint"]
     repeated = signed.where("n_bytes > 0").groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
-    members = signed.join(broadcast_if_small(repeated), key).select(F.col(id_col).alias("member"), *key).distinct()
-    texts = docs.select(id_col, text_col).join(members.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("member")))
+    members = signed.join(broadcast_if_small(repeated), key).select("mark", *key).distinct()
+    # Repeated and null ids meet only their own texts; where few texts are repeated, the others are never shuffled.
+    texts = docs.select(_mark(id_col, text_col).alias("mark"), text_col).join(broadcast_if_small(members), "mark")
     compared = _chunks(texts, text_col).groupBy(*key, "chunk").agg(F.min("content").alias("least"), F.max("content").alias("most"))
     collided = compared.where("least != most").select(key).distinct().withColumn("collided", F.lit(True))
     # Different texts under one fingerprint are told apart by their digests.
-    marked = signed.join(collided, key, "left").withColumn("part", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
+    marked = signed.drop("mark").join(broadcast_if_small(collided), key, "left").withColumn("part", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
     marked = marked.drop("collided").checkpoint()
     groups = marked.groupBy(*key, "part").agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     # Most texts are alone; only real groups take part in the join.

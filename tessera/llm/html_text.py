@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,14 +32,18 @@ DROPPED_TAGS = frozenset("aside button dialog footer form head header menu nav s
 DROPPED_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo "
                           "cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                           "related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+# Words that may stand beside those in a name, as in ``related-posts``; any other word makes it a name of something else.
+NAME_PARTS = frozenset("area articles bar block body bottom box button buttons container content form group icons inner item left links list "
+                       "main message panel policy post posts primary right section secondary site slot stories thread top unit widget wrapper".split())
 # A class that begins with one of these words says something about the layout around it.
 LAYOUT_PREFIXES = frozenset("has hide is no show with without".split())
 # The start of one of these ends an open element of the listed kinds.
 CLOSES = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
           "option": ("option",)}
+# A quote opens a value only right after an equals sign.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|=|[^<>=]+)*+)>", re.I | re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 ARTICLES = frozenset(("article", "main"))
 TABLE_PARTS = frozenset("table tbody td".split())
@@ -66,7 +71,7 @@ class _Mark:
 def _beside(names: str) -> bool:
     """Whether one of the names, such as classes, marks an element as something beside the article."""
     words = [re.findall("[a-z]+", name) for name in names.split()]
-    return any(w and w[0] not in LAYOUT_PREFIXES and DROPPED_NAMES.intersection(w) for w in words)
+    return any(w and w[0] not in LAYOUT_PREFIXES and DROPPED_NAMES.intersection(w) and DROPPED_NAMES.union(NAME_PARTS).issuperset(w) for w in words)
 
 
 class _Element:
@@ -89,7 +94,9 @@ class _Element:
         marked = marked and tag not in ("html", "body", "article", "main")
         if marked and tag not in INLINE:
             self.marks = (*self.marks, _Mark())
-        self.dropped = bool(parent and parent.dropped) or tag in DROPPED_TAGS or (marked and tag in INLINE)
+        # An article's own header holds its headline.
+        headline = tag == "header" and any(_tag(p) in ARTICLES for p in inherited.split(">"))
+        self.dropped = bool(parent and parent.dropped) or (tag in DROPPED_TAGS and not headline) or (marked and tag in INLINE)
         self.link = bool(parent and parent.link) or tag == "a"
 
 
@@ -160,10 +167,20 @@ def _tag(path: str) -> str:
     return path.rpartition(">")[2].partition(".")[0]
 
 
+def _ancestors(path: str) -> list[str]:
+    """The paths around ``path``, from the innermost to '', the whole page."""
+    found = []
+    while path:
+        path = path.rpartition(">")[0]
+        found.append(path)
+    return found
+
+
 def best_path(blocks: list[Block]) -> str:
     """The path of the outermost container that adds article text; '' for the whole page.
 
-    An article or main element with half of the running text is taken as it is. Otherwise the way leads
+    An article or main element with half of the running text is taken as it is; several about as long as the
+    longest are taken together, by the container around them. Otherwise the way leads
     inwards as long as nothing but links and short asides is left outside, and never into a table.
     """
     scores: dict[str, int] = {}
@@ -175,6 +192,11 @@ def best_path(blocks: list[Block]) -> str:
             scores[path] = scores.get(path, 0) + size
             path = path.rpartition(">")[0]
     total = sum(own.values())
+    outer = [p for p in scores if _tag(p) in ARTICLES and not any(_tag(q) in ARTICLES for q in _ancestors(p))]
+    longest = max((scores[p] for p in outer), default=0)
+    several = [p for p in outer if 2 * scores[p] >= longest]
+    if len(several) > 1 and 2 * sum(scores[p] for p in several) >= total:
+        return commonprefix([[*reversed(_ancestors(p))] for p in several])[-1]
     articles = [p for p, s in scores.items() if _tag(p) in ARTICLES and 2 * s >= total]
     if articles:
         return min(articles, key=lambda p: (p.count(">"), -scores[p], p))

@@ -9,12 +9,15 @@ pass, which ends inside a block of documents; every pass takes the blocks in an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
+from tessera.llm.packing import WordTokenizer, default_tokenizer
 from tessera.operators.relational import broadcast_if_small
 from tessera.session import checkpoint_dir
 
@@ -25,9 +28,21 @@ ROUNDS = 4
 UNIT = float(1 << 63)
 
 
-def count_tokens(text: Column) -> Column:
-    """The number of words, at least 1, as the size of a document."""
-    return F.greatest(F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")), F.lit(1)).cast("long")
+def count_tokens(docs: DataFrame, tokenizer: str, text_col: str) -> DataFrame:
+    """``docs`` with ``tokens``, the number of a text's tokens and its end, in place of its text.
+
+    Words would not do: a text without spaces is one word however long it is.
+    """
+    names = [c for c in docs.columns if c != text_col]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordTokenizer.load(tokenizer)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            tokens = [len(words.encode(text or "")) // 4 + 1 for text in texts]
+            yield pa.RecordBatch.from_arrays([*batch.select(names).columns, pa.array(tokens, pa.int64())], [*names, "tokens"])
+
+    return docs.mapInArrow(count, StructType([*[docs.schema[c] for c in names], StructField("tokens", LongType())]))
 
 
 def find_exponent(totals: DataFrame, measure: Callable[[Column, Row], Column], target: float) -> float:
@@ -69,14 +84,11 @@ def mixing_exponent(totals: DataFrame, most_repeats: float | None = None, least_
     return min(1.0, find_exponent(totals, repetition, most_repeats) + CANDIDATES ** -ROUNDS)
 
 
-def schedule(rows: DataFrame, most_repeats: float | None = None, least_entropy: float | None = None) -> DataFrame:
-    """Repeat rows so that their sources reach the mixture's weights; every row is used at least once.
+def plan_repeats(rows: DataFrame, most_repeats: float | None = None, least_entropy: float | None = None) -> DataFrame:
+    """``cut_source, passes, whole, end``: how often each source is used, and the last ticket of its partial pass.
 
-    ``rows`` has ``source``, ``tokens``, a random non-negative ``ticket`` and a ``payload``. Returns
-    ``payload, source, tokens, epoch, place``; sorted by ``place``, from 0 to 1, every stretch of the
-    result has about the mixture's weights.
+    ``rows`` has ``source``, ``tokens`` and a random non-negative ``ticket`` per document, and is stored.
     """
-    checkpoint_dir(rows.sparkSession)
     block = F.shiftright("ticket", 63 - BLOCK_BITS)
     blocks = rows.groupBy("source", block.alias("block")).agg(F.sum("tokens").alias("tokens")).checkpoint()
     totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).checkpoint()
@@ -93,35 +105,56 @@ def schedule(rows: DataFrame, most_repeats: float | None = None, least_entropy:
         broadcast_if_small(last), (F.col("source") == F.col("last_source")) & (F.col("block") == F.col("last_block")))
     used = F.sum("tokens").over(Window.partitionBy("source").orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0))
     ends = inside.withColumn("used", used).where("used <= left").groupBy("source").agg(F.max("ticket").alias("end"))
-    cuts = quotas.join(last, F.col("source") == F.col("last_source"), "left").join(ends, "source", "left").select(
+    return quotas.join(last, F.col("source") == F.col("last_source"), "left").join(ends, "source", "left").select(
         F.col("source").alias("cut_source"), "passes", "whole",
         F.coalesce("end", F.shiftleft(F.col("last_block").cast("long"), 63 - BLOCK_BITS) - 1, F.lit(-1)).alias("end"))
-    joined = rows.join(broadcast_if_small(cuts), F.col("source") == F.col("cut_source"))
+
+
+def repeat_rows(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Every row of ``source, ticket, ...`` once per use, with its ``epoch`` and ``place``.
+
+    Every row is used at least once. Sorted by ``place``, from 0 to 1, every stretch of the result has about the
+    mixture's weights.
+    """
+    joined = rows.join(broadcast_if_small(repeats), F.col("source") == F.col("cut_source"))
     times = F.col("whole") + F.when(F.col("ticket") <= F.col("end"), 1).otherwise(0)
-    repeated = joined.select("payload", "source", "tokens", "ticket", "passes", F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias("epoch"))
+    repeated = joined.select(*rows.columns, "passes", F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias("epoch"))
+    block = F.shiftright("ticket", 63 - BLOCK_BITS)
     order = F.shiftrightunsigned(F.xxhash64(block, "epoch", "source"), 1) / UNIT
     length = F.least(F.col("passes") - F.col("epoch"), F.lit(1.0))
-    return repeated.select("payload", "source", "tokens", "epoch", ((F.col("epoch") + order * length) / F.col("passes")).alias("place"))
+    return repeated.select(*rows.columns, "epoch", ((F.col("epoch") + order * length) / F.col("passes")).alias("place"))
+
 
+def _named(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> list[Column]:
+    """``source`` and ``ticket`` of every document."""
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 1)
+    return [F.coalesce(source_col, F.lit("")).alias("source"), ticket.alias("ticket")]
 
-def _rows(docs: DataFrame, payload: Column, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
-    return docs.select(payload.alias("payload"), F.coalesce(source_col, F.lit("")).alias("source"), count_tokens(F.col(text_col)).alias("tokens"),
-                       F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 1).alias("ticket"))
+
+def _counted(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, tokenizer: str | None) -> DataFrame:
+    """``id, source, ticket, tokens`` of every document, stored, so that texts are tokenised once."""
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), *_named(docs, id_col, text_col, source_col, seed), F.col(text_col).alias("text"))
+    return count_tokens(rows, tokenizer or default_tokenizer(), "text").checkpoint()
 
 
 def mixture_schedule(docs: DataFrame, most_repeats: float | None = None, least_entropy: float | None = None, seed: int = 1,
-                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", tokenizer: str | None = None) -> DataFrame:
     """``id_col, source, tokens, epoch, place``: one row per use of a document in the mixture.
 
-    Null sources count as the source ''; null texts have one token. Equal rows are drawn together.
-    Other columns are ignored; an empty table gives an empty schedule.
+    Null sources count as the source ''; null and empty texts have one token, their end. Equal rows are drawn
+    together. Other columns are ignored; an empty table gives an empty schedule.
     """
-    rows = _rows(docs, F.col(id_col), id_col, text_col, source_col, seed)
-    return schedule(rows, most_repeats, least_entropy).withColumnRenamed("payload", id_col)
+    rows = _counted(docs, id_col, text_col, source_col, seed, tokenizer)
+    return repeat_rows(rows, plan_repeats(rows, most_repeats, least_entropy)).select(F.col("id").alias(id_col), "source", "tokens", "epoch", "place")
 
 
 def mix_documents(docs: DataFrame, most_repeats: float | None = None, least_entropy: float | None = None, seed: int = 1,
-                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often as the mixture uses them."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return schedule(_rows(docs, whole, id_col, text_col, source_col, seed), most_repeats, least_entropy).select("payload.*")
+                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", tokenizer: str | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often as the mixture uses them.
+
+    Null sources, ids and texts are treated as in ``mixture_schedule``; an empty table stays empty.
+    """
+    repeats = plan_repeats(_counted(docs, id_col, text_col, source_col, seed, tokenizer), most_repeats, least_entropy)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_named(docs, id_col, text_col, source_col, seed))
+    return repeat_rows(whole, repeats).select("row.*")

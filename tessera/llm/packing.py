@@ -23,8 +23,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 65_536
-# Distinct words whose ids a worker remembers before it starts afresh.
+# Distinct words whose ids a worker remembers before it starts afresh, and the longest one remembered.
 CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 64
 END_OF_DOCUMENT = b"\0\0\0\0"
 # A single one of these after letters is a unit of its own.
 PUNCTUATION = tuple(".,;:!?")
@@ -57,8 +58,10 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        body, mark = (word[:-1], word[-1:]) if word[-1:] in PUNCTUATION and word[:-1].isalpha() else (word, "")
-        ids = self[word] = self._encode_word(body) + (self[mark] if mark else b"")
+        body, mark = (word[:-1], word[-1:]) if word[-1:] in PUNCTUATION and word[:-1].isalpha() and word[:-1].lower().isalpha() else (word, "")
+        ids = self._encode_word(body) + (self[mark] if mark else b"")
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
         return ids
 
     def _encode_word(self, word: str) -> bytes:

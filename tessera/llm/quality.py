@@ -158,6 +158,11 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that pass the base rules and both comparisons."""
+    """The rows of ``docs``, with all their columns, that pass the base rules and both comparisons.
+
+    Null and empty texts go, rows equal in id, text and language share their fate, null ids included, and an
+    empty table stays empty.
+    """
     dropped = _judged(docs, id_col, text_col, lang_col).where("not kept").select(F.col("key").alias("dropped_key")).distinct()
-    return docs.join(broadcast_if_small(dropped), _document_key(id_col, text_col, lang_col) == F.col("dropped_key"), "left_anti")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _document_key(id_col, text_col, lang_col).alias("row_key"))
+    return whole.join(broadcast_if_small(dropped), F.col("row_key") == F.col("dropped_key"), "left_anti").select("row.*")

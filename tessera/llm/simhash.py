@@ -189,15 +189,17 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int =
                        text_col: str = "text") -> DataFrame:
     """One row of ``docs``, with all its columns, of each group of near duplicates: one with the smallest id.
 
-    Of rows equal in id and text any one stays.
+    Of rows equal in id and text any one stays. Null and empty texts are near duplicates of each other, a null id
+    stays only if its group has no other, and an empty table stays empty.
     """
     mark = F.xxhash64(F.col(id_col), F.col(text_col))
     marked = docs.select(F.struct(F.col(id_col).alias("id"), mark.alias("mark")).alias("document"), F.col(text_col).alias("content"))
     groups = group_near_duplicates(marked, shingle_words, distance, "document", "content")
     dropped = groups.where("document != component_id").select(F.col("document.mark").alias("dropped_mark")).distinct()
-    kept = docs.withColumn("_mark", mark).join(broadcast_if_small(dropped), F.col("_mark") == F.col("dropped_mark"), "left_anti")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), mark.alias("mark"))
+    kept = whole.join(broadcast_if_small(dropped), F.col("mark") == F.col("dropped_mark"), "left_anti")
     # Only rows that occur more than once are shuffled with their texts.
     repeated = broadcast_if_small(groups.where("document = component_id").groupBy(F.col("document.mark").alias("repeated_mark")).count().where(
         "count > 1").select("repeated_mark"))
-    same = F.col("_mark") == F.col("repeated_mark")
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["_mark"])).drop("_mark")
+    same = F.col("mark") == F.col("repeated_mark")
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["mark"])).select("row.*")

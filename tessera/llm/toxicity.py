@@ -22,8 +22,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Labelled documents that the model is fitted on, at most: the first by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
-# Word features that the model keeps, at most: the most certain ones.
-MODEL_FEATURES = 20_000
 FOLDS = 5
 HELD_OUT_FOLD = 0
 CALIBRATION_FOLD = 4
@@ -65,6 +63,7 @@ def maximal_passages(scored: list[tuple[int, float]], neutral: float = NEUTRAL)
     ``scored`` lists the positions and scores of known words; all others score ``neutral``.
     """
     found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    lower: list[int] = []  # per segment, the last earlier one with a lower total before it, or -1
     total, last = 0.0, 0
     for at, score in scored:
         total += neutral * (at - last)
@@ -72,18 +71,19 @@ def maximal_passages(scored: list[tuple[int, float]], neutral: float = NEUTRAL)
         before, total = total, total + score
         if score <= 0:
             continue
-        start, end = at, at + 1
-        skipped: list[tuple[int, int, float, float]] = []
-        while found:
-            if found[-1][2] >= before:
-                skipped.append(found.pop())
-            elif found[-1][3] < total:
-                start, _, before, _ = found.pop()
-                skipped.clear()
-            else:
+        start, previous = at, len(found) - 1
+        while True:
+            while previous >= 0 and found[previous][2] >= before:
+                previous = lower[previous]
+            if previous < 0 or found[previous][3] >= total:
                 break
-        found += reversed(skipped)
-        found.append((start, end, before, total))
+            # The segment reaches back over the earlier one and all between them.
+            start, _, before, _ = found[previous]
+            up = lower[previous]
+            del found[previous:], lower[previous:]
+            previous = up
+        found.append((start, at + 1, before, total))
+        lower.append(previous)
     return [Passage(start, end, after - before) for start, end, before, after in found]
 
 
@@ -129,7 +129,10 @@ def _features(text: Column) -> Column:
 
 
 def learn_log_odds(labelled: DataFrame, text_col: str, label_col: str) -> dict[str, float]:
-    """Log-odds of the features that labelled documents tell apart with certainty."""
+    """Log-odds of the features that labelled documents tell apart with certainty.
+
+    They are words of the bounded number of labelled documents, so their number is bounded too.
+    """
     sizes = labelled.groupBy(label_col).count().collect()
     toxic, clean = (sum(r["count"] for r in sizes if r[label_col] == y) for y in (1, 0))
     if not toxic or not clean:
@@ -145,7 +148,7 @@ def learn_log_odds(labelled: DataFrame, text_col: str, label_col: str) -> dict[s
                 for c, n in (("toxic", toxic), ("clean", clean))]
     certainty = F.sqrt(F.greatest(2 * (surprise[0] + surprise[1]), F.lit(0.0)))
     best = seen.where("toxic > 1 and length(feature) > 1").select("feature", odds.alias("odds"), certainty.alias("certainty"))
-    rows = best.where((F.col("certainty") > LEAST_CERTAINTY) & (F.col("odds") > 1)).orderBy(F.desc("certainty"), "feature").limit(MODEL_FEATURES).collect()
+    rows = best.where((F.col("certainty") > LEAST_CERTAINTY) & (F.col("odds") > 1)).collect()
     return {r["feature"]: r["odds"] for r in rows}
 
 

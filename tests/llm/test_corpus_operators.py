@@ -342,7 +342,7 @@ def test_mixture_uses_every_document_and_meets_its_limit(spark):
     assert {r.doc_id for r in rows} == set(range(800)) and all(0 <= r.place < 1.001 for r in rows)
     own, used = Counter(), Counter()
     for s, t in zip(sources, texts, strict=True):
-        own[s or ""] += max(1, len((t or "").split()))
+        own[s or ""] += len((t or "").split()) + 1
     for r in rows:
         used[r.source] += r.tokens
     assert used["big"] == own["big"] and max(used[s] / own[s] for s in own) <= 3.01
