@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.mixing import mix_documents
 from tessera.llm.packing import pack_documents
-from tessera.llm.quality import keep_good_documents
+from tessera.llm.quality import LEAST_WORDS, keep_good_documents
 from tessera.llm.queries import MOST_REPEATS
 from tessera.llm.simhash import keep_one_per_group
 from tessera.session import scratch_path
@@ -24,8 +24,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat elsewhere; ``n_chars`` still tells the original length."""
-    return drop_repeated_lines(docs)
+    """Documents without lines that repeat elsewhere; ``n_chars`` still tells the original length.
+
+    What is left of a copy can be a scrap, such as its license line. It goes if it is shorter than the quality rules allow.
+    """
+    return drop_repeated_lines(docs, least_words=LEAST_WORDS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
