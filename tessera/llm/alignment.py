@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.llm.line_dedup import small_parts
 from tessera.session import checkpoint_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -41,6 +42,8 @@ PAIRS_AT_ONCE = 1 << 20
 SLICE_PAIRS = 1 << 20
 SLICES_AT_ONCE = 8
 FAN_IN = 16
+# Text that a worker aligns at once.
+BYTES_AT_ONCE = 1 << 20
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -221,7 +224,7 @@ def count_pairs(docs: DataFrame, folder: str, text_col: str = "text") -> DataFra
             seen.clear()
             return rows
 
-        for batch in batches:
+        for batch in small_parts(batches, BYTES_AT_ONCE):
             texts = [units(text) for text in batch.column(0).to_pylist()]
             known, times = remembered(texts), Counter()
             for parts in texts:
@@ -340,7 +343,7 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None, id_col: str = "
                         for f, size, tops, total in zip(found, sizes, *sums, strict=True)]
 
             remembered = Remembered(measure)
-            for batch in batches:
+            for batch in small_parts(batches, BYTES_AT_ONCE):
                 texts, out = [units(text) for text in batch.column(2).to_pylist()], []
                 known = remembered(texts)
                 for parts in texts:

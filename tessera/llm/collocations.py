@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.line_dedup import small_parts
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.relational import BROADCAST_ROWS, broadcast_if_small
 from tessera.session import checkpoint_dir, scratch_path
@@ -27,7 +28,9 @@ LEAST_OCCURRENCES = 10
 COVERED_PERCENT = 50
 MOST_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
+# Words that a worker remembers, and the text that it numbers at once.
 CACHED_WORDS = 1_000_000
+BYTES_AT_ONCE = 1 << 20
 
 
 class WordNumbers(dict):
@@ -55,7 +58,7 @@ def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, WordNumbers] = {}
-        for batch in batches:
+        for batch in small_parts(batches, BYTES_AT_ONCE):
             rows, new = [], []
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 row, found = [], []

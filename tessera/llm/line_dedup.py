@@ -83,11 +83,11 @@ def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.cumsum(counts) - counts
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts whose last column has few enough bytes for a processor's cache, or one row."""
+def small_parts(batches: Iterator[pa.RecordBatch], most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose last column has at most about ``most_bytes``, by default what a processor's cache holds, or one row."""
     for batch in batches:
-        sizes = np.cumsum([0, *pc.binary_length(batch.column(batch.num_columns - 1)).to_pylist()])
-        edges = [0, *(np.flatnonzero(np.diff(sizes[1:] // BYTES_AT_ONCE)) + 1).tolist(), batch.num_rows]
+        sizes = np.cumsum([0, *pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_pylist()])
+        edges = [0, *(np.flatnonzero(np.diff(sizes[1:] // most_bytes)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:], strict=False):
             if a < b:
                 yield batch.slice(a, b - a)
@@ -107,7 +107,7 @@ def line_signatures(lines: DataFrame) -> DataFrame:
     names = ["document", "line_key", *BAND_COLUMNS]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in small_parts(batches):
             hashes, starts = shingle_hashes(part.column(2))
             slots = np.stack([np.minimum.reduceat(hashes * f, starts) for f in SLOT_FACTORS])
             bands = [pa.array((slots[band] * PLACE_FACTORS[:, None]).sum(axis=0).view(np.int64)) for band in BANDS]
@@ -197,7 +197,7 @@ def similar_links(groups: DataFrame, texts: DataFrame, similarity: float) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, keys, labels, sets = None, [], [], []
-        for part in (*_parts(batches), None):
+        for part in (*small_parts(batches), None):
             left, right = [], []
             rows = [(None, None, None)]
             if part is not None:
