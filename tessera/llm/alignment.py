@@ -19,6 +19,7 @@ from collections import ChainMap, Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import sha256
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -69,25 +70,25 @@ def byte_characters() -> dict[str, int]:
 
 def align(text: bytes, a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Aligned | None:
     """Both tokenisations of one text side by side, or None if either does not give back its bytes."""
-    if b"".join([a_bytes[i] for i in a]) != text or b"".join([b_bytes[i] for i in b]) != text:
+    a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
+    if b"".join(a_parts) != text or b"".join(b_parts) != text:
         return None
+    a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
     groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-    a_end, b_end = (len(a_bytes[a[0]]), len(b_bytes[b[0]])) if text else (0, 0)
     while i < len(a):
         links.append(a[i] << 32 | b[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        if step_a:
+        a_end, b_end = a_ends[i], b_ends[j]
+        if a_end < b_end:
             i += 1
-        if step_b:
+        elif b_end < a_end:
             j += 1
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
+        else:
+            i, j = i + 1, j + 1
+            if i == first_a + 1 and j == first_b + 1:
+                groups.append(f"{a[first_a]}|{b[first_b]}")
+            else:
+                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
             first_a, first_b = i, j
-        if i < len(a):
-            if step_a:
-                a_end += len(a_bytes[a[i]])
-            if step_b:
-                b_end += len(b_bytes[b[j]])
     return Aligned(";".join(groups), len(a), len(b), len(groups), links)
 
 
