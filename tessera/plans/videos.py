@@ -71,7 +71,7 @@ def video_pagerank(spark: SparkSession, tables_dir: str, rounds: int = 20, dampi
     """
     checkpoint_dir(spark)
     fields = F.split("line", r"\|")
-    crawled = lines(spark, tables_dir, "video_lines").select(fields[0].alias("video_id"), F.slice(fields, 10, 1_000_000).alias("related"))
+    crawled = lines(spark, tables_dir, "video_lines").select(fields[0].alias("video_id"), F.slice(fields, F.lit(10), F.size(fields)).alias("related"))
     pairs = crawled.select("video_id", F.explode_outer("related").alias("to")).distinct().checkpoint()
     links = pairs.where("video_id != '' and `to` != '' and video_id != `to`").select(F.col("video_id").alias("from"), "to")
     ids = pairs.select("video_id").union(pairs.select("to")).where("video_id != ''").distinct()
