@@ -6,13 +6,14 @@ products and every other file holds codes. Codes compare as exact strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import approx_quantiles
 from tessera.operators.ranking import rank_within_groups
 from tessera.operators.relational import broadcast_if_small, inner_join, lookup_join
 from tessera.plans.tables import lines
+from tessera.session import checkpoint_dir
 from tessera.sources.records import Parsed, parse_catalog_lines, parse_codes, parse_products
 from tessera.sources.sinks import TAB, write_text
 
@@ -122,3 +123,30 @@ def product_price_quartiles_per_code(spark: SparkSession, tables_dir: str) -> Da
     p = products(spark, tables_dir).accepted
     out = approx_quantiles(p, ["code"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_name="products")
     return out.select("code", "products", *[F.col(c).cast("bigint") for c in ("q1", "median", "q3")])
+
+
+def _shortened(code: Column) -> Column:
+    """``code`` and every string that lacks one of its characters: two codes at most one change apart share one of them."""
+    shorter = F.transform(F.sequence(F.lit(0), F.greatest(F.length(code) - 1, F.lit(0))),
+                          lambda i: F.concat(F.substring(code, F.lit(1), i), F.substring(code, i + 2, F.length(code))))
+    return F.array_distinct(F.array_append(shorter, code))
+
+
+def product_code_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``code, suggestion, changes, products``: described codes that an undescribed product code was probably meant to be.
+
+    Spaces around codes and the case of a-z do not matter. ``changes`` counts the characters to insert, delete or replace, at
+    most one; of a code's suggestions, those with the fewest changes stay.
+    """
+    stats = code_stats(spark, tables_dir)
+    plain = F.translate(F.trim("code"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    checkpoint_dir(spark)
+    known = stats.select("code", "products", "code_lines", plain.alias("plain")).checkpoint()
+    unmatched = known.where("code_lines = 0").select("code", "products", "plain", F.explode(_shortened(F.col("plain"))).alias("part"))
+    described = known.where("code_lines > 0").select(F.col("code").alias("suggestion"), F.col("plain").alias("other"),
+                                                     F.explode(_shortened(F.col("plain"))).alias("part"))
+    changes = F.levenshtein("plain", "other")
+    close = unmatched.join(described, "part").withColumn("changes", changes).where("changes <= 1")
+    pairs = close.groupBy("code", "suggestion").agg(F.first("changes").alias("changes"), F.first("products").alias("products"))
+    fewest = F.min("changes").over(Window.partitionBy("code"))
+    return pairs.withColumn("fewest", fewest).where("changes = fewest").drop("fewest")

@@ -1,10 +1,11 @@
-"""Order jobs over the ``orders`` and ``lineitem`` tables. Dates compare by calendar day."""
+"""Order jobs over ``orders``, ``lineitem`` and the customers' tables. Dates compare by calendar day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import broadcast_if_small
 from tessera.operators.timejoins import intervals_around, latest_before
 from tessera.plans.tables import table_path
 
@@ -49,3 +50,31 @@ def orders_to_ship_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.where(earlier).select(
         "point.order_key", F.col("interval.order_key").alias("open_order_key"), "point.customer_key",
         (F.col("interval.last_day") - F.col("point.day")).alias("days_left"))
+
+
+def revenue_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``level, year, region, segment, lines, revenue, customers``: totals for every way to combine the three dimensions.
+
+    ``level`` adds 4 if years are combined, 2 if regions are and 1 if segments are; a combined dimension is null. Lines whose
+    order, customer or region is unknown form groups of their own. ``customers`` is estimated to about one percent.
+    The rows are read once: each finest group keeps a sketch of its customers, and subtotals merge the sketches.
+    """
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(tables_dir, name))
+
+    amount = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    counted = F.when(~F.isnan(amount) & (F.abs(amount) < float("inf")), amount).otherwise(0.0)
+    # Grouped by the key that the orders are joined on: one shuffle serves both.
+    lines = table("lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.count(F.lit(1)).alias("lines"), F.sum(counted).alias("revenue"))
+    regions = table("nation").join(table("region"), F.col("n_regionkey") == F.col("r_regionkey"), "left")
+    places = broadcast_if_small(regions.select(F.col("n_nationkey").alias("c_nationkey"), F.col("r_name").alias("region")))
+    customers = table("customer").join(places, "c_nationkey", "left").select(
+        F.col("c_custkey").alias("o_custkey"), "region", F.col("c_mktsegment").alias("segment"))
+    orders = table("orders").select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("year"))
+    placed = lines.join(orders, "o_orderkey", "left").join(customers, "o_custkey", "left")
+    finest = placed.groupBy("year", "region", "segment").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.hll_sketch_agg("o_custkey", 14).alias("sketch"))
+    return finest.cube("year", "region", "segment").agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")).select(
+            "level", "year", "region", "segment", "lines", "revenue", "customers")

@@ -1,4 +1,4 @@
-"""Fleet jobs over ``trip_lines``: totals per region and weekday, or per region and month."""
+"""Fleet jobs over ``trip_lines``: totals per region and weekday or month, vehicle use, unusual days."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start
 from tessera.operators.aggregates import weekday_totals
+from tessera.operators.quantiles import exact_quantiles
 from tessera.plans.tables import lines
 from tessera.sources.records import Parsed, parse_trips
 from tessera.sources.sinks import TAB, write_text
@@ -75,3 +76,29 @@ def region_weekday_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     region_total = F.sum("trips").over(Window.partitionBy("region"))
     share = F.when(region_total != 0, F.col("trips") / region_total)
     return totals.select("region", "day", "trips", share.alias("share"))
+
+
+def fleet_use_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``region, lines, median, p90, p99`` of daily trips per vehicle; the whole fleet has a null region.
+
+    All three are values that occur, not interpolated. Lines without vehicles have no such value.
+    """
+    used = trips(spark, tables_dir).accepted.where("vehicles > 0")
+    groups = F.explode(F.array("region", F.lit(None).cast("string")))
+    values = used.select(groups.alias("key"), (F.col("trips") / F.col("vehicles")).alias("value"))
+    found = exact_quantiles(values, [50, 90, 99])
+    columns = [F.max(F.when(F.col("percent") == p, F.col("value"))).alias(name) for p, name in ((50, "median"), (90, "p90"), (99, "p99"))]
+    return found.groupBy(F.col("key").alias("region"), F.col("rows").alias("lines")).agg(*columns)
+
+
+def unusual_trip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``region, day, trips, mean_before, sd_before``: days whose trips stand out from the region's 28 days before.
+
+    A day stands out if it is more than three standard deviations off the mean of at least seven earlier days with lines.
+    """
+    daily = trips(spark, tables_dir).accepted.groupBy("region", F.col("trip_date").alias("day")).agg(F.sum("trips").alias("trips"))
+    before = Window.partitionBy("region").orderBy(F.unix_date("day")).rangeBetween(-28, -1)
+    measured = daily.select("region", "day", "trips", F.count(F.lit(1)).over(before).alias("days"), F.mean("trips").over(before).alias("mean_before"),
+                            F.stddev_pop("trips").over(before).alias("sd_before"))
+    unusual = (F.col("days") >= 7) & (F.abs(F.col("trips") - F.col("mean_before")) > 3 * F.col("sd_before"))
+    return measured.where(unusual).drop("days")
