@@ -11,12 +11,13 @@ components. Connected components of the similar ones keep one line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,9 +29,11 @@ SHINGLE_CHARACTERS = 5
 SIMILARITY = 0.8
 GRID = 5
 SLOTS = GRID * GRID
-# The grid's columns and its diagonals of two slopes: no two bands share more than one slot.
-BANDS = [[GRID * i + (slope * i + j) % GRID for i in range(GRID)] for slope in range(3) for j in range(GRID)]
-BAND_COLUMNS = [f"band{i}" for i in range(len(BANDS))]
+# The grid's columns and its diagonals of two slopes, as a column for each row: no two bands share more than one slot.
+BANDS = [[(slope * i + j) % GRID for i in range(GRID)] for slope in range(3) for j in range(GRID)]
+# A slot keeps 12 bits, so that a row of the grid, and a band, is one number.
+SLOT_BITS = 12
+ROW_COLUMNS = [f"row{i}" for i in range(GRID)]
 # Lines of one band that are compared with each other at once.
 LINES_AT_ONCE = 1024
 # One in this many lines tells which bands are huge; those are dealt to many tasks before they are counted.
@@ -39,10 +42,10 @@ HUGE_BAND = 1_000_000
 SHARES = 997
 # One order of a band's lines per hub: exclusive-or with a fixed random number.
 REORDERINGS = [hash_ * 0x9E3779B97F4A7C15 % 2**63 for hash_ in range(1, 10)]
-# Odd random multipliers: one per character of a shingle, one to mix its hash, one per slot and one per place in a band.
-WEIGHTS, MIXER, SLOT_FACTORS, PLACE_FACTORS = np.split(
-    np.random.RandomState(1).randint(0, 2**64, SHINGLE_CHARACTERS + 1 + SLOTS + GRID, np.uint64) | np.uint64(1),
-    np.cumsum([SHINGLE_CHARACTERS, 1, SLOTS]))
+# Odd random multipliers: one per character of a shingle, one to mix its hash and one per slot.
+WEIGHTS, MIXER, SLOT_FACTORS = np.split(
+    np.random.RandomState(1).randint(0, 2**64, SHINGLE_CHARACTERS + 1 + SLOTS, np.uint64) | np.uint64(1),
+    np.cumsum([SHINGLE_CHARACTERS, 1]))
 # The bytes of a four-byte window that belong to a character of 0 to 4 bytes.
 CHARACTER_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 BYTES_AT_ONCE = 1 << 17
@@ -100,22 +103,35 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
-    """``line_key``, a hash of each of its signature's bands, the document that keeps it and how often it occurs.
+    """``line_key``, the rows of its signature's grid, the document that keeps it and how often it occurs.
 
     Lines without a word have no row.
     """
-    names = ["document", "line_key", *BAND_COLUMNS]
+    names = ["document", "line_key", *ROW_COLUMNS]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches):
             hashes, starts = shingle_hashes(part.column(2))
             slots = np.stack([np.minimum.reduceat(hashes * f, starts) for f in SLOT_FACTORS])
-            bands = [pa.array((slots[band] * PLACE_FACTORS[:, None]).sum(axis=0).view(np.int64)) for band in BANDS]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *bands], names)
+            # Middle bits: the first ones of a minimum are mostly zero.
+            kept = (slots >> np.uint64(20) & np.uint64(2**SLOT_BITS - 1)).astype(np.int64).reshape(GRID, GRID, -1)
+            grid = (kept << SLOT_BITS * np.arange(GRID)[:, None]).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *map(pa.array, grid)], names)
 
     signed = lines.where(HAS_WORD).select("document", "line_key", "line").mapInArrow(
         sign, ", ".join(f"{name} long" for name in names))
-    return signed.groupBy("line_key").agg(*[F.min(b).alias(b) for b in BAND_COLUMNS], F.min("document").alias("keeper"), F.count(F.lit(1)).alias("times"))
+    return signed.groupBy("line_key").agg(*[F.min(r).alias(r) for r in ROW_COLUMNS], F.min("document").alias("keeper"), F.count(F.lit(1)).alias("times"))
+
+
+def _band(columns: list[int]) -> Column:
+    """The slots in these columns, one of each row of the grid, as one number."""
+    slots = [F.shiftright(F.col(row), SLOT_BITS * at).bitwiseAND(F.lit(2**SLOT_BITS - 1)) for row, at in zip(ROW_COLUMNS, columns, strict=True)]
+    return reduce(Column.bitwiseOR, [F.shiftleft(slot, SLOT_BITS * i) for i, slot in enumerate(slots)])
+
+
+def line_bands(signatures: DataFrame) -> DataFrame:
+    """``line_key, band``: every band of every signature."""
+    return signatures.select("line_key", F.explode(F.array(*[_band(b) for b in BANDS])).alias("band"))
 
 
 def shared_bands(signatures: DataFrame) -> DataFrame:
@@ -124,13 +140,10 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
     All lines meet in one shuffle by band, which is counted and filtered where it arrives. A band that
     every 64th line shows to be huge is dealt to many tasks; such a band is shared in each of them.
     """
-    def banded(rows: DataFrame) -> DataFrame:
-        return rows.select("line_key", F.explode(F.array(*BAND_COLUMNS)).alias("band"))
-
-    sampled = banded(signatures.where(F.pmod("line_key", F.lit(SAMPLED)) == 0)).groupBy("band").count()
+    sampled = line_bands(signatures.where(F.pmod("line_key", F.lit(SAMPLED)) == 0)).groupBy("band").count()
     huge = broadcast_if_small(sampled.where(F.col("count") * SAMPLED > HUGE_BAND).select(F.col("band").alias("huge")))
     share = F.when(F.col("huge").isNotNull(), F.pmod("line_key", F.lit(SHARES))).otherwise(0)
-    dealt = banded(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share")).repartition("band", "share")
+    dealt = line_bands(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share")).repartition("band", "share")
     several = dealt.groupBy("band", "share").count().where("count > 1").select("band", "share")
     return dealt.join(several.hint("shuffle_hash"), ["band", "share"], "left_semi").select("band", "line_key")
 

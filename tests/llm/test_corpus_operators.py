@@ -13,6 +13,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -304,7 +305,7 @@ def test_similar_lines_within_large_bands_lose_no_link(spark):
         lines.append(" ".join(changed))
     lines = line_dedup._lines(documents(spark, lines), "doc_id", "text")
     signatures = line_dedup.line_signatures(lines)
-    bands = {r.line_key: {r[b] for b in line_dedup.BAND_COLUMNS} for r in signatures.collect()}
+    bands = {r.line_key: set(r.bands) for r in line_dedup.line_bands(signatures).groupBy("line_key").agg(F.collect_set("band").alias("bands")).collect()}
     shingles = {r.line_key: _five_characters(r.line) for r in lines.collect()}
     root = {k: k for k in bands}
     for a, b in combinations(bands, 2):
