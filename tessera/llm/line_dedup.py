@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -143,9 +143,10 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
     sampled = line_bands(signatures.where(F.pmod("line_key", F.lit(SAMPLED)) == 0)).groupBy("band").count()
     huge = broadcast_if_small(sampled.where(F.col("count") * SAMPLED > HUGE_BAND).select(F.col("band").alias("huge")))
     share = F.when(F.col("huge").isNotNull(), F.pmod("line_key", F.lit(SHARES))).otherwise(0)
-    dealt = line_bands(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share")).repartition("band", "share")
-    several = dealt.groupBy("band", "share").count().where("count > 1").select("band", "share")
-    return dealt.join(several.hint("shuffle_hash"), ["band", "share"], "left_semi").select("band", "line_key")
+    dealt = line_bands(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share"))
+    group = Window.partitionBy("band", "share")
+    several = F.min("line_key").over(group) != F.max("line_key").over(group)
+    return dealt.withColumn("several", several).where("several").select("band", "line_key")
 
 
 def band_groups(shared: DataFrame) -> DataFrame:
