@@ -51,6 +51,9 @@ def intervals_around(points: DataFrame, intervals: DataFrame) -> DataFrame:
     whole numbers. An interval is cut into the fewest aligned blocks of 1, 2, 4, ... units, at most two of each size,
     and a point lies in one block of each size. So both meet by equality of key, size and block, exactly once, however
     long the interval. Rows with a null key or time, and empty intervals, are in no pair.
+
+    The sides are many times larger than Spark estimates them, which leaves out the rows that a list gives. So the
+    join is told to sort both; otherwise it may send one of them whole to the driver and to every task.
     """
     proper = intervals.where("key is not null and first < end")
     longest = proper.agg(F.max(F.col("end") - F.col("first"))).first()[0] or 0
@@ -62,4 +65,4 @@ def intervals_around(points: DataFrame, intervals: DataFrame) -> DataFrame:
     dealt = bounds.select("key", "interval", "size", F.explode(F.array_compact(blocks)).alias("block"))
     lying = points.where("key is not null and at is not null").select("key", "at", "point", levels.alias("size")).select(
         "key", "point", "size", _shifted(F.col("at"), F.col("size"), False).alias("block"))
-    return lying.join(dealt, ["key", "size", "block"]).select("point", "interval")
+    return lying.hint("merge").join(dealt, ["key", "size", "block"]).select("point", "interval")

@@ -108,6 +108,13 @@ def test_intervals_around_points(spark):
     assert Counter(map(tuple, pairs.collect())) == expected
 
 
+def test_points_and_intervals_are_never_broadcast(spark):
+    points = spark.range(50).selectExpr("id % 5 as key", "cast(id as int) as at", "id as point")
+    intervals = spark.range(50).selectExpr("id % 5 as key", "cast(id as int) as first", "cast(id + 9 as int) as end", "id as interval")
+    plan = intervals_around(points, intervals)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _day(value):
     return value and value.date()
 
