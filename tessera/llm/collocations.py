@@ -1,8 +1,8 @@
 """Mine phrases whose words occur together more often than their parts explain.
 
-The mining is relational. Every word occurrence is a row, in order of document and position, and is stored.
-A relation of longer word runs comes from merging a shorter one with itself where two runs follow each other
-by one position. Runs are counted by group; only occurrences of frequent ones are joined on to the next length.
+Each document's words are stored in order, as numbers. Runs of words are counted by group, length after
+length. A run can only be frequent if the shorter runs inside are; bitmaps of the frequent ones of each length
+tell every task which runs to count, so that rare runs, by far the most, are hardly ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ UNKNOWN_LANGUAGE = "und"
 # Words that a worker remembers, and the text that it numbers at once.
 CACHED_WORDS = 1_000_000
 BYTES_AT_ONCE = 1 << 20
+DOCUMENTS_AT_ONCE = 1000
+# Bits of a run's key, by which runs are counted first, and those of them that a filter distinguishes.
+KEY_BITS = 40
+FILTER_BITS = 27
+RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordNumbers(dict):
@@ -85,47 +91,71 @@ def _words(length: int) -> list[str]:
     return [f"w{i}" for i in range(length)]
 
 
-def extend_runs(runs: DataFrame, length: int) -> DataFrame:
-    """Merge runs of ``length`` words with themselves: those that begin one position later add their last word.
+def frequent_filter(keys: DataFrame, column: str) -> Broadcast:
+    """A bitmap of the first bits of the given run keys, for all tasks: it holds each of them, and by chance some others."""
+    place = f"shiftright({column}, {KEY_BITS - FILTER_BITS}) + 1"
+    parts = keys.groupBy(F.expr(f"bitmap_bucket_number({place})").alias("part")).agg(
+        F.expr(f"bitmap_construct_agg(bitmap_bit_position({place}))").alias("bits")).collect()
+    bitmap = np.zeros(2**FILTER_BITS // 8, np.uint8)
+    for part, bits in parts:
+        bitmap[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
 
-    ``runs`` has ``document, position`` and one column per word, ordered by document and position.
+
+def likely_runs(words: np.ndarray, length: int, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``length`` words begin, and their keys, if the filters hold them and all shorter runs inside.
+
+    ``filters`` has one bitmap for each length, from 1 on; it may end before ``length``.
+    """
+    spread = words.view(np.uint64) << np.uint64(1)
+    hashes, begins = spread, words != 0
+    for n in range(1, length + 1):
+        if n > 1:
+            hashes = hashes[:-1] * RUN_FACTOR + spread[n - 1:]
+            begins = begins[:-1] & begins[1:]
+        if n <= len(filters):
+            at = np.flatnonzero(begins)
+            places = hashes[at] >> np.uint64(64 - FILTER_BITS)
+            begins[at] = filters[n - 1][places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
+    at = np.flatnonzero(begins)
+    return at, (hashes[at] >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+
+
+def count_runs(occurrences: DataFrame, length: int, least: int, filters: list[Broadcast]) -> DataFrame:
+    """``w0, w1, ..., f`` of all runs of ``length`` words that occur ``least`` times; adds their filter to ``filters``.
+
+    Most different runs are rare. So short keys are counted first, and only runs whose key is frequent are
+    shuffled and counted by their words.
     """
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            both = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks()
-            last = batch.slice(batch.num_rows - 1) if batch.num_rows else last
-            if both.num_rows < 2:
-                continue
-            document, position = both.column("document").to_numpy(), both.column("position").to_numpy()
-            adjacent = pa.array((document[1:] == document[:-1]) & (position[1:] == position[:-1] + 1))
-            joined = both.slice(0, both.num_rows - 1).append_column(f"w{length}", both.column(f"w{length - 1}").slice(1))
-            yield from joined.filter(adjacent).to_batches()
-
-    return runs.mapInArrow(merge, f"document long, position int, {', '.join(f'{w} long' for w in _words(length + 1))}")
-
-
-def frequent_runs(runs: DataFrame, counts: DataFrame, length: int) -> DataFrame:
-    """The occurrences of counted runs, still in order; ``counts`` must be stored."""
-    key = _words(length)
-    wanted = counts.select(*key)
-    if wanted.count() <= BROADCAST_ROWS:
-        return runs.join(F.broadcast(wanted), key, "left_semi").select(*runs.columns)
-    return runs.join(wanted, key, "left_semi").select(*runs.columns).repartition("document").sortWithinPartitions("document", "position")
+    def select(keys_only: bool, known: list[Broadcast]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bitmaps = [f.value for f in known]
+            for batch in batches:
+                for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                    words = batch.column(0).slice(start, DOCUMENTS_AT_ONCE).flatten().to_numpy(zero_copy_only=False)
+                    if len(words) < length:
+                        continue
+                    at, keys = likely_runs(words, length, bitmaps)
+                    columns = [keys] if keys_only else [words[at + i] for i in range(length)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key"] if keys_only else _words(length))
+
+        return run
+
+    count = F.count(F.lit(1)).alias("f")
+    keys = occurrences.select("words").mapInArrow(select(True, list(filters)), "key long").groupBy("key").agg(count)
+    filters.append(frequent_filter(keys.where(F.col("f") >= least), "key"))
+    runs = occurrences.select("words").mapInArrow(select(False, list(filters)), ", ".join(f"{w} long" for w in _words(length)))
+    return runs.groupBy(*_words(length)).agg(count).where(F.col("f") >= least).checkpoint()
 
 
 def count_phrases(occurrences: DataFrame, longest: int = LONGEST, least: int = LEAST_OCCURRENCES) -> tuple[DataFrame, DataFrame]:
     """``words, f`` of all runs of up to ``longest`` words that occur ``least`` times, and ``w0, f`` of all single words."""
-    numbered = occurrences.select(F.monotonically_increasing_id().alias("document"), "words")
-    runs = numbered.select("document", F.posexplode("words").alias("position", "w0")).where("w0 != 0")
-    found = []
-    singles = runs.groupBy("w0").agg(F.count(F.lit(1)).alias("f")).checkpoint()
-    for length in range(1, longest + 1):
-        counted = singles if length == 1 else runs.groupBy(*_words(length)).agg(F.count(F.lit(1)).alias("f"))
-        counted = counted.where(F.col("f") >= least).checkpoint()
-        found.append(counted.select(F.array(*_words(length)).alias("words"), "f"))
-        if length < longest:
-            runs = extend_runs(frequent_runs(runs, counted, length), length)
+    singles = occurrences.select(F.explode("words").alias("w0")).where("w0 != 0").groupBy("w0").agg(F.count(F.lit(1)).alias("f")).checkpoint()
+    frequent = singles.where(F.col("f") >= least)
+    found = [frequent.select(F.array("w0").alias("words"), "f")]
+    filters = [frequent_filter(frequent.select(F.shiftright("w0", 63 - KEY_BITS).alias("key")), "key")]
+    for length in range(2, longest + 1):
+        found.append(count_runs(occurrences, length, least, filters).select(F.array(*_words(length)).alias("words"), "f"))
     return reduce(DataFrame.union, found), singles
 
 
@@ -175,7 +205,7 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_OCC
     spelled = spelled.select("number", "name.lang", F.when(F.col("name") == F.col("other"), F.col("name.word")).otherwise(clash).alias("word")).checkpoint()
     totals = singles.join(spelled, F.col("w0") == F.col("number")).groupBy("lang").agg(F.sum("f").alias("n"))
     # Only frequent words stand in phrases.
-    used = broadcast_if_small(spelled.join(singles.where(F.col("f") >= least), F.col("w0") == F.col("number"), "left_semi"))
+    used = broadcast_if_small(spelled.join(singles.where(F.col("f") >= least), F.col("w0") == F.col("number"), "left_semi"), BROADCAST_ROWS)
     phrases = without_covered(score_phrases(counts))
     for i in range(longest):
         names = [F.col("number").alias(f"n{i}"), F.col("word").alias(f"t{i}"), *([F.col("lang")] if i == 0 else [])]

@@ -104,11 +104,20 @@ def test_phrases_match_a_direct_version(spark, monkeypatch, longest):
     docs = spark.createDataFrame([(t, lang, 1) for t, lang in rows], "text string, lang string, rank int").repartition(3)
     expected = _expected_phrases(rows, longest, 3, 20)
     assert {tuple(r) for r in collocations.mine_phrases(docs, longest, 3, 20).collect()} == expected
-    # Too many frequent runs to broadcast: occurrences are shuffled and put in order again.
+    # Too many frequent words to broadcast.
     monkeypatch.setattr(collocations, "BROADCAST_ROWS", 0)
     assert {tuple(r) for r in collocations.mine_phrases(docs, longest, 3, 20).collect()} == expected
 
 
+def test_only_runs_of_frequent_words_are_counted(spark):
+    words = np.array([7 << 40, 8 << 40, 9 << 40, 7 << 40, 8 << 40, 0, 7 << 40])
+    frequent = spark.createDataFrame([(7 << 17,), (8 << 17,)], "key long")
+    filters = [collocations.frequent_filter(frequent, "key").value]
+    assert collocations.likely_runs(words, 2, [])[0].tolist() == [0, 1, 2, 3]
+    at, keys = collocations.likely_runs(words, 2, filters)
+    assert at.tolist() == [0, 3] and keys[0] == keys[1]
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
