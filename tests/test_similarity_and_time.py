@@ -6,9 +6,10 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tessera.operators.similarity import similar_items
+from tessera.operators.similarity import round_half_up, similar_items
 from tessera.operators.timejoins import intervals_around, latest_before
 from tessera.plans import digits, films, orders
 
@@ -70,6 +71,18 @@ def test_a_user_who_rated_everything_is_split(spark):
         assert {tuple(r) for r in similar_items(rows, 5, at_once).collect()} == {(a, k, b, s, n) for a, k, b, s, n in _similar(rated, 5)}
 
 
+def test_pairs_of_items_are_not_shuffled(spark):
+    rows = spark.range(100).selectExpr("id % 3 as user_id", "id as item_id", "1.0D as rating")
+    plan = similar_items(rows, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
+def test_similarities_round_like_sql(spark):
+    values = [0.1234565, 0.9999995, 1.0000005, 0.5, -0.1234565, 2 / 3, 0.0, *(i / 2e6 for i in range(1, 400, 7))]
+    expected = [r.x for r in spark.createDataFrame(list(enumerate(values)), "i int, v double").orderBy("i").selectExpr("round(v, 6) as x").collect()]
+    assert round_half_up(np.array(values)).tolist() == expected
+
+
 def test_ratings_are_stored_by_month(spark, scratch):
     folder = scratch / "raw films 5%20+" / "ratings"
     folder.mkdir(parents=True)
