@@ -6,15 +6,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import IntegerType
 
 # Added to both counts of a cell, so that a cell never seen filled does not rule a label out.
 SMOOTHING = 1.0
+# Rows whose cells are turned into numbers at once.
+ROWS_AT_ONCE = 500
+
+
+def filled_cells(rows: DataFrame, features: str = "features") -> DataFrame:
+    """Replace each feature by whether it is above 0, which is all that the classifier looks at: a bit instead of eight bytes."""
+    return rows.withColumn(features, F.transform(features, lambda x: x > 0))
 
 
 def centre_bitmaps(rows: DataFrame, width: int, features: str = "features") -> DataFrame:
     """Move each row-major bitmap so that its filled cells balance around the middle; what leaves one side enters the other."""
-    @F.pandas_udf(ArrayType(DoubleType()))
+    @F.pandas_udf(rows.schema[features].dataType)
     def centred(vectors: pd.Series) -> pd.Series:
         def move(vector: np.ndarray) -> np.ndarray:
             grid = np.reshape(vector, (-1, width))
@@ -36,7 +43,7 @@ def fit_cells(rows: DataFrame, label: str = "label", features: str = "features")
     different inputs can be added up label by label.
     """
     cells = rows.select(label, F.posexplode(features).alias("cell", "value"))
-    counted = cells.groupBy(label, "cell").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value") > 0).alias("filled"))
+    counted = cells.groupBy(label, "cell").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").cast("double") > 0).alias("filled"))
     ordered = F.sort_array(F.collect_list(F.struct("cell", "filled")))
     return counted.groupBy(label).agg(F.max("rows").alias("rows"), ordered.getField("filled").alias("filled"))
 
@@ -57,8 +64,11 @@ def classify_cells(rows: DataFrame, model: DataFrame, label: str = "label", feat
 
     @F.pandas_udf(IntegerType())
     def predict(vectors: pd.Series) -> pd.Series:
-        cells = np.stack(vectors.to_list()) > 0 if len(vectors) else np.zeros((0, len(weights)))
-        # Rounded, as the last digits depend on which rows are multiplied together.
-        return pd.Series(labels[np.round(cells @ weights + start, 6).argmax(axis=1)], dtype="int32")
+        found = [np.array([], int)]
+        for at in range(0, len(vectors), ROWS_AT_ONCE):
+            cells = np.stack(vectors.iloc[at:at + ROWS_AT_ONCE].to_list()) > 0
+            # Rounded, as the last digits depend on which rows are multiplied together.
+            found.append(labels[np.round(cells @ weights + start, 6).argmax(axis=1)])
+        return pd.Series(np.concatenate(found), dtype="int32")
 
     return rows.withColumn(out, predict(features))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tessera.operators.classification import centre_bitmaps, filled_cells, fit_cells
 from tessera.operators.similarity import round_half_up, similar_items
 from tessera.operators.timejoins import intervals_around, latest_before
 from tessera.plans import digits, films, orders
@@ -102,6 +103,13 @@ def test_stored_digit_model_is_accurate(spark, data):
     assert len(rows) > 50 and sum(r.label == r.predicted for r in rows) >= 0.7 * len(rows)
 
 
+def test_the_digit_model_sends_bits_instead_of_numbers(spark):
+    rows = filled_cells(spark.createDataFrame([(1, [0.0, 2.5, -1.0, 0.0])], "label int, features array<double>"))
+    centred = centre_bitmaps(rows, 2)
+    assert centred.schema["features"].dataType.simpleString() == "array<boolean>"
+    assert sum(centred.first().features) == 1 and sum(fit_cells(centred).first().filled) == 1
+
+
 def test_latest_fact_before_each_moment(spark):
     facts = [(k, t, v) for k in (1, 2, 3) for t in range(0, 400, k * 3) for v in (t * 7 % 5, t % 3)] + [(None, 1, 1), (1, None, 1), (1, 2, None)]
     moments = [(k, t, i) for i, (k, t) in enumerate([(k, t) for k in (1, 1, 2, 4, None) for t in range(-2, 900)] + [(1, None)] * 3)]
