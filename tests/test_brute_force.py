@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from tessera.operators import neighbors
 from tessera.plans import digits, points
 from tessera.plans.reference_sql import reference_sql
 from tests.helpers import duck_views
@@ -94,3 +98,17 @@ def test_bitmaps_and_scaling(spark, data, folder):
         assert np.allclose(got_scaled[i], row)
     st = sorted((r.pos, r.minimum, r.range) for r in stats.collect())
     assert [s[1] for s in st] == mn.tolist() and [s[2] for s in st] == rg.tolist()
+
+
+def test_only_some_distances_of_a_block_are_held_at_once():
+    rng = np.random.default_rng(3)
+    q, t = rng.integers(0, 2, (1000, 8)).astype(float), rng.integers(0, 2, (2000, 8)).astype(float)
+    queries = pd.DataFrame({"query_id": [f"q{i:04d}" for i in range(len(q))], "qf": list(q)})
+    train = pd.DataFrame({"train_id": [f"t{i:04d}" for i in range(len(t))], "label": np.zeros(len(t), np.int32), "tf": list(t)})
+    tracemalloc.start()
+    found = neighbors._local_top_k(3)(None, queries, train)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(q) * len(t) / 2
+    direct = np.argsort(((q[:, None] - t) ** 2).sum(axis=2), axis=1, kind="stable")[:, :3]
+    assert found["train_id"].tolist() == [f"t{i:04d}" for i in direct.ravel()]
