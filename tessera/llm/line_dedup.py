@@ -27,13 +27,14 @@ from tessera.session import checkpoint_dir
 
 SHINGLE_CHARACTERS = 5
 SIMILARITY = 0.8
-GRID = 5
-SLOTS = GRID * GRID
-# The grid's columns and its diagonals of two slopes, as a column for each row: no two bands share more than one slot.
-BANDS = [[(slope * i + j) % GRID for i in range(GRID)] for slope in range(3) for j in range(GRID)]
-# A slot keeps 12 bits, so that a row of the grid, and a band, is one number.
-SLOT_BITS = 12
-ROW_COLUMNS = [f"row{i}" for i in range(GRID)]
+# Six slots in a band: with fewer, lines of one language share bands by chance, ever more of them in a larger corpus.
+GRID_ROWS, GRID_COLUMNS = 6, 8
+SLOTS = GRID_ROWS * GRID_COLUMNS
+# The grid's columns and its diagonals, as a column for each row: no two bands share more than one slot.
+BANDS = [[(slope * i + j) % GRID_COLUMNS for i in range(GRID_ROWS)] for slope in range(2) for j in range(GRID_COLUMNS)]
+# A slot keeps a byte, so that a row of the grid, and a band, is one number.
+SLOT_BITS = 8
+ROW_COLUMNS = [f"row{i}" for i in range(GRID_ROWS)]
 # Lines of one band that are compared with each other at once.
 LINES_AT_ONCE = 1024
 # One in this many lines tells which bands are huge; those are dealt to many tasks before they are counted.
@@ -112,10 +113,11 @@ def line_signatures(lines: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches):
             hashes, starts = shingle_hashes(part.column(2))
-            slots = np.stack([np.minimum.reduceat(hashes * f, starts) for f in SLOT_FACTORS])
-            # Middle bits: the first ones of a minimum are mostly zero.
-            kept = (slots >> np.uint64(20) & np.uint64(2**SLOT_BITS - 1)).astype(np.int64).reshape(GRID, GRID, -1)
-            grid = (kept << SLOT_BITS * np.arange(GRID)[:, None]).sum(axis=1)
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            slots = np.stack([np.minimum.reduceat(short * f, starts) for f in SLOT_FACTORS.astype(np.uint32)])
+            # Low bits: the first ones of a minimum are mostly zero.
+            kept = (slots >> np.uint32(4)).astype(np.uint8).reshape(GRID_ROWS, GRID_COLUMNS, -1)
+            grid = np.ascontiguousarray(kept.transpose(0, 2, 1)).view("<i8")[:, :, 0]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *map(pa.array, grid)], names)
 
     signed = lines.where(HAS_WORD).select("document", "line_key", "line").mapInArrow(
@@ -141,10 +143,12 @@ def shared_bands(signatures: DataFrame) -> DataFrame:
     every 64th line shows to be huge is dealt to many tasks; such a band is shared in each of them.
     """
     sampled = line_bands(signatures.where(F.pmod("line_key", F.lit(SAMPLED)) == 0)).groupBy("band").count()
-    huge = broadcast_if_small(sampled.where(F.col("count") * SAMPLED > HUGE_BAND).select(F.col("band").alias("huge")))
-    share = F.when(F.col("huge").isNotNull(), F.pmod("line_key", F.lit(SHARES))).otherwise(0)
-    dealt = line_bands(signatures).join(huge, F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share"))
-    group = Window.partitionBy("band", "share")
+    huge = sampled.where(F.col("count") * SAMPLED > HUGE_BAND).select(F.col("band").alias("huge")).checkpoint()
+    dealt, group = line_bands(signatures), Window.partitionBy("band")
+    if not huge.isEmpty():
+        share = F.when(F.col("huge").isNotNull(), F.pmod("line_key", F.lit(SHARES))).otherwise(0)
+        dealt = dealt.join(broadcast_if_small(huge, stored=True), F.col("band") == F.col("huge"), "left").select("band", "line_key", share.alias("share"))
+        group = Window.partitionBy("band", "share")
     several = F.min("line_key").over(group) != F.max("line_key").over(group)
     return dealt.withColumn("several", several).where("several").select("band", "line_key")
 
@@ -172,6 +176,14 @@ def line_texts(groups: DataFrame, signatures: DataFrame, lines: DataFrame) -> Da
     return found.groupBy("line_key").agg(F.first("line").alias("line"))
 
 
+def distinct_sorted(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in order, as ``np.unique`` gives them, in a fifth of its time; sorts ``hashes`` in place."""
+    hashes.sort()
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def connecting_links(sets: list[np.ndarray], labels: list[int], similarity: float) -> list[tuple[int, int]]:
     """Links, as positions, that connect the sorted shingle sets as all similar pairs would.
 
@@ -227,7 +239,7 @@ def similar_links(groups: DataFrame, texts: DataFrame, similarity: float) -> Dat
                 if line is not None:
                     keys.append(line[0])
                     labels.append(line[1])
-                    sets.append(np.unique(shingles))
+                    sets.append(distinct_sorted(shingles))
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left", "right"])
 
     return groups.join(texts, "line_key").select(first, second, "line_key", "label", "line").repartition(first, second).sortWithinPartitions(

@@ -282,6 +282,14 @@ def test_short_similar_lines_are_found_with_high_recall(spark):
     assert 0.98 * alike <= sum(r.n_dropped for r in report.collect()) <= alike
 
 
+@pytest.mark.parametrize(("similarity", "least", "most"), [(0.2, 0, 0.002), (0.8, 0.97, 1)])
+def test_bands_part_unlike_lines_and_join_similar_ones(similarity, least, most):
+    equal = np.random.default_rng(8).random((100_000, line_dedup.SLOTS)) < similarity
+    columns = line_dedup.SLOTS // len(line_dedup.BANDS[0])
+    met = np.any([equal[:, [row * columns + at for row, at in enumerate(band)]].all(axis=1) for band in line_dedup.BANDS], axis=0)
+    assert least <= met.mean() <= most
+
+
 def test_repeated_lines_keep_one_occurrence(spark):
     line = "this long line about the weather of the coast stays the same in every single copy of it for now " * 2
     near = line.replace("single", "other", 1)
