@@ -7,10 +7,11 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators.classification import centre_bitmaps, filled_cells, fit_cells
-from tessera.operators.similarity import round_half_up, similar_items
+from tessera.operators.similarity import pack_ratings, round_half_up, similar_items, unpack_ratings
 from tessera.operators.timejoins import intervals_around, latest_before
 from tessera.plans import digits, films, orders
 
@@ -78,6 +79,20 @@ def test_pairs_of_items_are_not_shuffled(spark):
     assert "FlatMapGroupsInArrow" in plan and "Aggregate" not in plan and "Join" not in plan
 
 
+def test_copied_ratings_take_a_few_bytes():
+    rng = np.random.default_rng(1)
+    rows = pa.table({"own": pa.array(rng.integers(0, 5, 50_000), pa.int32()), "user_id": rng.integers(0, 10_000, 50_000),
+                     "item_id": rng.integers(0, 3_000, 50_000), "rating": rng.integers(0, 11, 50_000) / 2})
+    packed = pa.Table.from_batches(pack_ratings(iter(rows.to_batches(max_chunksize=7_000))))
+    assert packed["own"].to_pylist() == [0, 1, 2, 3, 4] and packed["ratings"].nbytes < 6 * len(rows)
+    assert sorted(zip(*unpack_ratings(packed["ratings"]))) == sorted(zip(*(rows[c].to_numpy() for c in ("user_id", "item_id", "rating"))))
+
+
+def test_candidates_are_ranked_where_the_users_ratings_are(spark, data):
+    plan = films.movie_recommendations(spark, str(data))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(user_id") == 1
+
+
 def test_similarities_round_like_sql(spark):
     values = [0.1234565, 0.9999995, 1.0000005, 0.5, -0.1234565, 2 / 3, 0.0, *(i / 2e6 for i in range(1, 400, 7))]
     expected = [r.x for r in spark.createDataFrame(list(enumerate(values)), "i int, v double").orderBy("i").selectExpr("round(v, 6) as x").collect()]
