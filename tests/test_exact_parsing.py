@@ -52,3 +52,8 @@ def test_ratings_and_products_are_reduced_by_hash_first(spark, data):
         plan = frame._jdf.queryExecution().sparkPlan().toString()
         scan_side = [line for line in plan.splitlines() if "Aggregate" in line]
         assert "HashAggregate" in scan_side[-1] and "SortAggregate" not in scan_side[-2]
+
+
+def test_ordinary_lines_are_not_searched_for_trailing_separators(spark):
+    written = str(java_split("line", "::"))
+    assert "endswith" in written and written.index("split(") < written.index("regexp_replace(")

@@ -89,7 +89,7 @@ def test_copied_ratings_take_a_few_bytes():
 
 
 def test_candidates_are_ranked_where_the_users_ratings_are(spark, data):
-    plan = films.movie_recommendations(spark, str(data))._jdf.queryExecution().executedPlan().toString()
+    plan = films.movie_recommendations(spark, str(data / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(user_id") == 1
 
 
