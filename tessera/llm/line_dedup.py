@@ -14,12 +14,10 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tessera.llm.components import connected_components
 from tessera.operators.relational import broadcast_if_small
@@ -303,15 +301,14 @@ def line_dedup_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         id_col, F.when(F.col("n_lines") > 0, F.col("n_lines")).otherwise(0).alias("n_lines"), F.size(dropped).alias("n_dropped"), dropped.alias("dropped"))
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    def shorten(text: str | None, places: np.ndarray | None) -> str | None:
-        if text is None:
-            return None
-        lines = np.array(text.split("\n"), object)
-        return "\n".join(np.delete(lines, places))
+def _without_lines(text: Column, dropped: Column) -> Column:
+    """The text without the lines at these positions, in time that grows with their sum."""
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
 
-    return pd.Series([shorten(t, p) for t, p in zip(texts, dropped, strict=True)], dtype=object)
+    # As a lambda's argument, the split text is made once, not once per line.
+    return F.get(F.transform(F.array(F.split(text, "\n")), rest), 0)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
@@ -326,8 +323,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.col("row").getField(text_col)
     joined = whole.join(lost, F.xxhash64(F.col("row").getField(id_col), text) == F.col("lost.document"), "left")
-    # Only texts that lose lines are sent to Python.
-    shorter = _without_lines(F.when(F.col("lost").isNotNull(), text), F.col("lost.dropped"))
+    shorter = F.when(F.col("lost").isNotNull(), _without_lines(text, F.col("lost.dropped")))
     left = joined.select("row", F.col("lost").isNotNull().alias("shortened"), shorter.alias("rest"))
     enough = F.size(F.array_remove(F.split("rest", r"\s+"), "")) >= least_words
     kept = left.where(~F.col("shortened") | enough)

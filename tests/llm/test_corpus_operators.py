@@ -303,6 +303,13 @@ def test_repeated_lines_keep_one_occurrence(spark):
     assert sum(r.n_dropped for r in report) == 3 and [r.n_lines for r in report] == [3, 2, 2, 0, 1, 3, 1]
 
 
+def test_texts_are_shortened_without_python(spark):
+    rows = spark.createDataFrame([("a\n\nb\nc\n", [0, 3]), ("a", [0]), ("a\nb", [1]), ("\n" * 50_000, list(range(49_999)))], "text string, dropped array<int>")
+    shorter = rows.select(line_dedup._without_lines(F.col("text"), F.col("dropped")).alias("rest"))
+    assert [r.rest for r in shorter.collect()] == ["\nb\n", "", "a", "\n"]
+    assert "Python" not in shorter._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_lines_within_large_bands_lose_no_link(spark):
     rng = np.random.default_rng(4)
     base = rng.choice([f"word{i}" for i in range(500)], 40)
