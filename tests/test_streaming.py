@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import word_count
 from tessera.sources.lines import read_text_dir
-from tessera.sources.records import parse_employees
+from tessera.sources.records import classify_film_lines, parse_employees
 from tessera.streaming import jobs
 from tessera.streaming.sources import parquet_line_stream, text_line_stream
 from tessera.streaming.tables import BatchLog, TotalsTable
@@ -134,3 +134,21 @@ def test_stream_command_line(spark, scratch):
     spark.createDataFrame([("c/a.txt", "a b a")], "path string, line string").write.parquet(str(src))
     main(["word_count", str(src), str(scratch / "out"), str(scratch / "ckpt"), "--once"])
     assert sorted(map(tuple, jobs.read_word_count(spark, str(scratch / "out")).collect())) == [("a", 2), ("b", 1)]
+
+
+def test_line_validation_tells_each_line_apart_once(spark, scratch, monkeypatch):
+    src, out = scratch / "in", str(scratch / "out")
+    _write(src, "a.dat", "1::One (1999)::Drama\n7::1::4.5::978300760\n7::1::good::978300760\n")
+    _write(src, "b.dat", "7::2::3::978300761\n")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(line):
+        seen.add(1)
+        return line
+
+    monkeypatch.setattr(jobs, "classify_film_lines", lambda lines: classify_film_lines(lines.withColumn("line", noted("line"))))
+    _run(jobs.start_line_validation(text_line_stream(spark, str(src), 1), out, str(scratch / "ckpt")))
+    assert sorted(map(tuple, jobs.read_line_validation(spark, out).collect())) == [("a.dat", 1, 1, 1), ("b.dat", 0, 1, 0)]
+    assert [tuple(r)[:2] for r in jobs.read_quarantine(spark, out).collect()] == [("a.dat", "7::1::good::978300760")]
+    assert seen.value == 4
