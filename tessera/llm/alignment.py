@@ -1,9 +1,10 @@
 """Align two tokenizers over a corpus and count which of their tokens meet.
 
 Both tokenizers cut the same bytes. Where both end a token, the text falls into groups; tokens whose bytes
-overlap are linked. How often each pair of ids is linked in the whole corpus is kept in dense count vectors,
-indexed by a minimal perfect hash of the distinct pairs: tasks fill their own vectors, which are then summed
-as a tree. A second pass aligns the documents again and looks the counts up; stored keys verify each lookup.
+overlap are linked. Documents are aligned once and stored with their links. How often each pair of ids is
+linked in the whole corpus is kept in dense count vectors, indexed by a minimal perfect hash of the distinct
+pairs: tasks fill their own vectors, which are then summed as a tree. A second pass looks the stored links up;
+stored keys verify each lookup.
 
 No token of either vocabulary runs from a letter or sign into a following space, so texts are cut there into
 units. A unit is aligned once and remembered, not once per occurrence.
@@ -15,21 +16,21 @@ import json
 import os
 import pickle
 import re
-from collections import ChainMap, Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tessera.llm.line_dedup import small_parts
-from tessera.session import checkpoint_dir
+from tessera.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -37,25 +38,19 @@ UNIT = re.compile(r"(?<=\S)(?= )")
 # Characters of remembered units per worker, and of the longest one remembered.
 CACHED_CHARACTERS = 1 << 23
 LONGEST_CACHED = 256
-# Pairs that a task counts before it hands its counts on.
+# Distinct pairs that a task counts before it hands its counts on.
 PAIRS_AT_ONCE = 1 << 20
 # Pairs per slice of the hashed table, and slices that are sent to the workers at once.
 SLICE_PAIRS = 1 << 20
 SLICES_AT_ONCE = 8
 FAN_IN = 16
-# Text that a worker aligns at once.
+# Text that a worker aligns at once, and links that it looks up at once.
 BYTES_AT_ONCE = 1 << 20
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-class Aligned(NamedTuple):
-    """A unit's groups as text, its numbers of tokens and groups, and its links, as ``a << 32 | b``."""
-
-    groups: str
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: list[int]
+# A unit's numbers of A and B tokens and of groups, its links as 64-bit ``a << 32 | b``, and its groups as text, each with a ``;``.
+Aligned = tuple[int, int, int, bytes, bytes]
 
 
 def byte_characters() -> dict[str, int]:
@@ -68,28 +63,59 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def align(text: bytes, a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Aligned | None:
-    """Both tokenisations of one text side by side, or None if either does not give back its bytes."""
-    a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-    if b"".join(a_parts) != text or b"".join(b_parts) != text:
-        return None
-    a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-    groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        if a_end < b_end:
-            i += 1
-        elif b_end < a_end:
-            j += 1
-        else:
-            i, j = i + 1, j + 1
-            if i == first_a + 1 and j == first_b + 1:
-                groups.append(f"{a[first_a]}|{b[first_b]}")
-            else:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return Aligned(";".join(groups), len(a), len(b), len(groups), links)
+class Vocabulary:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.pieces = pieces
+        self.sizes = np.array([len(piece) for piece in pieces], np.int64)
+
+    def gives(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.pieces.__getitem__, ids)) == text
+
+    def flat(self, tokens: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the bytes up to each token's end."""
+        ids = np.fromiter(chain.from_iterable(tokens), np.int64)
+        return ids, np.cumsum(self.sizes[ids])
+
+
+def written(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The decimal ids, each followed by its mark, and the characters up to each mark."""
+    width = len(str(ids.max()))
+    digits = np.arange(ids.max() + 1).astype(f"S{width}")
+    sizes = np.char.str_len(digits)[ids]
+    characters = np.zeros((len(ids), width + 1), np.uint8)
+    characters[:, :width] = digits.view(np.uint8).reshape(-1, width)[ids]
+    characters[np.arange(len(ids)), sizes] = marks
+    return characters[characters != 0].tobytes(), np.cumsum(sizes + 1)
+
+
+def align(texts: list[bytes], a: list[list[int]], b: list[list[int]], a_vocabulary: Vocabulary, b_vocabulary: Vocabulary) -> list[Aligned | None]:
+    """Both tokenisations of each text side by side, or None where either does not give back its bytes.
+
+    All texts are aligned at once, as if they were one: both tokenisers end a token where a text ends.
+    """
+    whole = [a_vocabulary.gives(x, text) and b_vocabulary.gives(y, text) for text, x, y in zip(texts, a, b, strict=True)]
+    if not any(whole):
+        return [None] * len(texts)
+    (a_ids, a_ends), (b_ids, b_ends) = a_vocabulary.flat(compress(a, whole)), b_vocabulary.flat(compress(b, whole))
+    link_ends, group_ends = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+    links = a_ids[np.searchsorted(a_ends, link_ends)] << 32 | b_ids[np.searchsorted(b_ends, link_ends)]
+    # A group's A tokens are written before its B tokens.
+    a_done, b_done = (np.searchsorted(ends, group_ends, "right") for ends in (a_ends, b_ends))
+    a_at = np.arange(len(a_ids)) + np.concatenate([[0], b_done])[np.searchsorted(group_ends, a_ends)]
+    b_at = np.arange(len(b_ids)) + a_done[np.searchsorted(group_ends, b_ends)]
+    ids, marks = np.empty(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = a_ids, b_ids
+    marks[a_at[a_done - 1]], marks[b_at[b_done - 1]] = ord("|"), ord(";")
+    groups, characters = written(ids, marks)
+    text_ends = np.cumsum([len(text) for text in compress(texts, whole)])
+    a_upto, b_upto, groups_upto, links_upto = (np.searchsorted(ends, text_ends, "right") for ends in (a_ends, b_ends, group_ends, link_ends))
+    numbers = [np.diff(upto, prepend=0).tolist() for upto in (a_upto, b_upto, groups_upto)]
+    parts = [[data[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+             for data, ends in ((links.tobytes(), (links_upto * 8).tolist()), (groups, characters[a_upto + b_upto - 1].tolist()))]
+    found = zip(*numbers, *parts, strict=True)
+    return [next(found) if good else None for good in whole]
 
 
 class Aligner:
@@ -115,6 +141,7 @@ class Aligner:
         self._b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode("utf-8", "surrogatepass")
             for i, piece in ((i, self._b.id_to_piece(i)) for i in range(len(self._b)))]
+        self._vocabularies = Vocabulary(self._a_bytes), Vocabulary(self._b_bytes)
 
     @classmethod
     def load(cls, folder: str) -> Aligner:
@@ -127,29 +154,27 @@ class Aligner:
         """Each unit begins with a space, which the piece vocabulary adds by itself."""
         a = self._a.encode_batch_fast(units, add_special_tokens=False)
         b = self._b.encode([unit[1:] for unit in units], num_threads=1)
-        return [align(unit.encode("utf-8", "surrogatepass"), x.ids, y if len(unit) > 1 else [self._space], self._a_bytes, self._b_bytes)
-                for unit, x, y in zip(units, a, b, strict=True)]
+        return align([unit.encode("utf-8", "surrogatepass") for unit in units], [x.ids for x in a],
+                     [y if len(unit) > 1 else [self._space] for unit, y in zip(units, b, strict=True)], *self._vocabularies)
 
 
 class Remembered:
-    """What ``compute`` makes of units: computed for many at once, and remembered for short ones."""
+    """How units are aligned: found out for many at once, and remembered for short ones."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute, self._known, self._characters = compute, {}, 0
+    def __init__(self, compute: Callable[[list[str]], list[Aligned | None]]):
+        self._compute, self._known, self._long, self._characters = compute, {}, [], 0
 
-    def __call__(self, texts: list[list[str]]) -> dict:
-        """The values of all units of ``texts``."""
-        wanted = set().union(*texts)
-        new = [unit for unit in wanted if unit not in self._known]
-        found = dict(zip(new, self._compute(new), strict=True)) if new else {}
+    def __call__(self, texts: list[list[str]]) -> dict[str, Aligned | None]:
+        """The values of all units of ``texts``, and of others; valid until the next call."""
+        for unit in self._long:
+            del self._known[unit]
         if self._characters > CACHED_CHARACTERS:
-            found |= {unit: self._known[unit] for unit in wanted if unit in self._known}
             self._known, self._characters = {}, 0
-            return found
-        short = {unit: value for unit, value in found.items() if len(unit) <= LONGEST_CACHED}
-        self._known |= short
-        self._characters += sum(map(len, short))
-        return ChainMap(self._known, found)
+        new = list(set().union(*texts).difference(self._known))
+        self._known.update(zip(new, self._compute(new) if new else [], strict=True))
+        self._long = [unit for unit in new if len(unit) > LONGEST_CACHED]
+        self._characters += sum(map(len, new)) - sum(map(len, self._long))
+        return self._known
 
 
 def units(text: str | None) -> list[str]:
@@ -215,30 +240,57 @@ class PairTable(NamedTuple):
         return out
 
 
-def count_pairs(docs: DataFrame, folder: str, text_col: str = "text") -> DataFrame:
-    """``pair, n``: how often each pair of ids is linked, a pair once per task or a few times."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered, seen = Remembered(Aligner.load(folder).align_units), Counter()
-
-        def handed_on() -> pa.RecordBatch:
-            rows = pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int64()), pa.array(seen.values(), pa.int64())], ["pair", "n"])
-            seen.clear()
-            return rows
+def align_documents(docs: DataFrame, folder: str, id_col: str, text_col: str) -> DataFrame:
+    """``row, id, n_a, n_b, n_groups, groups_sha256, links`` of every document; ``row`` is a number of its own."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = StructType([StructField("row", LongType()), StructField("id", docs.schema[id_col].dataType),
+                         *[StructField(c, LongType()) for c in COLUMNS[:3]], StructField("groups_sha256", StringType()), StructField("links", BinaryType())])
+    types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
 
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = Remembered(Aligner.load(folder).align_units)
         for batch in small_parts(batches, BYTES_AT_ONCE):
-            texts = [units(text) for text in batch.column(0).to_pylist()]
-            known, times = remembered(texts), Counter()
+            texts, out = [units(text) for text in batch.column(2).to_pylist()], []
+            known = remembered(texts)
             for parts in texts:
-                if all(map(known.__getitem__, parts)):
-                    times.update(parts)
-            for unit, n in times.items():
-                for link in known[unit].links:
-                    seen[link] += n
-            if len(seen) > PAIRS_AT_ONCE:
-                yield handed_on()
-        yield handed_on()
+                found = [known[unit] for unit in parts]
+                if found and all(found):
+                    *numbers, links, groups = zip(*found, strict=True)
+                    out.append((*map(sum, numbers), sha256(b"".join(groups)[:-1]).hexdigest(), b"".join(links)))
+                else:
+                    out.append((0, 0, 0, "", b""))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, zip(*out, strict=True), types)], schema.names)
+
+    return rows.mapInArrow(align_all, schema)
+
+
+def flat_links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all documents, one after the other, and how many each has."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64), pc.binary_length(column).to_numpy() // 8
+
+
+def count_pairs(aligned: DataFrame) -> DataFrame:
+    """``pair, n``: how often each pair of ids is linked, a pair once per task or a few times."""
+    def added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        distinct, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, at, np.concatenate(counts))
+        return [distinct], [total]
 
-    return docs.select(text_col).mapInArrow(count, "pair long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in (*small_parts(batches, BYTES_AT_ONCE), None):
+            if batch is not None:
+                distinct, n = np.unique(flat_links(batch.column(0))[0], return_counts=True)
+                pairs.append(distinct)
+                counts.append(n)
+            if batch is None or sum(map(len, pairs)) > 2 * PAIRS_AT_ONCE:
+                pairs, counts = added(pairs, counts)
+                if batch is None or len(pairs[0]) > PAIRS_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "n"])
+                    pairs, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    return aligned.select("links").mapInArrow(count, "pair long, n long")
 
 
 def hash_pairs(counted: DataFrame) -> tuple[int, DataFrame]:
@@ -313,56 +365,35 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None, id_col: str = "
     digest. Every row gives one row, repeated and null ids included; other columns are ignored, and an empty
     table gives an empty result.
     """
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    checkpoint_dir(docs.sparkSession)
-    slices, table = hash_pairs(count_pairs(docs, folder, text_col).checkpoint())
+    folder, spark = folder or os.environ["TOKENIZER_DIR"], docs.sparkSession
+    path = scratch_path(spark, "alignment")
+    align_documents(docs, folder, id_col, text_col).write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.parquet(path)
+    slices, table = hash_pairs(count_pairs(aligned).checkpoint())
     best = best_counts(table)
     highest = np.zeros(max(best, default=0) + 1, np.int64)
     highest[list(best)] = list(best.values())
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = StructType([StructField("row", LongType()), StructField("id", docs.schema[id_col].dataType),
-                         *[StructField(c, LongType()) for c in COLUMNS], StructField("groups_sha256", StringType())])
+    schema = StructType([*aligned.schema.fields[:-1], *[StructField(c, LongType()) for c in COLUMNS[3:]]])
 
     def look_up(part: DataFrame) -> DataFrame:
         parts = {r["slice"]: (bytes(r["hashed"]), bytes(r["keys"]), bytes(r["counts"])) for r in part.collect()}
-        sent = docs.sparkSession.sparkContext.broadcast(parts)
+        sent = spark.sparkContext.broadcast(parts)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner = Aligner.load(folder)
             counts = PairTable(slices, {s: (pickle.loads(h), np.frombuffer(k, np.int64), np.frombuffer(c, np.int64)) for s, (h, k, c) in sent.value.items()})
-
-            def measure(new: list[str]) -> list[tuple | None]:
-                """Per unit: the numbers of ``COLUMNS`` and the groups."""
-                found = aligner.align_units(new)
-                sizes = [len(f.links) if f else 0 for f in found]
-                links = np.array([link for f in found if f for link in f.links], np.int64)
+            for batch in small_parts(batches, BYTES_AT_ONCE):
+                links, sizes = flat_links(batch.column(batch.num_columns - 1))
                 linked = counts.counts(links)
                 top = (linked > 0) & (linked == highest[links & 0xFFFFFFFF])
                 ends = np.cumsum([0, *sizes])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]).tolist() for x in (top, linked)]
-                return [f and (f.n_a, f.n_b, f.n_groups, size, tops, total, f.groups)
-                        for f, size, tops, total in zip(found, sizes, *sums, strict=True)]
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]) for x in (top, linked)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(x, pa.int64()) for x in (sizes, *sums)]], schema.names)
 
-            remembered = Remembered(measure)
-            for batch in small_parts(batches, BYTES_AT_ONCE):
-                texts, out = [units(text) for text in batch.column(2).to_pylist()], []
-                known = remembered(texts)
-                for parts in texts:
-                    measured = list(map(known.__getitem__, parts))
-                    if measured and all(measured):
-                        *numbers, groups = zip(*measured, strict=True)
-                        out.append((*map(sum, numbers), sha256(";".join(groups).encode()).hexdigest()))
-                    else:
-                        out.append((*[0] * len(COLUMNS), ""))
-                columns = zip(*out, strict=True) if out else [()] * (len(COLUMNS) + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:2], *[pa.array(c, f) for c, f in zip(columns, [pa.int64()] * len(COLUMNS) + [pa.string()], strict=True)]], schema.names)
-
-        return rows.mapInArrow(score, schema)
+        return aligned.mapInArrow(score, schema)
 
     # A table too large for the workers' memory is looked up in several passes, whose counts add up.
     found = [look_up(table.where(F.col("slice").between(s, s + SLICES_AT_ONCE - 1))) for s in range(0, slices, SLICES_AT_ONCE)]
     if len(found) > 1:
         sums = [F.sum(c).alias(c) if c in ("n_best", "count_sum") else F.max(c).alias(c) for c in schema.names[2:]]
         found = [reduce(DataFrame.union, found).groupBy("row", "id").agg(*sums)]
-    return found[0].select(F.col("id").alias(id_col), *schema.names[2:])
+    return found[0].select(F.col("id").alias(id_col), *COLUMNS, "groups_sha256")

@@ -10,6 +10,7 @@ from hashlib import sha1, sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import alignment, collocations, warc
 
@@ -174,6 +175,20 @@ def test_alignment_matches_a_direct_version(spark, monkeypatch, slice_pairs):
     assert [got[i] for i in range(len(texts))] == _direct_alignment(texts)
 
 
+def test_alignment_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, f"text {i} of a few") for i in range(5)], "doc_id long, text string")
+    rows = alignment.align_tokenizers(docs.withColumn("text", noted("text"))).collect()
+    assert len(rows) == 5 and all(r.n_best > 0 for r in rows)
+    assert read.value == 5
+
+
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
